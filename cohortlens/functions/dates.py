@@ -16,8 +16,8 @@ def game_day(game_date: str | Column = "game_date") -> Column:
     """Parse ``MM-DD-YYYY``, or ``YYYY-MM-DD`` when the value has that shape; else null."""
     c = F.col(game_date) if isinstance(game_date, str) else game_date
     return (
-        F.when(c.rlike(MONTH_FIRST), F.try_to_date(c, F.lit("MM-dd-yyyy")))
-        .when(c.rlike(ISO_DATE), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+        F.when(c.rlike(MONTH_FIRST), F.try_to_date(c, "MM-dd-yyyy"))
+        .when(c.rlike(ISO_DATE), F.try_to_date(c, "yyyy-MM-dd"))
     )
 
 

@@ -8,6 +8,7 @@ are materialized once and every fit, metric and comparison reads them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from cohortlens.operators.cohort import COHORT, flag_members
 from cohortlens.operators.features import FEATURE_COLUMNS, CategoryEncoder, cells
 from cohortlens.operators.sampling import fold_column, split_flag
 from cohortlens.session import cut_lineage
-from cohortlens.sources.tables import read_roster, read_shots
+from cohortlens.sources.tables import RECORD_KEY, read_roster, read_shots
 
 LABELS = ("shot_outcome", "shot_value")
 SPLIT = "is_training"
@@ -51,10 +52,15 @@ class StudyCells:
         return out
 
 
-def study_cells(spark: SparkSession, data_dir: str) -> StudyCells:
-    """One pass over the shots into materialized cells, then the shared encoder."""
-    shots = fold_column(split_flag(flagged_shots(spark, data_dir), out=SPLIT), out=FOLD)
-    collapsed = cells(shots, FEATURE_COLUMNS, by=(COHORT, SPLIT, FOLD), labels=LABELS)
+def study_cells_from(shots: DataFrame, key: Sequence[str] = RECORD_KEY) -> StudyCells:
+    """Split, fold and collapse labelled, flagged ``shots`` into materialized cells."""
+    split = fold_column(split_flag(shots, key=key, out=SPLIT), key=key, out=FOLD)
+    collapsed = cells(split, FEATURE_COLUMNS, by=(COHORT, SPLIT, FOLD), labels=LABELS)
     collapsed = cut_lineage(collapsed)
     encoder = CategoryEncoder.fit(collapsed, FEATURE_COLUMNS, weight="n")
     return StudyCells(collapsed, encoder)
+
+
+def study_cells(spark: SparkSession, data_dir: str) -> StudyCells:
+    """One pass over the delivered shots into materialized cells, then the shared encoder."""
+    return study_cells_from(flagged_shots(spark, data_dir))
