@@ -1,3 +1,267 @@
-"""Reference SQL for queries whose result plain SQL can state (used by the tests)."""
+"""Reference SQL for the queries whose result plain SQL can state exactly.
 
-REFERENCE_SQL: dict[str, str] = {}
+Each statement runs in DuckDB over views named after the tables (shot_attempts,
+allstar_roster, teams) and returns the same rows as the Spark query of the same
+name. The tests compare the two. Approximate, sampled and model-fitting queries have
+no entry here; their tests use brute-force checks instead.
+"""
+
+from __future__ import annotations
+
+# Labels as the study defines them: exact comparisons, never null.
+_LABELS = """
+    CASE WHEN event_type = 'Made Shot' THEN 1 ELSE 0 END AS shot_outcome,
+    CASE WHEN event_type = 'Made Shot' AND shot_type = '3PT Field Goal' THEN 3
+         WHEN event_type = 'Made Shot' THEN 2 ELSE 0 END AS shot_value"""
+
+_FLAGGED = f"""
+    flagged AS (
+        SELECT s.*, {_LABELS},
+               CASE WHEN s.player_name IN (SELECT player FROM allstar_roster) THEN 1 ELSE 0 END AS is_all_star
+        FROM shot_attempts s
+    )"""
+
+_FEATURE_ROWS = """
+    fr AS (
+        SELECT * FROM shot_attempts
+        WHERE action_type IS NOT NULL AND zone_name IS NOT NULL AND zone_range IS NOT NULL
+    )"""
+
+_VOCABULARY = f"""
+    {_FEATURE_ROWS},
+    lv AS (
+        SELECT 'action_type' AS col, action_type AS level, count(*) AS n_rows FROM fr GROUP BY 2
+        UNION ALL SELECT 'zone_name', zone_name, count(*) FROM fr GROUP BY 2
+        UNION ALL SELECT 'zone_range', zone_range, count(*) FROM fr GROUP BY 2
+    ),
+    vocab AS (
+        SELECT col, level, n_rows,
+               CAST(row_number() OVER (PARTITION BY col ORDER BY n_rows DESC, level) - 1 AS INTEGER) AS level_index,
+               count(*) OVER (PARTITION BY col) AS k,
+               CASE col WHEN 'action_type' THEN 0 WHEN 'zone_name' THEN 1 ELSE 2 END AS col_pos
+        FROM lv
+    ),
+    widths AS (SELECT col, col_pos, k - 1 AS width FROM vocab GROUP BY col, col_pos, k),
+    offsets AS (
+        SELECT col, CAST(coalesce(sum(width) OVER (ORDER BY col_pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+               AS INTEGER) AS off
+        FROM widths
+    ),
+    slots AS (
+        SELECT CAST(o.off + v.level_index AS INTEGER) AS slot, v.col, v.level, v.col || '_' || v.level AS feature
+        FROM vocab v JOIN offsets o USING (col)
+        WHERE v.level_index < v.k - 1
+    )"""
+
+_SPLIT_KEY = """concat_ws('|', coalesce(CAST(game_id AS VARCHAR), '\\N'), coalesce(CAST(game_event_id AS VARCHAR), '\\N'),
+                   coalesce(CAST(epoch_us(loaded_at) AS VARCHAR), '\\N'))"""
+
+_IS_TRAINING = f"""(('0x' || substr(md5('42:' || {_SPLIT_KEY}), 1, 8))::BIGINT % 100) < 80"""
+
+_GAME_DAY = """
+    CASE WHEN regexp_full_match(game_date, '\\d{2}-\\d{2}-\\d{4}') THEN CAST(try_strptime(game_date, '%m-%d-%Y') AS DATE)
+         WHEN regexp_full_match(game_date, '\\d{4}-\\d{2}-\\d{2}') THEN CAST(try_strptime(game_date, '%Y-%m-%d') AS DATE)
+    END"""
+
+_SHOT_COLUMNS = (
+    "season_1, season_2, team_id, team_name, player_id, player_name, position_group, position, game_date, "
+    "game_id, home_team, away_team, event_type, shot_made, action_type, shot_type, basic_zone, zone_name, "
+    "zone_abb, zone_range, loc_x, loc_y, shot_distance, quarter, mins_left, secs_left, game_event_id, loaded_at"
+)
+
+REFERENCE_SQL: dict[str, str] = {
+    "total_shots": "SELECT count(*) AS n_shots FROM shot_attempts",
+    "outcome_counts": f"""
+        SELECT count_if(shot_outcome = 1) AS made, count_if(shot_outcome = 0) AS missed
+        FROM (SELECT {_LABELS} FROM shot_attempts)""",
+    "label_shots": f"SELECT game_id, game_event_id, loaded_at, {_LABELS} FROM shot_attempts",
+    "flag_allstar_shots": f"""
+        WITH {_FLAGGED}
+        SELECT game_id, game_event_id, loaded_at, player_name, is_all_star FROM flagged""",
+    "flag_allstar_by_season": """
+        SELECT s.game_id, s.game_event_id, s.loaded_at, s.season_1, s.player_name,
+               CASE WHEN EXISTS (SELECT 1 FROM allstar_roster r WHERE r.player = s.player_name AND r.year = s.season_1)
+                    THEN 1 ELSE 0 END AS is_all_star_season
+        FROM shot_attempts s""",
+    "distinct_roster_names": "SELECT DISTINCT player FROM allstar_roster",
+    "cohort_sizes": f"""
+        WITH {_FLAGGED}
+        SELECT is_all_star, count(*) AS n_shots FROM flagged GROUP BY is_all_star""",
+    "allstar_cohort_rows": f"""
+        SELECT {_SHOT_COLUMNS} FROM shot_attempts
+        WHERE player_name IN (SELECT player FROM allstar_roster)""",
+    "shot_preview": f"""
+        WITH {_FLAGGED}
+        SELECT player_name, game_id, shot_value, shot_outcome, is_all_star, action_type, basic_zone,
+               zone_name, zone_range, loc_x, loc_y, shot_distance
+        FROM flagged ORDER BY game_id, game_event_id, loaded_at LIMIT 20""",
+    "shot_label_summary": f"""
+        WITH {_FLAGGED}
+        SELECT count(*) AS total_shots, count_if(shot_outcome = 1) AS made_shots,
+               count_if(shot_outcome = 0) AS missed_shots, count_if(is_all_star = 1) AS all_star_shots
+        FROM flagged""",
+    "make_rate_by_zone_and_cohort": f"""
+        WITH {_FLAGGED}
+        SELECT is_all_star, basic_zone, count(*) AS attempts, count_if(shot_outcome = 1) AS makes,
+               CAST(sum(shot_value) AS BIGINT) AS points,
+               count_if(shot_outcome = 1) / count(*) AS make_rate,
+               CAST(sum(shot_value) AS DOUBLE) / count(*) AS points_per_attempt
+        FROM flagged GROUP BY is_all_star, basic_zone""",
+    "points_per_shot_by_action_and_cohort": f"""
+        WITH {_FLAGGED}
+        SELECT is_all_star, action_type, count(*) AS attempts, CAST(sum(shot_value) AS BIGINT) AS points,
+               CAST(sum(shot_value) AS DOUBLE) / count(*) AS points_per_attempt
+        FROM flagged GROUP BY is_all_star, action_type""",
+    "player_shot_summary": f"""
+        WITH {_FLAGGED}
+        SELECT player_id, count(*) AS attempts, count_if(shot_outcome = 1) AS makes,
+               CAST(sum(shot_value) AS BIGINT) AS points,
+               count_if(shot_type = '3PT Field Goal') AS three_point_attempts,
+               count_if(is_all_star = 1) AS all_star_rows
+        FROM flagged GROUP BY player_id""",
+    "season_outcome_counts": f"""
+        WITH {_FLAGGED}
+        SELECT season_1, is_all_star, count(*) AS attempts, count_if(shot_outcome = 1) AS makes,
+               CAST(sum(shot_value) AS BIGINT) AS points
+        FROM flagged GROUP BY season_1, is_all_star""",
+    "unmatched_roster_names": """
+        SELECT player, count(*) AS n_records, CAST(min(year) AS INTEGER) AS first_year,
+               CAST(max(year) AS INTEGER) AS last_year
+        FROM allstar_roster
+        WHERE player NOT IN (SELECT player_name FROM shot_attempts WHERE player_name IS NOT NULL)
+        GROUP BY player""",
+    "team_shot_summary": f"""
+        SELECT t.team_id, t.abbreviation, t.team_name, count(*) AS attempts,
+               count_if(s.shot_outcome = 1) AS makes, CAST(sum(s.shot_value) AS BIGINT) AS points
+        FROM (SELECT team_id, {_LABELS} FROM shot_attempts) s JOIN teams t ON s.team_id = t.team_id
+        GROUP BY t.team_id, t.abbreviation, t.team_name""",
+    "three_point_share_by_cohort": f"""
+        WITH {_FLAGGED}
+        SELECT is_all_star, count(*) AS attempts,
+               count_if(shot_type = '3PT Field Goal') AS three_point_attempts,
+               count_if(shot_type = '3PT Field Goal' AND shot_outcome = 1) AS three_point_makes,
+               count_if(shot_type = '3PT Field Goal') / count(*) AS three_point_share,
+               CASE WHEN count_if(shot_type = '3PT Field Goal') > 0
+                    THEN count_if(shot_type = '3PT Field Goal' AND shot_outcome = 1)
+                         / count_if(shot_type = '3PT Field Goal') END AS three_point_make_rate
+        FROM flagged GROUP BY is_all_star""",
+    "top_scorers": f"""
+        SELECT CAST(row_number() OVER (ORDER BY points DESC, player_id) AS INTEGER) AS rank,
+               player_id, points, attempts
+        FROM (SELECT player_id, CAST(sum(shot_value) AS BIGINT) AS points, count(*) AS attempts
+              FROM (SELECT player_id, {_LABELS} FROM shot_attempts) GROUP BY player_id)
+        ORDER BY points DESC, player_id LIMIT 10""",
+    "game_team_points": f"""
+        SELECT game_id, team_id, count(*) AS attempts, count_if(shot_outcome = 1) AS makes,
+               CAST(sum(shot_value) AS BIGINT) AS points
+        FROM (SELECT game_id, team_id, {_LABELS} FROM shot_attempts) GROUP BY game_id, team_id""",
+    "made_flag_agreement": f"""
+        SELECT shot_outcome, shot_made, count(*) AS n_rows
+        FROM (SELECT shot_made, {_LABELS} FROM shot_attempts) GROUP BY shot_outcome, shot_made""",
+    "allstar_selection_counts": """
+        SELECT player, count(DISTINCT year) AS n_seasons FROM allstar_roster GROUP BY player""",
+    "load_allstar_roster": """
+        SELECT player, year, count(*) AS n_records FROM allstar_roster GROUP BY player, year""",
+    "curate_shots": f"""
+        SELECT {_SHOT_COLUMNS} FROM shot_attempts
+        QUALIFY row_number() OVER (PARTITION BY game_id, game_event_id ORDER BY loaded_at DESC) = 1""",
+    "validate_shot_rows": """
+        WITH faults AS (
+            SELECT game_id, game_event_id, loaded_at, 'event_type' AS reason FROM shot_attempts
+            WHERE event_type IS NULL OR event_type NOT IN ('Made Shot', 'Missed Shot')
+            UNION ALL
+            SELECT game_id, game_event_id, loaded_at, 'shot_type' FROM shot_attempts
+            WHERE shot_type IS NULL OR shot_type NOT IN ('2PT Field Goal', '3PT Field Goal')
+            UNION ALL
+            SELECT game_id, game_event_id, loaded_at, 'feature_null' FROM shot_attempts
+            WHERE action_type IS NULL OR zone_name IS NULL OR zone_range IS NULL
+            UNION ALL
+            SELECT game_id, game_event_id, loaded_at, 'player_name_null' FROM shot_attempts
+            WHERE player_name IS NULL
+        )
+        SELECT game_id, game_event_id, loaded_at, reason, count(*) AS n_rows
+        FROM faults GROUP BY game_id, game_event_id, loaded_at, reason""",
+    "category_vocabulary": f"""
+        WITH {_VOCABULARY}
+        SELECT col AS "column", level_index, level, n_rows FROM vocab""",
+    "feature_slots": f"""
+        WITH {_VOCABULARY}
+        SELECT slot, col AS "column", level, feature FROM slots""",
+    "index_categories": f"""
+        WITH {_VOCABULARY}
+        SELECT fr.game_id, fr.game_event_id, fr.loaded_at,
+               a.level_index AS action_type_index, z.level_index AS zone_name_index,
+               r.level_index AS zone_range_index
+        FROM fr
+        JOIN vocab a ON a.col = 'action_type' AND a.level = fr.action_type
+        JOIN vocab z ON z.col = 'zone_name' AND z.level = fr.zone_name
+        JOIN vocab r ON r.col = 'zone_range' AND r.level = fr.zone_range""",
+    "encode_features": f"""
+        WITH {_VOCABULARY},
+        n AS (SELECT count(*) AS n_slots FROM slots),
+        active AS (
+            SELECT fr.game_id, fr.game_event_id, fr.loaded_at,
+                   (SELECT slot FROM slots s WHERE s.col = 'action_type' AND s.level = fr.action_type) AS a,
+                   (SELECT slot FROM slots s WHERE s.col = 'zone_name' AND s.level = fr.zone_name) AS z,
+                   (SELECT slot FROM slots s WHERE s.col = 'zone_range' AND s.level = fr.zone_range) AS r
+            FROM fr
+        )
+        SELECT game_id, game_event_id, loaded_at,
+               list_transform(range(0, (SELECT n_slots FROM n)),
+                              lambda i: CASE WHEN i = a OR i = z OR i = r THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END) AS features
+        FROM active""",
+    "level_coverage_by_cohort": f"""
+        WITH {_VOCABULARY}, {_FLAGGED},
+        ffr AS (SELECT * FROM flagged
+                WHERE action_type IS NOT NULL AND zone_name IS NOT NULL AND zone_range IS NOT NULL),
+        cohorts AS (SELECT DISTINCT is_all_star FROM ffr)
+        SELECT c.is_all_star, s.feature,
+               (SELECT count(*) FROM ffr f WHERE f.is_all_star = c.is_all_star AND
+                   ((s.col = 'action_type' AND f.action_type = s.level) OR
+                    (s.col = 'zone_name' AND f.zone_name = s.level) OR
+                    (s.col = 'zone_range' AND f.zone_range = s.level))) AS n_active
+        FROM cohorts c, slots s""",
+    "train_test_split": f"""
+        SELECT game_id, game_event_id, loaded_at, {_IS_TRAINING} AS is_training FROM shot_attempts""",
+    "cohort_split": f"""
+        WITH {_FLAGGED}
+        SELECT game_id, game_event_id, loaded_at, is_all_star, {_IS_TRAINING} AS is_training FROM flagged""",
+    "approx_top_action_types": """
+        SELECT action_type, count(*) AS approx_rows FROM shot_attempts
+        WHERE action_type IS NOT NULL GROUP BY action_type
+        HAVING count(*) >= 0.01 * (SELECT count(*) FROM shot_attempts)""",
+    "stream_flag_allstar": f"""
+        WITH {_FLAGGED}
+        SELECT game_id, game_event_id, loaded_at, player_name, shot_outcome, shot_value, is_all_star FROM flagged""",
+    "stream_outcome_counts": f"""
+        WITH {_FLAGGED}
+        SELECT season_1, is_all_star, count(*) AS attempts, count_if(shot_outcome = 1) AS makes,
+               CAST(sum(shot_value) AS BIGINT) AS points
+        FROM flagged GROUP BY season_1, is_all_star""",
+    "stream_player_points": f"""
+        SELECT player_id, count(*) AS attempts, CAST(sum(shot_value) AS BIGINT) AS points
+        FROM (SELECT player_id, {_LABELS} FROM shot_attempts) GROUP BY player_id""",
+    "stream_curate_shots": f"""
+        SELECT {_SHOT_COLUMNS} FROM shot_attempts
+        QUALIFY row_number() OVER (PARTITION BY game_id, game_event_id ORDER BY loaded_at DESC) = 1""",
+    "stream_late_arrivals": f"""
+        WITH d AS (
+            SELECT game_id, game_event_id, loaded_at, {_GAME_DAY} AS game_day FROM shot_attempts
+        ),
+        l AS (
+            SELECT *, CAST(epoch_us(loaded_at) // 86400000000 - (epoch(game_day) // 86400) AS INTEGER) AS days_late
+            FROM d WHERE game_day IS NOT NULL
+        )
+        SELECT game_id, game_event_id, loaded_at, game_day, days_late, count(*) AS n_rows
+        FROM l WHERE days_late > 3
+        GROUP BY game_id, game_event_id, loaded_at, game_day, days_late""",
+    "stream_daily_outcome_counts": f"""
+        WITH d AS (
+            SELECT loaded_at, {_GAME_DAY} AS game_day, {_LABELS} FROM shot_attempts
+        )
+        SELECT game_day, count(*) AS attempts, count_if(shot_outcome = 1) AS makes
+        FROM d
+        WHERE game_day IS NOT NULL
+          AND epoch_us(loaded_at) < (CAST(epoch(game_day) AS BIGINT) // 86400 + 8) * 86400000000
+        GROUP BY game_day""",
+}
