@@ -4,7 +4,10 @@ The latest version per key is a ``max_by`` aggregate, which Spark combines parti
 inside each task, so repeated copies and hot games shrink before the shuffle.
 Upserts rewrite only the hash buckets of the curated table that a batch touches,
 through dynamic partition overwrite; an interrupted write leaves the table as it was,
-and replaying a batch gives the same table.
+and replaying a batch gives the same table. Buckets hash the game alone, so all
+versions of a shot share a bucket and a batch covering a few games rewrites only a
+few buckets; ``buckets`` should grow with the table (hundreds to thousands at
+terabyte scale).
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.session import broadcast_if_small, cut_lineage
+from cohortlens.session import cut_lineage
 from cohortlens.sources.tables import SHOT_KEY
 
 BUCKET = "curate_bucket"
@@ -44,23 +47,27 @@ def upsert_latest(
     path: str,
     key: Sequence[str] = SHOT_KEY,
     order: str = "loaded_at",
-    buckets: int = 16,
+    buckets: int = 64,
+    bucket_by: Sequence[str] = ("game_id",),
 ) -> None:
     """Merge ``updates`` into the curated Parquet table at ``path``, newer ``order`` wins.
 
-    The table is partitioned by a hash bucket of the key. Only buckets present in the
-    batch are read, merged and overwritten.
+    The table is partitioned by a hash bucket of ``bucket_by``, which must be part of
+    ``key``. Only buckets present in the batch are read, merged and overwritten.
     """
+    if not set(bucket_by) <= set(key):
+        raise ValueError("bucket_by must be a subset of the key")
     columns = updates.columns
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
-    batch = updates.withColumn(BUCKET, bucket)
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in bucket_by]), F.lit(buckets)).cast("int")
     if _path_exists(spark, path):
-        touched = batch.select(BUCKET).distinct()
-        current = spark.read.parquet(path).join(broadcast_if_small(touched), BUCKET, "left_semi")
-        merged_input = current.select(*columns, BUCKET).unionByName(batch)
+        # At most ``buckets`` values; as a literal list they prune the scan to the
+        # touched partitions before any file is opened.
+        touched = [r[0] for r in updates.select(bucket.alias(BUCKET)).distinct().collect()]
+        current = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
+        merged_input = current.select(*columns).unionByName(updates.select(*columns))
     else:
-        merged_input = batch
-    merged = latest_per_key(merged_input.drop(BUCKET), key, order).withColumn(BUCKET, bucket)
+        merged_input = updates.select(*columns)
+    merged = latest_per_key(merged_input, key, order).withColumn(BUCKET, bucket)
     # The merged rows are materialized before the overwrite, which reads the same path.
     merged = cut_lineage(merged)
     (
