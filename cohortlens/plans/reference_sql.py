@@ -264,4 +264,34 @@ REFERENCE_SQL: dict[str, str] = {
         WHERE game_day IS NOT NULL
           AND epoch_us(loaded_at) < (CAST(epoch(game_day) AS BIGINT) // 86400 + 8) * 86400000000
         GROUP BY game_day""",
+    "make_rate_by_distance_and_cohort": f"""
+        WITH {_FLAGGED},
+        banded AS (
+            SELECT *, CASE WHEN shot_distance BETWEEN 0 AND 3 THEN '00-03 ft'
+                           WHEN shot_distance BETWEEN 4 AND 9 THEN '04-09 ft'
+                           WHEN shot_distance BETWEEN 10 AND 15 THEN '10-15 ft'
+                           WHEN shot_distance BETWEEN 16 AND 22 THEN '16-22 ft'
+                           WHEN shot_distance >= 23 THEN '23+ ft' END AS distance_band
+            FROM flagged
+        )
+        SELECT is_all_star, distance_band, count(*) AS attempts, count_if(shot_outcome = 1) AS makes,
+               CAST(sum(shot_value) AS BIGINT) AS points,
+               count_if(shot_outcome = 1) / count(*) AS make_rate,
+               CAST(sum(shot_value) AS DOUBLE) / count(*) AS points_per_attempt
+        FROM banded GROUP BY is_all_star, distance_band""",
+    "period_outcome_counts": f"""
+        WITH {_FLAGGED}
+        SELECT quarter, is_all_star, count(*) AS attempts, count_if(shot_outcome = 1) AS makes,
+               CAST(sum(shot_value) AS BIGINT) AS points, count_if(shot_outcome = 1) / count(*) AS make_rate
+        FROM flagged GROUP BY quarter, is_all_star""",
+    "correction_summary": f"""
+        WITH per_shot AS (
+            SELECT min(season_1) AS season_1, count(*) AS n, count(DISTINCT loaded_at) AS versions,
+                   max(shot_outcome) <> min(shot_outcome) AS flipped
+            FROM (SELECT season_1, game_id, game_event_id, loaded_at, {_LABELS} FROM shot_attempts)
+            GROUP BY game_id, game_event_id
+        )
+        SELECT season_1, CAST(sum(n) AS BIGINT) AS delivered_rows, count(*) AS shots,
+               count_if(versions > 1) AS corrected_shots, count_if(flipped) AS flipped_outcomes
+        FROM per_shot GROUP BY season_1""",
 }

@@ -16,7 +16,7 @@ from cohortlens.operators.cohort import (
 )
 from cohortlens.plans.prepare import flagged_shots, labelled_shots
 from cohortlens.session import broadcast_if_small
-from cohortlens.sources.tables import RECORD_KEY, SHOT_COLUMNS, read_roster, read_shots, read_teams
+from cohortlens.sources.tables import RECORD_KEY, SHOT_COLUMNS, SHOT_KEY, read_roster, read_shots, read_teams
 
 
 def total_shots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,3 +162,51 @@ def made_flag_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def allstar_selection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct selected seasons per roster name."""
     return counts.selection_counts(read_roster(spark, data_dir))
+
+
+# Shot-distance bands in feet: (label, lowest, highest); the last band is open-ended.
+DISTANCE_BANDS = [("00-03 ft", 0, 3), ("04-09 ft", 4, 9), ("10-15 ft", 10, 15), ("16-22 ft", 16, 22), ("23+ ft", 23, None)]
+
+
+def distance_band(distance: str = "shot_distance"):
+    """The band label of a shot distance; null for a null or negative distance."""
+    d = F.col(distance)
+    expr = None
+    for label, low, high in DISTANCE_BANDS:
+        cond = d >= F.lit(low) if high is None else d.between(low, high)
+        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
+    return expr
+
+
+def make_rate_by_distance_and_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attempts, makes, points, make rate and points per attempt by cohort and distance band."""
+    shots = flagged_shots(spark, data_dir).withColumn("distance_band", distance_band())
+    return counts.outcome_summary(shots, [COHORT, "distance_band"], rates=True)
+
+
+def period_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attempts, makes, points and make rate by quarter (5 and up are overtimes) and cohort."""
+    return counts.outcome_summary(flagged_shots(spark, data_dir), ["quarter", COHORT], rates=True).drop(
+        "points_per_attempt"
+    )
+
+
+def correction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per season: delivered rows, distinct shots, shots delivered in more than one version,
+    and shots whose versions disagree on the outcome.
+
+    Rows are first reduced per shot (a partial aggregate on a fine-grained key), then
+    per season; a shot's season is the smallest season any of its rows names.
+    """
+    per_shot = labelled_shots(spark, data_dir).groupBy(*SHOT_KEY).agg(
+        F.min("season_1").alias("season_1"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("loaded_at").alias("versions"),
+        (F.max("shot_outcome") != F.min("shot_outcome")).alias("flipped"),
+    )
+    return per_shot.groupBy("season_1").agg(
+        F.sum("rows").cast("long").alias("delivered_rows"),
+        F.count(F.lit(1)).alias("shots"),
+        F.count_if(F.col("versions") > 1).alias("corrected_shots"),
+        F.count_if(F.col("flipped")).alias("flipped_outcomes"),
+    )
