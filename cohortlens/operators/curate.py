@@ -59,7 +59,8 @@ def upsert_latest(
         raise ValueError("bucket_by must be a subset of the key")
     columns = updates.columns
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in bucket_by]), F.lit(buckets)).cast("int")
-    if _path_exists(spark, path):
+    exists = _path_exists(spark, path)
+    if exists:
         # At most ``buckets`` values; as a literal list they prune the scan to the
         # touched partitions before any file is opened.
         touched = [r[0] for r in updates.select(bucket.alias(BUCKET)).distinct().collect()]
@@ -68,8 +69,12 @@ def upsert_latest(
     else:
         merged_input = updates.select(*columns)
     merged = latest_per_key(merged_input, key, order).withColumn(BUCKET, bucket)
-    # The merged rows are materialized before the overwrite, which reads the same path.
-    merged = cut_lineage(merged)
+    # Rebalancing by bucket gives each bucket few files; adaptive execution splits a
+    # bucket that is much larger than the others.
+    merged = merged.hint("rebalance", BUCKET)
+    if exists:
+        # The merged rows are materialized before the overwrite, which reads the same path.
+        merged = cut_lineage(merged)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -23,6 +23,8 @@ from pyspark.sql import types as T
 FEATURE_COLUMNS = ("action_type", "zone_name", "zone_range")
 # A categorical column with more levels than this is not a one-hot feature.
 MAX_LEVELS = 100_000
+# Widest slot layout encoded as one expression per slot.
+INLINE_SLOTS = 256
 
 VOCABULARY_SCHEMA = T.StructType(
     [
@@ -221,7 +223,14 @@ class CategoryEncoder:
         raise ValueError(f"handle_invalid must be error, skip or keep, not {handle_invalid!r}")
 
     def encode_expr(self, scales: Sequence[float] | None = None) -> Column:
-        """Indicator array in slot order; ``scales`` replaces each 1.0 by that slot's factor."""
+        """Indicator array in slot order; ``scales`` replaces each 1.0 by that slot's factor.
+
+        Up to ``INLINE_SLOTS`` slots the array is one generated expression per slot, which
+        whole-stage code generation compiles; wider layouts use a ``transform`` over the
+        slot range, whose size does not grow with the slot count.
+        """
+        if self.n_slots <= INLINE_SLOTS:
+            return self._encode_inline(scales)
         active = [self.slot_expr(c) for c in self.columns]
         scale_arr = F.array(*[F.lit(float(s)) for s in scales]) if scales is not None else None
 
@@ -234,6 +243,15 @@ class CategoryEncoder:
 
         return F.transform(F.sequence(F.lit(0), F.lit(self.n_slots - 1)), element)
 
+    def _encode_inline(self, scales: Sequence[float] | None) -> Column:
+        elements = []
+        for p, c in enumerate(self.columns):
+            idx = self.index_expr(c)
+            for i in range(self.widths[p]):
+                on = float(scales[self.offsets[p] + i]) if scales is not None else 1.0
+                elements.append(F.when(idx == F.lit(i), F.lit(on)).otherwise(F.lit(0.0)))
+        return F.array(*elements)
+
     def encode(self, df: DataFrame, out: str = "features") -> DataFrame:
         """Add the indicator array ``out`` (array<double>)."""
         return df.withColumn(out, self.encode_expr())

@@ -72,4 +72,4 @@ def classifier_report(study: StudyCells) -> DataFrame:
 
 def shot_make_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second flow: encode once, split 80/20, fit on training rows, score held-out rows."""
-    return classifier_report(study_cells(spark, data_dir))
+    return classifier_report(study_cells(spark, data_dir, split=True))

@@ -52,15 +52,27 @@ class StudyCells:
         return out
 
 
-def study_cells_from(shots: DataFrame, key: Sequence[str] = RECORD_KEY) -> StudyCells:
-    """Split, fold and collapse labelled, flagged ``shots`` into materialized cells."""
-    split = fold_column(split_flag(shots, key=key, out=SPLIT), key=key, out=FOLD)
-    collapsed = cells(split, FEATURE_COLUMNS, by=(COHORT, SPLIT, FOLD), labels=LABELS)
+def study_cells_from(
+    shots: DataFrame, key: Sequence[str] = RECORD_KEY, split: bool = True, folds: bool = False
+) -> StudyCells:
+    """Collapse labelled, flagged ``shots`` into materialized cells.
+
+    ``split`` adds the hash training flag and ``folds`` the cross-validation fold to the
+    cell key; fits over all rows need neither, which spares two hashes per row.
+    """
+    by = [COHORT]
+    if split:
+        shots = split_flag(shots, key=key, out=SPLIT)
+        by.append(SPLIT)
+    if folds:
+        shots = fold_column(shots, key=key, out=FOLD)
+        by.append(FOLD)
+    collapsed = cells(shots, FEATURE_COLUMNS, by=by, labels=LABELS)
     collapsed = cut_lineage(collapsed)
     encoder = CategoryEncoder.fit(collapsed, FEATURE_COLUMNS, weight="n")
     return StudyCells(collapsed, encoder)
 
 
-def study_cells(spark: SparkSession, data_dir: str) -> StudyCells:
+def study_cells(spark: SparkSession, data_dir: str, split: bool = False, folds: bool = False) -> StudyCells:
     """One pass over the delivered shots into materialized cells, then the shared encoder."""
-    return study_cells_from(flagged_shots(spark, data_dir))
+    return study_cells_from(flagged_shots(spark, data_dir), split=split, folds=folds)

@@ -73,7 +73,7 @@ def run_study(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col(COHORT) == 1).alias("all_star_shots"),
     )
     quarantined = bad.agg(F.count(F.lit(1)).alias("quarantined_lines"))
-    study = study_cells_from(flagged, key=[*RECORD_KEY, *SOURCE_KEY])
+    study = study_cells_from(flagged, key=[*RECORD_KEY, *SOURCE_KEY], split=True)
     classifier = classifier_report(study)
     values = value_comparison(spark, study)
     per_cohort = values.metrics.join(values.intercepts, COHORT).join(values.totals, COHORT)

@@ -184,7 +184,7 @@ def value_comparison(spark: SparkSession, study: StudyCells, k: int = 10) -> Val
 
 def cohort_value_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The third flow's comparison table: one row per slot of the shared encoding."""
-    return value_comparison(spark, study_cells(spark, data_dir)).comparison
+    return value_comparison(spark, study_cells(spark, data_dir, split=True)).comparison
 
 
 TUNING_SCHEMA = T.StructType(
@@ -255,4 +255,4 @@ def tune_value_model(
 
 def value_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nine grid points with their five-fold mean RMSE and the chosen one."""
-    return tune_value_model(spark, study_cells(spark, data_dir)).grid
+    return tune_value_model(spark, study_cells(spark, data_dir, split=True, folds=True)).grid
