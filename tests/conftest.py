@@ -24,8 +24,7 @@ def spark():
     # Tests run on one machine; give lineage cuts and stream state a local folder only
     # where the session names none.
     if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
-        folder = tempfile.mkdtemp(prefix="cohortlens-checkpoints-")
-        session.conf.set("spark.checkpoint.dir", folder)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cohortlens-checkpoints-"))
     yield session
 
 
