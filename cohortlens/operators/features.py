@@ -45,8 +45,11 @@ SLOT_SCHEMA = T.StructType(
 
 
 def feature_rows(df: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
-    """Rows whose feature columns are all non-null."""
-    return df.dropna(subset=list(columns))
+    """Rows whose feature columns are all non-null (predicates the Parquet scan receives)."""
+    condition = F.lit(True)
+    for c in columns:
+        condition = condition & F.col(c).isNotNull()
+    return df.where(condition)
 
 
 def level_counts(

@@ -88,6 +88,13 @@ def _require_rows(n: int, what: str) -> None:
         raise ValueError(f"cannot fit {what}: the selected rows are empty")
 
 
+def _named(encoder: CategoryEncoder, raw: Sequence[float], scales: Sequence[float]) -> tuple[float, ...]:
+    """Coefficients in indicator units, checked to pair one to one with the slot names."""
+    if len(raw) != encoder.n_slots or len(scales) != encoder.n_slots:
+        raise AssertionError(f"model has {len(raw)} coefficients for {encoder.n_slots} named slots")
+    return tuple(float(b) * s for b, s in zip(raw, scales))
+
+
 def fit_logistic(
     cells: DataFrame,
     encoder: CategoryEncoder,
@@ -123,8 +130,8 @@ def fit_logistic(
         tol=tol,
         family="binomial",
     ).fit(data)
-    beta = [float(b) * s for b, s in zip(model.coefficients.toArray(), scales)]
-    return FittedModel("logistic", tuple(encoder.feature_names), tuple(beta), float(model.intercept), n)
+    beta = _named(encoder, model.coefficients.toArray(), scales)
+    return FittedModel("logistic", tuple(encoder.feature_names), beta, float(model.intercept), n)
 
 
 def fit_linear(
@@ -163,8 +170,8 @@ def fit_linear(
         maxIter=max_iter,
         tol=tol,
     ).fit(data)
-    beta = [float(b) * s for b, s in zip(model.coefficients.toArray(), scales)]
-    return FittedModel("linear", tuple(encoder.feature_names), tuple(beta), float(model.intercept), n)
+    beta = _named(encoder, model.coefficients.toArray(), scales)
+    return FittedModel("linear", tuple(encoder.feature_names), beta, float(model.intercept), n)
 
 
 def group_values(cells: DataFrame, group: str) -> list:
