@@ -13,7 +13,7 @@ from cohortlens.sources.tables import RECORD_KEY, read_shots
 
 
 def fitted_encoder(spark: SparkSession, data_dir: str) -> CategoryEncoder:
-    """The vocabulary of the three feature columns over all feature rows."""
+    """The vocabulary of the three feature columns over all feature rows (one pass)."""
     return CategoryEncoder.fit(read_shots(spark, data_dir), FEATURE_COLUMNS)
 
 

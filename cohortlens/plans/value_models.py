@@ -30,6 +30,7 @@ from cohortlens.operators.metrics import regression_metrics as metrics_by_group
 from cohortlens.operators.models import (
     fit_by_group,
     fit_linear,
+    group_values,
     group_coefficients_frame,
     group_intercepts_frame,
     group_score,
@@ -60,23 +61,24 @@ class CohortModels:
         return cells.withColumn("prediction", group_score(self.study.encoder, self.fits, COHORT))
 
 
-def cohort_models(study: StudyCells, training: bool | None = None) -> CohortModels:
-    """Fit each cohort's ridge model on its (training) cells; fails clearly on an empty cohort."""
+def cohort_models(study: StudyCells, training: bool | None = None, require_all: bool = True) -> CohortModels:
+    """Fit each cohort's ridge model on its (training) cells.
+
+    With ``require_all`` an absent cohort fails with a clear message; otherwise only
+    the cohorts present get a model, and comparisons leave the missing side null.
+    """
     cells = study.select(training=training)
-    present = set(r[0] for r in cells.select(COHORT).distinct().collect())
-    for c in COHORTS:
-        if c not in present:
-            raise ValueError(f"cohort {COHORT} = {c} has no feature rows to fit a model on")
-    fits = fit_by_group(cells, study.encoder, COHORT, values=list(COHORTS), label="shot_value", reg=REG, mix=0.0)
+    present = sorted(group_values(cells, COHORT))
+    if require_all:
+        for c in COHORTS:
+            if c not in present:
+                raise ValueError(f"cohort {COHORT} = {c} has no feature rows to fit a model on")
+    fits = fit_by_group(cells, study.encoder, COHORT, values=present, label="shot_value", reg=REG, mix=0.0)
     return CohortModels(study, fits)
 
 
 def _models_over_all_rows(spark: SparkSession, data_dir: str) -> CohortModels:
-    study = study_cells(spark, data_dir)
-    cells = study.select()
-    present = sorted(r[0] for r in cells.select(COHORT).distinct().collect())
-    fits = fit_by_group(cells, study.encoder, COHORT, values=present, label="shot_value", reg=REG, mix=0.0)
-    return CohortModels(study, fits)
+    return cohort_models(study_cells(spark, data_dir), training=None, require_all=False)
 
 
 def cohort_ridge_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,6 +205,7 @@ class TuningResult:
     reg: float
     mix: float
     held_out_rmse: float
+    held_out_rows: int
 
 
 def tune_value_model(
@@ -250,9 +253,30 @@ def tune_value_model(
     held_out = study.select(training=False).withColumn("prediction", linear_score(encoder, refit))
     rmse = metrics_by_group(held_out.withColumn("__all", F.lit(1)), ["__all"], "shot_value", "prediction", "n")
     held_out_rmse = rmse.first()["rmse"]
-    return TuningResult(spark.createDataFrame(rows, TUNING_SCHEMA), best[0], best[1], held_out_rmse)
+    held_out_rows = held_out.agg(F.sum("n")).first()[0] or 0
+    return TuningResult(
+        spark.createDataFrame(rows, TUNING_SCHEMA), best[0], best[1], held_out_rmse, int(held_out_rows)
+    )
 
 
 def value_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nine grid points with their five-fold mean RMSE and the chosen one."""
     return tune_value_model(spark, study_cells(spark, data_dir, split=True, folds=True)).grid
+
+
+HOLDOUT_SCHEMA = T.StructType(
+    [
+        T.StructField("reg_param", T.DoubleType(), False),
+        T.StructField("elastic_net_param", T.DoubleType(), False),
+        T.StructField("held_out_rmse", T.DoubleType(), True),
+        T.StructField("held_out_rows", T.LongType(), False),
+    ]
+)
+
+
+def best_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chosen tuning point refitted on all training rows, with its held-out RMSE."""
+    result = tune_value_model(spark, study_cells(spark, data_dir, split=True, folds=True))
+    return spark.createDataFrame(
+        [(result.reg, result.mix, result.held_out_rmse, result.held_out_rows)], HOLDOUT_SCHEMA
+    )

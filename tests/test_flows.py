@@ -69,3 +69,16 @@ def test_tuning_flow(spark, small_dir, design):
             beta, b = elastic_net(x[fit_rows], y[fit_rows], r.reg_param, r.elastic_net_param, sweeps=3000, tol=1e-11)
             rmses.append(np.sqrt(np.mean((y[test_rows] - b - x[test_rows] @ beta) ** 2)))
         assert r.mean_rmse == pytest.approx(float(np.mean(rmses)), rel=1e-4), (r.reg_param, r.elastic_net_param)
+
+
+def test_best_model_holdout(spark, small_dir, design):
+    enc, x, pdf = design
+    train = pdf["is_training"].to_numpy()
+    y = pdf["shot_value"].to_numpy(float)
+    got = value_models.best_model_holdout(spark, small_dir).first()
+    chosen = [r for r in value_models.value_model_tuning(spark, small_dir).collect() if r.chosen][0]
+    assert (got.reg_param, got.elastic_net_param) == (chosen.reg_param, chosen.elastic_net_param)
+    beta, b = elastic_net(x[train], y[train], got.reg_param, got.elastic_net_param, sweeps=3000, tol=1e-11)
+    rmse = float(np.sqrt(np.mean((y[~train] - b - x[~train] @ beta) ** 2)))
+    assert got.held_out_rows == int((~train).sum())
+    assert got.held_out_rmse == pytest.approx(rmse, rel=1e-4)
