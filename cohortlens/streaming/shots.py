@@ -3,9 +3,9 @@
 Every job reads a folder as a file stream with a declared schema, keeps its progress
 and state in a checkpoint folder on shared storage, and writes through a sink that a
 restart cannot duplicate: the Parquet file sink, per-batch folders replaced on
-replay, or an idempotent upsert. ``run_available`` processes whatever has landed
-and stops, which suits scheduled runs; the same query runs continuously with a
-processing-time trigger instead.
+replay, or an idempotent upsert. By default a job processes whatever has landed and
+stops, which suits scheduled runs; given ``every``, the same job keeps running on a
+processing-time trigger.
 """
 
 from __future__ import annotations
@@ -34,11 +34,20 @@ def shot_stream(spark: SparkSession, folder: str, files_per_batch: int | None =
     return reader.parquet(folder)
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str, path: str | None = None) -> StreamingQuery:
-    """Process everything that has landed, then stop; progress stays in ``checkpoint``."""
-    w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+def run_available(
+    writer: DataStreamWriter, checkpoint: str, path: str | None = None, every: str | None = None
+) -> StreamingQuery:
+    """Start the query with its progress in ``checkpoint``.
+
+    Without ``every`` it processes everything that has landed and stops (for scheduled
+    runs); with ``every`` (for example ``"1 minute"``) it keeps running on that trigger
+    and the running query is returned.
+    """
+    w = writer.option("checkpointLocation", checkpoint)
+    w = w.trigger(processingTime=every) if every else w.trigger(availableNow=True)
     query = w.start(path) if path else w.start()
-    query.awaitTermination()
+    if not every:
+        query.awaitTermination()
     return query
 
 
@@ -61,10 +70,12 @@ def flag_allstar_stream(shots: DataFrame, roster: DataFrame) -> DataFrame:
 FLAGGED_COLUMNS = [*RECORD_KEY, "player_name", "shot_outcome", "shot_value", COHORT]
 
 
-def append_flagged(spark: SparkSession, source: str, roster: DataFrame, out: str, checkpoint: str) -> None:
+def append_flagged(
+    spark: SparkSession, source: str, roster: DataFrame, out: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Append labelled, flagged rows to the Parquet table ``out`` (exactly once)."""
     stream = flag_allstar_stream(shot_stream(spark, source), roster).select(*FLAGGED_COLUMNS)
-    run_available(stream.writeStream.format("parquet").outputMode("append"), checkpoint, out)
+    return run_available(stream.writeStream.format("parquet").outputMode("append"), checkpoint, out, every)
 
 
 # ---- running totals --------------------------------------------------------------
@@ -87,10 +98,12 @@ def player_points_stream(shots: DataFrame) -> DataFrame:
     )
 
 
-def write_running_totals(aggregated: DataFrame, log_path: str, checkpoint: str) -> None:
+def write_running_totals(
+    aggregated: DataFrame, log_path: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Run a streaming aggregation in update mode into a batch change log."""
     writer = aggregated.writeStream.outputMode("update").foreachBatch(batch_writer(log_path))
-    run_available(writer, checkpoint)
+    return run_available(writer, checkpoint, every=every)
 
 
 # ---- lateness ------------------------------------------------------------------
@@ -147,7 +160,14 @@ def daily_outcomes_stream(shots: DataFrame, window_days: int = 7, slack_days: in
 # ---- curation ------------------------------------------------------------------
 
 
-def curate_stream(spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int | None = None) -> None:
+def curate_stream(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+) -> StreamingQuery:
     """Upsert each arriving batch into the curated table; newer loaded_at wins.
 
     A replayed batch upserts the same rows again, which leaves the table unchanged.
@@ -157,15 +177,21 @@ def curate_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
         upsert_latest(spark, batch, table)
 
     stream = shot_stream(spark, source, files_per_batch)
-    run_available(stream.writeStream.foreachBatch(upsert), checkpoint)
+    return run_available(stream.writeStream.foreachBatch(upsert), checkpoint, every=every)
 
 
 # ---- season files ----------------------------------------------------------------
 
 
 def ingest_season_files(
-    spark: SparkSession, landing: str, table: str, quarantine: str, checkpoint: str, files_per_batch: int | None = None
-) -> None:
+    spark: SparkSession,
+    landing: str,
+    table: str,
+    quarantine: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+) -> StreamingQuery:
     """Parse season CSV files as they land and append them to a table partitioned by season.
 
     Files arrive whole; each micro-batch is parsed with the batch parser. Valid rows go
@@ -186,4 +212,4 @@ def ingest_season_files(
             .parquet(quarantine)
         )
 
-    run_available(lines.writeStream.foreachBatch(load), checkpoint)
+    return run_available(lines.writeStream.foreachBatch(load), checkpoint, every=every)
