@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FEATURE_COLUMNS = ("action_type", "zone_name", "zone_range")
-# A categorical column with more levels than this is not a one-hot feature.
-MAX_LEVELS = 100_000
+# A categorical column with more levels than this is not treated as a one-hot feature:
+# levels are looked up in literal maps (a short scan per row), which suits vocabularies
+# of tens to hundreds of levels; group rare levels before encoding wider columns.
+MAX_LEVELS = 1_000
 # Widest slot layout encoded as one expression per slot.
 INLINE_SLOTS = 256
 
@@ -128,13 +130,19 @@ class CategoryEncoder:
         numbered = number_levels(level_counts(feature_rows(df, columns), columns, weight))
         rows = numbered.limit(max_levels * len(columns) + 1).collect()
         if len(rows) > max_levels * len(columns):
-            raise ValueError(f"more than {max_levels} levels per column; not a categorical feature")
+            raise ValueError(
+                f"more than {max_levels} levels in a column; group rare levels before one-hot encoding"
+            )
         by_column: dict[str, list] = {c: [] for c in columns}
         for r in rows:
             by_column[r["column"]].append((r["level_index"], r["level"], r["n_rows"]))
         labels, counts = [], []
         for c in columns:
             levels = sorted(by_column[c])
+            if len(levels) > max_levels:
+                raise ValueError(
+                    f"column {c!r} has more than {max_levels} levels; group rare levels before one-hot encoding"
+                )
             if len(levels) < 2:
                 raise ValueError(f"column {c!r} has {len(levels)} level(s); at least two are needed")
             labels.append(tuple(level for _, level, _ in levels))

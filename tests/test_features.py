@@ -99,3 +99,10 @@ def test_ties_use_code_point_order(spark):
     # 'Z' (U+005A) sorts before 'a' (U+0061) and 'é' (U+00E9) after both.
     df = spark.createDataFrame([("é", "x", "p"), ("a", "y", "q"), ("Z", "x", "p")], "action_type string, zone_name string, zone_range string")
     assert CategoryEncoder.fit(df).labels[0] == ("Z", "a", "é")
+
+
+def test_too_many_levels_is_rejected(spark):
+    df = spark.range(30).selectExpr("cast(id as string) as action_type", "'x' as zone_name", "'p' as zone_range")
+    df = df.unionByName(spark.createDataFrame([("0", "y", "q")], "action_type string, zone_name string, zone_range string"))
+    with pytest.raises(ValueError, match="more than 10 levels"):
+        CategoryEncoder.fit(df, max_levels=10)
