@@ -74,7 +74,7 @@ def upsert_latest(
     merged = merged.hint("rebalance", BUCKET)
     if exists:
         # The merged rows are materialized before the overwrite, which reads the same path.
-        merged = cut_lineage(merged)
+        merged = cut_lineage(merged, "curate_merge")
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

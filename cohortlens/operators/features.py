@@ -128,11 +128,8 @@ class CategoryEncoder:
         """
         columns = tuple(columns)
         numbered = number_levels(level_counts(feature_rows(df, columns), columns, weight))
-        rows = numbered.limit(max_levels * len(columns) + 1).collect()
-        if len(rows) > max_levels * len(columns):
-            raise ValueError(
-                f"more than {max_levels} levels in a column; group rare levels before one-hot encoding"
-            )
+        # At most max_levels + 1 levels per column reach the driver, in one job.
+        rows = numbered.where(F.col("level_index") <= F.lit(max_levels)).collect()
         by_column: dict[str, list] = {c: [] for c in columns}
         for r in rows:
             by_column[r["column"]].append((r["level_index"], r["level"], r["n_rows"]))
@@ -268,8 +265,11 @@ class CategoryEncoder:
         return df.withColumn(out, self.encode_expr())
 
     def vector_expr(self, scales: Sequence[float] | None = None) -> Column:
-        """The indicator array as an MLlib dense vector."""
-        return array_to_vector(self.encode_expr(scales))
+        """The indicator array as an MLlib dense vector, with its size in ``ml_attr`` metadata
+        so estimators need no extra pass to learn it."""
+        return array_to_vector(self.encode_expr(scales)).alias(
+            "features", metadata={"ml_attr": {"num_attrs": self.n_slots}}
+        )
 
     def linear_expr(self, coefficients: Sequence[float], intercept: float = 0.0) -> Column:
         """``intercept + x . coefficients`` as a sum of per-level lookups.

@@ -61,16 +61,39 @@ class FittedModel:
         return spark.createDataFrame(self.coefficient_rows(with_intercept), COEFFICIENT_SCHEMA)
 
 
-def _slot_stats(cells: DataFrame, encoder: CategoryEncoder, weight: str) -> tuple[int, list[int]]:
-    """Row count and, per slot, rows where it is set; one small aggregation of ``cells``."""
-    rows = level_counts(cells, encoder.columns, weight).collect()
-    by_level = {(r["column"], r["level"]): int(r["n_rows"]) for r in rows}
+def _stats_from_counts(encoder: CategoryEncoder, by_level: dict) -> tuple[int, list[int]]:
     first = encoder.columns[0]
     n = sum(v for (c, _), v in by_level.items() if c == first)
     active = [by_level.get((c, level), 0) for _, c, level, _ in encoder.slot_list()]
     return n, active
 
 
+def _slot_stats(cells: DataFrame, encoder: CategoryEncoder, weight: str) -> tuple[int, list[int]]:
+    """Row count and, per slot, rows where it is set; one small aggregation of ``cells``."""
+    rows = level_counts(cells, encoder.columns, weight).collect()
+    return _stats_from_counts(encoder, {(r["column"], r["level"]): int(r["n_rows"]) for r in rows})
+
+
+def slot_stats_by_group(cells: DataFrame, encoder: CategoryEncoder, group: str, weight: str = "n") -> dict:
+    """Per value of ``group``: (row count, rows per slot), all from one aggregation of ``cells``."""
+    pairs = cells.select(
+        F.col(group),
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("level"), F.col(weight).alias("w"))
+                    for c in encoder.columns
+                ]
+            )
+        ),
+    )
+    rows = pairs.groupBy(group, "column", "level").agg(F.sum("w").alias("n_rows")).collect()
+    by_group: dict = {}
+    for r in rows:
+        by_group.setdefault(r[group], {})[(r["column"], r["level"])] = int(r["n_rows"])
+    return {g: _stats_from_counts(encoder, counts) for g, counts in by_group.items()}
+
+
 def _scales(n: int, active: Sequence[int], sample: bool) -> list[float]:
     """1/s_j per slot, or 0 for a slot that is constant over the rows."""
     out = []
@@ -104,13 +127,14 @@ def fit_logistic(
     max_iter: int = 20,
     tol: float = 1e-6,
     what: str = "the logistic model",
+    stats: tuple[int, list[int]] | None = None,
 ) -> FittedModel:
     """L2 logistic regression of a 0/1 ``label`` on the encoded slots.
 
     Minimizes mean log loss + (reg/2) * sum_j (s_j * beta_j)^2, s_j the sample
     standard deviation of slot j over the rows; the intercept is not penalized.
     """
-    n, active = _slot_stats(cells, encoder, weight)
+    n, active = stats if stats is not None else _slot_stats(cells, encoder, weight)
     _require_rows(n, what)
     scales = _scales(n, active, sample=True)
     data = cells.select(
@@ -144,13 +168,14 @@ def fit_linear(
     max_iter: int = 100,
     tol: float = 1e-10,
     what: str = "the linear model",
+    stats: tuple[int, list[int]] | None = None,
 ) -> FittedModel:
     """Elastic-net linear regression (ridge when ``mix`` is 0) of ``label`` on the slots.
 
     Uses MLlib's weighted normal-equation solver, exact for ridge and iterative
     (OWL-QN) once ``mix`` adds an L1 term.
     """
-    n, active = _slot_stats(cells, encoder, weight)
+    n, active = stats if stats is not None else _slot_stats(cells, encoder, weight)
     _require_rows(n, what)
     scales = _scales(n, active, sample=False)
     data = cells.select(
@@ -186,12 +211,21 @@ def fit_by_group(
     values: Sequence | None = None,
     **kwargs,
 ) -> dict:
-    """One linear model per value of ``group`` in the shared slot layout."""
-    values = group_values(cells, group) if values is None else values
+    """One linear model per value of ``group`` in the shared slot layout.
+
+    Slot statistics for every group come from one aggregation; ``values`` defaults to
+    the groups present, and a listed group without rows fails clearly.
+    """
+    stats = slot_stats_by_group(cells, encoder, group, kwargs.get("weight", "n"))
+    values = sorted(stats) if values is None else values
     fits = {}
     for v in values:
         fits[v] = fit_linear(
-            cells.where(F.col(group) == F.lit(v)), encoder, what=f"the model for {group} = {v}", **kwargs
+            cells.where(F.col(group) == F.lit(v)),
+            encoder,
+            what=f"the model for {group} = {v}",
+            stats=stats.get(v, (0, [])),
+            **kwargs,
         )
     return fits
 

@@ -68,7 +68,7 @@ def study_cells_from(
         shots = fold_column(shots, key=key, out=FOLD)
         by.append(FOLD)
     collapsed = cells(shots, FEATURE_COLUMNS, by=by, labels=LABELS)
-    collapsed = cut_lineage(collapsed)
+    collapsed = cut_lineage(collapsed, "study_cells")
     encoder = CategoryEncoder.fit(collapsed, FEATURE_COLUMNS, weight="n")
     return StudyCells(collapsed, encoder)
 

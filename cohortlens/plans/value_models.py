@@ -30,7 +30,6 @@ from cohortlens.operators.metrics import regression_metrics as metrics_by_group
 from cohortlens.operators.models import (
     fit_by_group,
     fit_linear,
-    group_values,
     group_coefficients_frame,
     group_intercepts_frame,
     group_score,
@@ -64,16 +63,13 @@ class CohortModels:
 def cohort_models(study: StudyCells, training: bool | None = None, require_all: bool = True) -> CohortModels:
     """Fit each cohort's ridge model on its (training) cells.
 
-    With ``require_all`` an absent cohort fails with a clear message; otherwise only
-    the cohorts present get a model, and comparisons leave the missing side null.
+    With ``require_all`` both cohorts must have rows, else the fit fails with a clear
+    message; otherwise only the cohorts present get a model, and comparisons leave the
+    missing side null.
     """
     cells = study.select(training=training)
-    present = sorted(group_values(cells, COHORT))
-    if require_all:
-        for c in COHORTS:
-            if c not in present:
-                raise ValueError(f"cohort {COHORT} = {c} has no feature rows to fit a model on")
-    fits = fit_by_group(cells, study.encoder, COHORT, values=present, label="shot_value", reg=REG, mix=0.0)
+    values = list(COHORTS) if require_all else None
+    fits = fit_by_group(cells, study.encoder, COHORT, values=values, label="shot_value", reg=REG, mix=0.0)
     return CohortModels(study, fits)
 
 

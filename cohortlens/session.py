@@ -44,16 +44,19 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{ensure_checkpoint_dir(spark)}/cohortlens/{name}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` reliably so a lost executor does not replay the whole plan.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
-    Uses a reliable checkpoint in the shared checkpoint folder when one is configured;
-    otherwise keeps the rows in memory and on disk.
+    The returned frame depends only on the written files, so a lost executor re-reads
+    them instead of replaying the plan that produced them; unlike an RDD checkpoint of
+    an unpersisted plan, the plan runs once. Without a configured folder the rows are
+    kept in memory and on disk instead.
     """
     spark = df.sparkSession
     if checkpoint_dir(spark) is not None:
-        ensure_checkpoint_dir(spark)
-        return df.checkpoint(eager=True)
+        path = work_path(spark, name)
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 

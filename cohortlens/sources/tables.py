@@ -58,6 +58,16 @@ ROSTER_SCHEMA = T.StructType(
     [T.StructField("player", T.StringType()), T.StructField("year", T.IntegerType())]
 )
 
+TEAM_SCHEMA = T.StructType(
+    [
+        T.StructField("team_id", T.LongType()),
+        T.StructField("abbreviation", T.StringType()),
+        T.StructField("team_name", T.StringType()),
+        T.StructField("city", T.StringType()),
+        T.StructField("conference", T.StringType()),
+    ]
+)
+
 SEASON_LINE_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
@@ -67,22 +77,27 @@ SEASON_LINE_SCHEMA = T.StructType(
 )
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read one Parquet table ``<data_dir>/<name>.parquet``, with ``schema`` when it is known.
+
+    A declared schema fixes the input contract and spares the job that would read file
+    footers to infer it.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def read_shots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, SHOTS)
+    return read_table(spark, data_dir, SHOTS, SHOT_SCHEMA)
 
 
 def read_roster(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, ROSTER)
+    return read_table(spark, data_dir, ROSTER, ROSTER_SCHEMA)
 
 
 def read_teams(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, TEAMS)
+    return read_table(spark, data_dir, TEAMS, TEAM_SCHEMA)
 
 
 def read_season_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, SEASON_LINES)
+    return read_table(spark, data_dir, SEASON_LINES, SEASON_LINE_SCHEMA)
