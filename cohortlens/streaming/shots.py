@@ -174,7 +174,12 @@ def curate_stream(
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(spark, batch, table)
+        # The batch is read twice (touched buckets, then the merge); keep it for this call.
+        batch.persist()
+        try:
+            upsert_latest(spark, batch, table)
+        finally:
+            batch.unpersist()
 
     stream = shot_stream(spark, source, files_per_batch)
     return run_available(stream.writeStream.foreachBatch(upsert), checkpoint, every=every)
@@ -202,14 +207,19 @@ def ingest_season_files(
     lines = read_raw_lines(spark, landing, stream=True, files_per_batch=files_per_batch)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        valid, bad = parse_season_lines(batch)
-        write_season_table(valid.withColumn(INGEST_BATCH, F.lit(batch_id)), table, (INGEST_BATCH,))
-        (
-            bad.withColumn(INGEST_BATCH, F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(INGEST_BATCH)
-            .parquet(quarantine)
-        )
+        # Headers, valid rows and quarantine each read the batch; keep it for this call.
+        batch.persist()
+        try:
+            valid, bad = parse_season_lines(batch)
+            write_season_table(valid.withColumn(INGEST_BATCH, F.lit(batch_id)), table, (INGEST_BATCH,))
+            (
+                bad.withColumn(INGEST_BATCH, F.lit(batch_id))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(INGEST_BATCH)
+                .parquet(quarantine)
+            )
+        finally:
+            batch.unpersist()
 
     return run_available(lines.writeStream.foreachBatch(load), checkpoint, every=every)
