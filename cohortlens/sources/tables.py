@@ -80,7 +80,7 @@ SEASON_LINE_SCHEMA = T.StructType(
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Read one Parquet table ``<data_dir>/<name>.parquet``, with ``schema`` when it is known.
 
-    A declared schema fixes the input contract and spares the job that would read file
+    A declared schema fixes the expected input types and spares the job that would read file
     footers to infer it.
     """
     reader = spark.read.schema(schema) if schema is not None else spark.read
