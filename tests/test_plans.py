@@ -89,3 +89,20 @@ def test_filters_reach_the_scan(spark, small_dir):
 
     df = flagged_shots(spark, small_dir).where(F.col("season_1") == 2024)
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(season_1,2024\)", plan_text(df))
+
+
+def test_cells_aggregate_partially_before_the_only_shuffle(spark, small_dir):
+    from cohortlens.operators.features import FEATURE_COLUMNS, cells
+    from cohortlens.operators.sampling import split_flag
+    from cohortlens.plans.prepare import flagged_shots
+
+    df = cells(split_flag(flagged_shots(spark, small_dir)), FEATURE_COLUMNS, by=("is_all_star", "is_training"),
+               labels=("shot_outcome", "shot_value"))
+    text = plan_text(df)
+    assert "partial_count(1)" in text
+    path = ancestors(text, "shot_attempts.parquet")
+    exchanges = [line for line in path if "Exchange" in line]
+    assert len(exchanges) == 1 and "hashpartitioning(is_all_star" in exchanges[0]
+    scan = next(line for line in text.splitlines() if "shot_attempts.parquet" in line)
+    columns = re.search(r"FileScan parquet \[([^\]]*)\]", scan).group(1).split(",")
+    assert len(columns) == 9
