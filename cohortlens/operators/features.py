@@ -284,3 +284,34 @@ class CategoryEncoder:
             lookup = self._level_map(p, weights)
             total = total + F.coalesce(F.try_element_at(lookup, F.col(c).cast("string")), F.lit(0.0))
         return total
+
+    # ---- MLlib interop -------------------------------------------------------------
+    def to_pipeline_model(self, spark: SparkSession, output: str = "features"):
+        """The same encoding as an MLlib ``PipelineModel``: indexers, one-hot, assembler.
+
+        Each indexer carries this vocabulary's order and the one-hot encoders drop the
+        last level, so the assembled vector equals :meth:`encode` slot by slot; null or
+        unseen values raise an error. The encoders are fitted on the vocabulary itself
+        (one row per level), never on the event table.
+        """
+        from pyspark.ml import PipelineModel
+        from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+
+        indexers = [
+            StringIndexerModel.from_labels(list(levels), inputCol=c, outputCol=f"{c}_index", handleInvalid="error")
+            for c, levels in zip(self.columns, self.labels)
+        ]
+        depth = max(len(levels) for levels in self.labels)
+        vocabulary = spark.createDataFrame(
+            [tuple(levels[min(i, len(levels) - 1)] for levels in self.labels) for i in range(depth)],
+            ", ".join(f"`{c}` string" for c in self.columns),
+        )
+        for indexer in indexers:
+            vocabulary = indexer.transform(vocabulary)
+        one_hot = OneHotEncoder(
+            inputCols=[f"{c}_index" for c in self.columns],
+            outputCols=[f"{c}_encoded" for c in self.columns],
+            dropLast=True,
+        ).fit(vocabulary)
+        assembler = VectorAssembler(inputCols=[f"{c}_encoded" for c in self.columns], outputCol=output)
+        return PipelineModel(stages=[*indexers, one_hot, assembler])

@@ -106,3 +106,13 @@ def test_too_many_levels_is_rejected(spark):
     df = df.unionByName(spark.createDataFrame([("0", "y", "q")], "action_type string, zone_name string, zone_range string"))
     with pytest.raises(ValueError, match="more than 10 levels"):
         CategoryEncoder.fit(df, max_levels=10)
+
+
+def test_pipeline_model_equals_encode(toy, spark):
+    from pyspark.ml.functions import vector_to_array
+
+    enc = CategoryEncoder.fit(toy)
+    ours = by_id(enc.encode(toy), "features")
+    model = enc.to_pipeline_model(spark)
+    theirs = by_id(model.transform(toy).withColumn("features", vector_to_array("features")), "features")
+    assert [list(v) for v in ours] == [list(v) for v in theirs]
