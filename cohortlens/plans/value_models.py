@@ -180,6 +180,53 @@ def value_comparison(spark: SparkSession, study: StudyCells, k: int = 10) -> Val
     )
 
 
+def value_comparison_report(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The third flow's side reports as one long table of (report, cohort, rank, name, value).
+
+    Held-out RMSE and R squared, intercepts and training rows, held-out predicted and
+    actual points per cohort; the count of higher coefficients; and the top-k lists by
+    difference, smallest difference and magnitude.
+    """
+    v = value_comparison(spark, study_cells(spark, data_dir, split=True), k)
+
+    def per_cohort(df: DataFrame, report: str, columns: list[str]) -> DataFrame:
+        melted = df.select(
+            F.col(COHORT).cast("int").alias(COHORT), *[F.col(c).cast("double").alias(c) for c in columns]
+        ).unpivot([COHORT], columns, "name", "value")
+        return melted.select(
+            F.lit(report).alias("report"), COHORT, F.lit(None).cast("int").alias("rank"), "name", "value"
+        )
+
+    def top(df: DataFrame, report: str) -> DataFrame:
+        return df.select(
+            F.lit(report).alias("report"),
+            F.lit(None).cast("int").alias(COHORT),
+            F.col("rank").cast("int").alias("rank"),
+            F.col("feature").alias("name"),
+            F.col("difference").alias("value"),
+        )
+
+    parts = [
+        per_cohort(v.metrics, "held_out_fit", ["rmse", "r2"]),
+        per_cohort(v.intercepts, "model", ["intercept", "n_rows"]),
+        per_cohort(v.totals, "held_out_points", ["predicted_points", "actual_points"]),
+        v.n_higher.select(
+            F.lit("higher_coefficients").alias("report"),
+            F.lit(None).cast("int").alias(COHORT),
+            F.lit(None).cast("int").alias("rank"),
+            F.lit("n_higher").alias("name"),
+            F.col("n_higher").cast("double").alias("value"),
+        ),
+        top(v.top_high, "top_differences_high"),
+        top(v.top_low, "top_differences_low"),
+        top(v.top_abs, "top_differences_abs"),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def cohort_value_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The third flow's comparison table: one row per slot of the shared encoding."""
     return value_comparison(spark, study_cells(spark, data_dir, split=True)).comparison

@@ -82,3 +82,17 @@ def test_best_model_holdout(spark, small_dir, design):
     rmse = float(np.sqrt(np.mean((y[~train] - b - x[~train] @ beta) ** 2)))
     assert got.held_out_rows == int((~train).sum())
     assert got.held_out_rmse == pytest.approx(rmse, rel=1e-4)
+
+
+def test_value_comparison_report_agrees_with_the_comparison(spark, small_dir):
+    from cohortlens.operators.compare import top_differences
+
+    comparison = value_models.cohort_value_comparison(spark, small_dir)
+    report = value_models.value_comparison_report(spark, small_dir).collect()
+    n_higher = [r.value for r in report if r.report == "higher_coefficients"]
+    assert n_higher == [float(comparison.where("difference > 0").count())]
+    expected_abs = [(r.rank, r.feature) for r in top_differences(comparison, 10, "abs").collect()]
+    got_abs = sorted((r.rank, r.name) for r in report if r.report == "top_differences_abs")
+    assert got_abs == sorted(expected_abs)
+    fit = {(r.is_all_star, r.name) for r in report if r.report == "held_out_fit"}
+    assert fit == {(c, m) for c in (0, 1) for m in ("rmse", "r2")}
