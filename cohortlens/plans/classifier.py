@@ -73,3 +73,36 @@ def classifier_report(study: StudyCells) -> DataFrame:
 def shot_make_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second flow: encode once, split 80/20, fit on training rows, score held-out rows."""
     return classifier_report(study_cells(spark, data_dir, split=True))
+
+
+def classifier_calibration(spark: SparkSession, data_dir: str, bands: int = 10) -> DataFrame:
+    """Held-out made rate per predicted-probability band of the classifier fitted on training rows.
+
+    Bands are fixed-width (0-0.1, 0.1-0.2, ...). A calibrated model's made rate in each
+    band lies near the band's mean predicted probability.
+    """
+    study = study_cells(spark, data_dir, split=True)
+    fit = fit_logistic(
+        study.select(training=True), study.encoder, "shot_outcome", reg=REG, max_iter=MAX_ITER,
+        what="the classifier on training rows",
+    )
+    prob = probability(study.encoder, fit)
+    held_out = study.select(training=False).withColumn("p", prob)
+    band = F.least(F.floor(F.col("p") * F.lit(bands)), F.lit(bands - 1)).cast("int")
+    return (
+        held_out.withColumn("band", band)
+        .groupBy("band")
+        .agg(
+            F.sum("n").cast("long").alias("rows"),
+            F.sum(F.col("n") * F.col("shot_outcome")).cast("long").alias("makes"),
+            (F.sum(F.col("n") * F.col("p")) / F.sum("n")).alias("mean_probability"),
+        )
+        .select(
+            (F.col("band") / F.lit(bands)).alias("band_low"),
+            ((F.col("band") + 1) / F.lit(bands)).alias("band_high"),
+            "rows",
+            "makes",
+            (F.col("makes") / F.col("rows")).alias("made_rate"),
+            "mean_probability",
+        )
+    )

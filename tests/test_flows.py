@@ -96,3 +96,18 @@ def test_value_comparison_report_agrees_with_the_comparison(spark, small_dir):
     assert got_abs == sorted(expected_abs)
     fit = {(r.is_all_star, r.name) for r in report if r.report == "held_out_fit"}
     assert fit == {(c, m) for c in (0, 1) for m in ("rmse", "r2")}
+
+
+def test_calibration_bands(spark, small_dir, design):
+    enc, x, pdf = design
+    train = pdf["is_training"].to_numpy()
+    y = pdf["shot_outcome"].to_numpy(float)
+    beta, b = logistic(x[train], y[train], 0.1)
+    prob = 1 / (1 + np.exp(-(b + x[~train] @ beta)))
+    bands = np.minimum(np.floor(prob * 10), 9).astype(int)
+    got = {round(r.band_low * 10): r for r in classifier.classifier_calibration(spark, small_dir).collect()}
+    assert sum(r.rows for r in got.values()) == int((~train).sum())
+    for band, r in got.items():
+        mask = bands == band
+        assert abs(r.rows - int(mask.sum())) <= int((np.abs(prob * 10 - np.round(prob * 10)) < 1e-2).sum())
+        assert r.made_rate == pytest.approx(r.makes / r.rows)
