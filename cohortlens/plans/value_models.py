@@ -323,3 +323,42 @@ def best_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(
         [(result.reg, result.mix, result.held_out_rmse, result.held_out_rows)], HOLDOUT_SCHEMA
     )
+
+
+SPREAD_SCHEMA = T.StructType(
+    [
+        T.StructField("feature", T.StringType(), False),
+        T.StructField("difference", T.DoubleType(), True),
+        T.StructField("fold_mean", T.DoubleType(), True),
+        T.StructField("fold_sd", T.DoubleType(), True),
+        T.StructField("fold_min", T.DoubleType(), True),
+        T.StructField("fold_max", T.DoubleType(), True),
+    ]
+)
+
+
+def coefficient_difference_spread(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """How much each all-star minus other difference moves when one training fold is left out.
+
+    The cohort models are refitted on the training rows without fold k, for each of the
+    five hash folds; per slot the report gives the difference on all training rows and
+    the mean, sample standard deviation, minimum and maximum over the refits.
+    """
+    import statistics
+
+    study = study_cells(spark, data_dir, split=True, folds=True)
+    train = study.select(training=True)
+
+    def differences(cells: DataFrame) -> list[float]:
+        fits = fit_by_group(cells, study.encoder, COHORT, values=list(COHORTS), label="shot_value", reg=REG, mix=0.0)
+        return [a - b for a, b in zip(fits[1].coefficients, fits[0].coefficients)]
+
+    full = differences(train)
+    per_fold = [differences(train.where(F.col(FOLD) != F.lit(k))) for k in range(folds)]
+    rows = []
+    for j, name in enumerate(study.encoder.feature_names):
+        values = [d[j] for d in per_fold]
+        rows.append(
+            (name, full[j], statistics.fmean(values), statistics.stdev(values), min(values), max(values))
+        )
+    return spark.createDataFrame(rows, SPREAD_SCHEMA)

@@ -111,3 +111,22 @@ def test_calibration_bands(spark, small_dir, design):
         mask = bands == band
         assert abs(r.rows - int(mask.sum())) <= int((np.abs(prob * 10 - np.round(prob * 10)) < 1e-2).sum())
         assert r.made_rate == pytest.approx(r.makes / r.rows)
+
+
+def test_difference_spread_against_leave_one_fold_out(spark, small_dir, design):
+    enc, x, pdf = design
+    train = pdf["is_training"].to_numpy()
+    fold = pdf["fold"].to_numpy()
+    cohort = pdf["is_all_star"].to_numpy()
+    y = pdf["shot_value"].to_numpy(float)
+    diffs = []
+    for k in range(5):
+        keep = train & (fold != k)
+        b1 = ridge(x[keep & (cohort == 1)], y[keep & (cohort == 1)], 0.1)[0]
+        b0 = ridge(x[keep & (cohort == 0)], y[keep & (cohort == 0)], 0.1)[0]
+        diffs.append(b1 - b0)
+    diffs = np.array(diffs)
+    got = {r.feature: r for r in value_models.coefficient_difference_spread(spark, small_dir).collect()}
+    for j, name in enumerate(enc.feature_names):
+        assert got[name].fold_mean == pytest.approx(diffs[:, j].mean(), abs=1e-8)
+        assert got[name].fold_sd == pytest.approx(diffs[:, j].std(ddof=1), abs=1e-8)
