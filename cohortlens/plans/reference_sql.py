@@ -294,4 +294,22 @@ REFERENCE_SQL: dict[str, str] = {
         SELECT season_1, CAST(sum(n) AS BIGINT) AS delivered_rows, count(*) AS shots,
                count_if(versions > 1) AS corrected_shots, count_if(flipped) AS flipped_outcomes
         FROM per_shot GROUP BY season_1""",
+    "zone_make_rate_difference": f"""
+        WITH {_FLAGGED},
+        per AS (
+            SELECT basic_zone,
+                   count_if(is_all_star = 1) AS a1, count_if(is_all_star = 1 AND shot_outcome = 1) AS m1,
+                   count_if(is_all_star = 0) AS a0, count_if(is_all_star = 0 AND shot_outcome = 1) AS m0
+            FROM flagged GROUP BY basic_zone
+        ),
+        r AS (
+            SELECT *, CASE WHEN a1 > 0 THEN m1 / a1 END AS r1, CASE WHEN a0 > 0 THEN m0 / a0 END AS r0,
+                   (m1 + m0) / (a1 + a0) AS pooled
+            FROM per
+        )
+        SELECT basic_zone, a1 AS attempts_all_star, r1 AS make_rate_all_star, a0 AS attempts_other,
+               r0 AS make_rate_other, r1 - r0 AS difference,
+               CASE WHEN a1 > 0 AND a0 > 0 AND pooled > 0 AND pooled < 1
+                    THEN (r1 - r0) / sqrt(pooled * (1 - pooled) * (1.0 / a1 + 1.0 / a0)) END AS z
+        FROM r""",
 }

@@ -210,3 +210,37 @@ def correction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("versions") > 1).alias("corrected_shots"),
         F.count_if(F.col("flipped")).alias("flipped_outcomes"),
     )
+
+
+def zone_make_rate_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per basic zone: each cohort's attempts and make rate, their difference (all-star
+    minus other) and the two-proportion z statistic, a model-free check of the value
+    comparison. A null zone is its own group; z is null when a cohort has no attempts
+    there or the pooled rate is 0 or 1.
+    """
+    per = counts.outcome_summary(flagged_shots(spark, data_dir), [COHORT, "basic_zone"])
+
+    def side(value: int, column: str):
+        return F.sum(F.when(F.col(COHORT) == value, F.col(column))).cast("long")
+
+    wide = per.groupBy("basic_zone").agg(
+        F.coalesce(side(1, "attempts"), F.lit(0)).alias("attempts_all_star"),
+        F.coalesce(side(1, "makes"), F.lit(0)).alias("makes_all_star"),
+        F.coalesce(side(0, "attempts"), F.lit(0)).alias("attempts_other"),
+        F.coalesce(side(0, "makes"), F.lit(0)).alias("makes_other"),
+    )
+    a1, m1, a0, m0 = (F.col(c) for c in ("attempts_all_star", "makes_all_star", "attempts_other", "makes_other"))
+    r1 = F.try_divide(m1.cast("double"), a1.cast("double"))
+    r0 = F.try_divide(m0.cast("double"), a0.cast("double"))
+    pooled = (m1 + m0).cast("double") / (a1 + a0).cast("double")
+    se = F.sqrt(pooled * (F.lit(1.0) - pooled) * (F.lit(1.0) / a1 + F.lit(1.0) / a0))
+    usable = (a1 > 0) & (a0 > 0) & (pooled > 0) & (pooled < 1)
+    return wide.select(
+        "basic_zone",
+        "attempts_all_star",
+        r1.alias("make_rate_all_star"),
+        "attempts_other",
+        r0.alias("make_rate_other"),
+        (r1 - r0).alias("difference"),
+        F.when(usable, (r1 - r0) / se).alias("z"),
+    )
