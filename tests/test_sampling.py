@@ -57,3 +57,20 @@ def test_sample_is_a_submultiset_even_for_a_hot_copy_group(spark):
     assert sample.exceptAll(df).count() == 0
     n_hot = sample.where("g = 1").count()
     assert abs(n_hot - 500) <= 1
+
+
+def test_stratified_sample_keeps_season_shares(spark, medium_dir):
+    from cohortlens.plans.prepare import flagged_shots
+
+    population = flagged_shots(spark, medium_dir).groupBy("is_all_star", "season_1").count().collect()
+    sample = estimates.stratified_sample_by_cohort(spark, medium_dir).groupBy("is_all_star", "season_1").count().collect()
+    pop = {(r.is_all_star, r.season_1): r["count"] for r in population}
+    got = {(r.is_all_star, r.season_1): r["count"] for r in sample}
+    for cohort in (0, 1):
+        pop_total = sum(v for (c, _), v in pop.items() if c == cohort)
+        got_total = sum(v for (c, _), v in got.items() if c == cohort)
+        for (c, season), n in pop.items():
+            if c != cohort:
+                continue
+            share, sample_share = n / pop_total, got.get((c, season), 0) / got_total
+            assert share / 2 <= sample_share <= share * 2
