@@ -312,4 +312,12 @@ REFERENCE_SQL: dict[str, str] = {
                CASE WHEN a1 > 0 AND a0 > 0 AND pooled > 0 AND pooled < 1
                     THEN (r1 - r0) / sqrt(pooled * (1 - pooled) * (1.0 / a1 + 1.0 / a0)) END AS z
         FROM r""",
+    "player_name_variants": """
+        WITH per_name AS (
+            SELECT player_id, player_name, count(*) AS n_rows FROM shot_attempts GROUP BY player_id, player_name
+        ),
+        spellings AS (SELECT player_id, count(*) AS n_spellings FROM per_name GROUP BY player_id)
+        SELECT p.player_id, p.player_name, p.n_rows, s.n_spellings
+        FROM per_name p JOIN spellings s USING (player_id)
+        WHERE s.n_spellings > 1""",
 }

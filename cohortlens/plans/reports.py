@@ -244,3 +244,20 @@ def zone_make_rate_difference(spark: SparkSession, data_dir: str) -> DataFrame:
         (r1 - r0).alias("difference"),
         F.when(usable, (r1 - r0) / se).alias("z"),
     )
+
+
+def player_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shooters delivered under more than one name spelling, one row per (player, spelling).
+
+    Spellings compare exactly, so a trailing space, decomposed accents or a null name are
+    separate variants; n_spellings counts a player's variants (null included) and n_rows
+    the rows under this one. These are the rows an exact-name roster flag can miss.
+    """
+    per_name = read_shots(spark, data_dir).groupBy("player_id", "player_name").agg(
+        F.count(F.lit(1)).alias("n_rows")
+    )
+    spellings = per_name.groupBy("player_id").agg(F.count(F.lit(1)).alias("n_spellings"))
+    return (
+        per_name.join(spellings.where(F.col("n_spellings") > 1), "player_id", "inner")
+        .select("player_id", "player_name", "n_rows", "n_spellings")
+    )
