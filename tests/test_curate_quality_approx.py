@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import duckdb
-import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.operators.curate import latest_per_key, read_curated, upsert_latest

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from cohortlens.functions.labels import outcome, shot_value
 from cohortlens.operators.features import CategoryEncoder, cells, feature_rows

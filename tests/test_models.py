@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from brute import elastic_net, logistic, ridge
 from cohortlens.functions.labels import with_labels
 from cohortlens.operators.features import CategoryEncoder, cells, feature_rows
-from cohortlens.operators.models import fit_linear, fit_logistic
+from cohortlens.operators.models import fit_linear
 from cohortlens.plans import classifier, value_models
 from cohortlens.sources.tables import read_shots
 
