@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.session import broadcast_if_small
@@ -73,3 +73,49 @@ def unmatched_members(
         F.max(year).cast("int").alias("last_year"),
     )
     return summary.join(names, on=roster_key, how="left_anti")
+
+
+def loose_name_key(name: Column) -> Column:
+    """A matching key that ignores trailing spaces, accented letters and '?'.
+
+    An accented letter is dropped whether it is one composed character or a base letter
+    followed by combining marks, and '?' (a lost accented letter) is dropped too, so
+    spellings that differ only there share a key.
+    """
+    trimmed = F.rtrim(name)
+    no_decomposed = F.regexp_replace(trimmed, r".\p{M}+", "")
+    no_accented = F.regexp_replace(no_decomposed, r"[^\x00-\x7F]", "")
+    return F.regexp_replace(no_accented, r"\?", "")
+
+
+def without_stray_capital(name: Column) -> Column:
+    """The name without a capital letter stuck to the end of a lower-case word."""
+    return F.regexp_replace(name, r"([a-z])[A-Z]$", "$1")
+
+
+def match_candidates(
+    roster: DataFrame, events: DataFrame, roster_key: str = "player", event_key: str = "player_name"
+) -> DataFrame:
+    """Event names that a roster name equals only loosely, for names that match nothing exactly.
+
+    Two equi-joins on derived keys (no pairing of every name with every other):
+    ``accents`` matches on :func:`loose_name_key`, ``stray_capital`` also drops a
+    trailing capital from the roster name. n_rows counts the event rows under the
+    candidate spelling.
+    """
+    unmatched = unmatched_members(roster, events, roster_key, event_key).select(roster_key)
+    names = events.where(F.col(event_key).isNotNull()).groupBy(event_key).agg(F.count(F.lit(1)).alias("n_rows"))
+    keyed_names = names.withColumn("__key", loose_name_key(F.col(event_key)))
+    rules = {
+        "accents": loose_name_key(F.col(roster_key)),
+        "stray_capital": loose_name_key(without_stray_capital(F.col(roster_key))),
+    }
+    out = None
+    for rule, key in rules.items():
+        part = (
+            unmatched.withColumn("__key", key)
+            .join(keyed_names, "__key", "inner")
+            .select(roster_key, F.col(event_key).alias("candidate"), "n_rows", F.lit(rule).alias("rule"))
+        )
+        out = part if out is None else out.unionByName(part)
+    return out.groupBy(roster_key, "candidate", "n_rows").agg(F.min("rule").alias("rule"))

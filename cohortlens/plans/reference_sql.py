@@ -320,4 +320,34 @@ REFERENCE_SQL: dict[str, str] = {
         SELECT p.player_id, p.player_name, p.n_rows, s.n_spellings
         FROM per_name p JOIN spellings s USING (player_id)
         WHERE s.n_spellings > 1""",
+    "roster_match_candidates": """
+        WITH unmatched AS (
+            SELECT DISTINCT player FROM allstar_roster
+            WHERE player NOT IN (SELECT player_name FROM shot_attempts WHERE player_name IS NOT NULL)
+        ),
+        names AS (
+            SELECT player_name, count(*) AS n_rows FROM shot_attempts
+            WHERE player_name IS NOT NULL GROUP BY player_name
+        ),
+        keyed AS (
+            SELECT player_name, n_rows,
+                   regexp_replace(regexp_replace(regexp_replace(rtrim(player_name), '.\\pM+', '', 'g'),
+                                                 '[^\\x00-\\x7F]', '', 'g'), '\\?', '', 'g') AS k
+            FROM names
+        ),
+        roster_keys AS (
+            SELECT player, 'accents' AS rule,
+                   regexp_replace(regexp_replace(regexp_replace(rtrim(player), '.\\pM+', '', 'g'),
+                                                 '[^\\x00-\\x7F]', '', 'g'), '\\?', '', 'g') AS k
+            FROM unmatched
+            UNION ALL
+            SELECT player, 'stray_capital',
+                   regexp_replace(regexp_replace(regexp_replace(
+                       rtrim(regexp_replace(player, '([a-z])[A-Z]$', '\\1')), '.\\pM+', '', 'g'),
+                       '[^\\x00-\\x7F]', '', 'g'), '\\?', '', 'g')
+            FROM unmatched
+        )
+        SELECT r.player, n.player_name AS candidate, n.n_rows, min(r.rule) AS rule
+        FROM roster_keys r JOIN keyed n ON r.k = n.k
+        GROUP BY r.player, n.player_name, n.n_rows""",
 }

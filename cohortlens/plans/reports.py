@@ -11,6 +11,7 @@ from cohortlens.operators.cohort import (
     NAME_AND_SEASON_MATCH,
     distinct_members,
     flag_members,
+    match_candidates,
     select_cohort,
     unmatched_members,
 )
@@ -261,3 +262,10 @@ def player_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
         per_name.join(spellings.where(F.col("n_spellings") > 1), "player_id", "inner")
         .select("player_id", "player_name", "n_rows", "n_spellings")
     )
+
+
+def roster_match_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roster names that match no shooter exactly, with the shooter spellings they match
+    loosely (trailing spaces, accents, '?', a stray trailing capital), to repair the roster
+    while the flag itself stays exact."""
+    return match_candidates(read_roster(spark, data_dir), read_shots(spark, data_dir))
