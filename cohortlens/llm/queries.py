@@ -47,7 +47,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_path(spark, "archives")
     write_archives(read(spark, data_dir, "pages"), path)
     captures = assemble_transactions(read_archives(spark, path)).select(
-        "capture_id", "capture.refers_to", F.element_at("metadata", 1)["fields"]["page-id"].cast("long").alias("page_id"),
+        "capture_id", "capture.refers_to", F.map_from_entries(F.element_at("metadata", 1)["fields"])["page-id"].cast("long").alias("page_id"),
         "capture.payload_bytes", "capture.payload_digest", F.col("capture.type").alias("record_type"),
     )
     revisited = captures.select(F.col("capture_id").alias("stored"), F.col("page_id").alias("stored_page"))

@@ -154,7 +154,8 @@ def assemble_transactions(records: DataFrame) -> DataFrame:
     Records belong together if one names the other as concurrent, in either direction. ``capture``
     is the response or revisit, ``requests`` and ``metadata`` are arrays, empty if there are none.
     Requests and metadata whose capture is missing share a row under the identifier they name, with
-    a null capture. Those that name nothing, and other kinds of records, are no part of a transaction.
+    a null capture. A map cannot be told apart in a set, so nested records have their fields as an array
+    of entries. Records that name nothing, and other kinds of records, are no part of a transaction.
     """
     whole = F.struct(*[F.col(f"`{c}`") for c in records.columns])
     captures = records.filter(F.col("type").isin("response", "revisit")).select(F.col("record_id").alias("capture_id"), whole.alias("capture"))
@@ -163,8 +164,7 @@ def assemble_transactions(records: DataFrame) -> DataFrame:
     naming = captures.select("capture_id", F.explode("capture.concurrent_to").alias("record_id"))
     back = parts.select("record_id", "type", whole.alias("part")).join(naming, "record_id").select("capture_id", "type", "part")
     of = lambda kind: F.collect_set(F.when(F.col("type") == kind, F.col("part")))
-    grouped = named.union(back).select("capture_id", "type", F.col("part").dropFields("fields").alias("part"), F.map_entries("part.fields").alias("fields"))
-    grouped = grouped.withColumn("part", F.col("part").withField("fields", F.col("fields"))).groupBy("capture_id")
-    grouped = grouped.agg(of("request").alias("requests"), of("metadata").alias("metadata"))
+    grouped = named.union(back).withColumn("part", F.col("part").withField("fields", F.map_entries("part.fields")))
+    grouped = grouped.groupBy("capture_id").agg(of("request").alias("requests"), of("metadata").alias("metadata"))
     none = lambda c: F.coalesce(F.col(c), F.array().cast(grouped.schema[c].dataType))
     return captures.join(grouped, "capture_id", "full").select("capture_id", "capture", none("requests").alias("requests"), none("metadata").alias("metadata"))
