@@ -1,10 +1,14 @@
 """Near duplicates by MinHash, banding, verification on full shingle sets, and components.
 
 Texts with equal shingle sets are one class, and only one row of each class goes on. Classes that
-agree in a band of signature values share a bucket. Buckets never give all their pairs: first every
-member is compared with one pivot, the member that shares most buckets with others. Usually that
-joins a family of near copies at once. What is left are members outside their pivot's component;
-only these are compared with the rest of their bucket, so no link is lost.
+agree in a band of signature values share a bucket. Buckets never give all their pairs: every member
+is compared with one pivot, the member that shares most buckets with others. Usually that joins a
+family of near copies at once.
+
+What is left are strays, members outside their pivot's component. A stray can be similar to another
+member in two ways only: they share a shingle that the pivot lacks, or all that they share is in the
+pivot and the other text is small enough for that to suffice. Both are found by joins on equal values,
+so no link is lost and a family of many loosely similar texts does not give all its pairs.
 """
 
 from __future__ import annotations
@@ -98,44 +102,81 @@ def bucket_members(classes: DataFrame, like: Similarity) -> DataFrame:
     return classes.select("doc_id", "signature").mapInArrow(run, "id bigint, bucket bigint")
 
 
-def similar_pairs(pairs: DataFrame, classes: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
-    """Those of the pairs (a, b) whose full shingle sets are similar enough.
+def with_values(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """Pairs (a, b) with the values x of a and y of b, from a table of ``id`` and ``value``."""
+    for end, name in (("a", "x"), ("b", "y")):
+        pairs = pairs.join(values.select(F.col("id").alias(end), F.col("value").alias(name)), end)
+    return pairs.select("a", "b", "x", "y")
 
-    Signatures rule out most false candidates first: only pairs that agree in far fewer values
-    than a similar pair ever would are dropped there.
-    """
-    least = int(like.hashes * (like.percent / 100 - 0.22))
 
-    def agree(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def likely_pairs(pairs: DataFrame, classes: DataFrame, like: Similarity) -> DataFrame:
+    """Pairs without those whose signatures agree in far fewer values than a similar pair's would."""
+    least = int(like.hashes * (like.percent / 100 - 0.2))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, like.hashes) for c in ("x", "y"))
             yield batch.select(["a", "b"]).filter(pa.array((x == y).sum(1) >= least))
 
-    def overlap(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * common >= like.percent * (len(x) + len(y) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+    signed = classes.select(F.col("doc_id").alias("id"), F.col("signature").alias("value"))
+    return cut_lineage(with_values(pairs, signed).mapInArrow(run, "a bigint, b bigint"), "likely")
+
 
-    def shingle_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def shingle_sets(docs: DataFrame, ids: DataFrame, like: Similarity) -> DataFrame:
+    """The full shingle sets of some documents, as ``id`` and ``value``."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             sets = pa.array([s.tobytes() for s in distinct_shingles(part.column("text"), like.words)], pa.binary())
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), sets], ["id", "value"])
 
-    def with_values(rows: DataFrame, values: DataFrame) -> DataFrame:
-        for end, name in (("a", "x"), ("b", "y")):
-            rows = rows.join(values.select(F.col("id").alias(end), F.col("value").alias(name)), end)
-        return rows.select("a", "b", "x", "y")
+    wanted = docs.join(broadcast_if_small(ids.select(F.col("id").alias("doc_id"))), "doc_id", "left_semi")
+    return cut_lineage(wanted.mapInArrow(run, "id bigint, value binary"), "sets")
 
-    signed = classes.select(F.col("doc_id").alias("id"), F.col("signature").alias("value"))
-    likely = cut_lineage(with_values(pairs, signed).mapInArrow(agree, "a bigint, b bigint"), "pairs")
-    needed = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.join(broadcast_if_small(needed), "doc_id", "left_semi")
-    sets = cut_lineage(texts.mapInArrow(shingle_sets, "id bigint, value binary"), "sets")
-    return cut_lineage(with_values(likely, sets).mapInArrow(overlap, "a bigint, b bigint"), "links")
+
+def compare_sets(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
+    """For each pair: set size of b, shingles in common, those of b that a lacks, and whether it is a link."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size, common, extra, linked = [], [], [], []
+            for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
+                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+                extra.append(np.setdiff1d(y, x, assume_unique=True).astype(np.int64))
+                size.append(len(y))
+                common.append(len(y) - len(extra[-1]))
+                linked.append(100 * common[-1] >= like.percent * (len(x) + len(y) - common[-1]))
+            columns = [pa.array(size, pa.int64()), pa.array(common, pa.int64()), pa.array(extra, pa.list_(pa.int64())), pa.array(linked, pa.bool_())]
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), *columns], ["a", "b", "size", "common", "extra", "linked"])
+
+    schema = "a bigint, b bigint, size bigint, common bigint, extra array<bigint>, linked boolean"
+    return cut_lineage(with_values(pairs, sets).mapInArrow(run, schema), "compared")
+
+
+def stray_pairs(compared: DataFrame, found: DataFrame, like: Similarity) -> DataFrame:
+    """Pairs that can still be similar, of members compared with one pivot (a) but not in its component."""
+    label = lambda end: found.select(F.col("node").alias(end), F.col("component").alias(f"{end}_part"))
+    placed = compared.join(label("a"), "a", "left").join(label("b"), "b", "left").select(
+        F.col("a").alias("pivot"), F.col("b").alias("id"), F.coalesce("b_part", "b").alias("part"), "size", "common", "extra",
+        (F.coalesce("b_part", "b") != F.coalesce("a_part", "a")).alias("stray"),
+    )
+    placed = cut_lineage(placed, "placed")
+    placed = placed.join(placed.filter("stray").select("pivot").distinct(), "pivot", "left_semi")
+    # Sizes that add up to ``room`` at most can be similar with only ``common`` shingles shared.
+    room = F.floor(F.col("common") * (100 + like.percent) / like.percent)
+    members = placed.withColumn("room", room)
+    others = members.select("pivot", F.col("id").alias("other"), F.col("part").alias("other_part"), F.col("size").alias("other_size"),
+                            F.col("room").alias("other_room"), F.col("extra").alias("other_extra"))
+    apart = F.col("part") != F.col("other_part")
+    pair = [F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")]
+    by_extra = members.filter("stray").select("pivot", "id", "part", F.explode("extra").alias("shingle")).join(
+        others.select("pivot", "other", "other_part", F.explode("other_extra").alias("shingle")), ["pivot", "shingle"]
+    ).filter(apart).select(pair)
+    least, most = F.ceil(F.col("size") * like.percent / 100), F.col("room") - F.col("size")
+    by_size = members.filter("stray").filter(most >= least).select("pivot", "id", "part", "size", F.explode(F.sequence(least, most)).alias("other_size")).join(
+        others.drop("other_extra"), ["pivot", "other_size"]
+    ).filter(apart & (F.col("size") + F.col("other_size") <= F.col("other_room"))).select(pair)
+    return by_extra.union(by_size).distinct()
 
 
 def find_near_copies(docs: DataFrame, like: Similarity = Similarity(), doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -161,21 +202,15 @@ def find_near_copies(docs: DataFrame, like: Similarity = Similarity(), doc_id: s
     ranked = members.join(popular, "id").select("bucket", "id", F.struct("mates", F.bitwise_not("id").alias("order")).alias("rank"))
     pivots = ranked.groupBy("bucket").agg(F.bitwise_not(F.max("rank")["order"]).alias("pivot"))
     members = cut_lineage(members.join(pivots, "bucket").select("bucket", "id", "pivot"), "buckets")
-    pairs = members.filter("id <> pivot").select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))
-    links = similar_pairs(pairs.distinct(), classes, docs, like)
-
+    pairs = members.filter("id <> pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
+    sets = shingle_sets(docs, members.select("id").distinct(), like)
+    compared = compare_sets(pairs, sets, like)
+    links = compared.filter("linked").select("a", "b")
     found = connected_components(links)
-    label = lambda name: found.select(F.col("node").alias(name), F.col("component").alias(f"{name}_component"))
-    placed = members.join(label("id"), "id", "left").join(label("pivot"), "pivot", "left")
-    placed = placed.select(
-        "bucket", "id", F.coalesce("id_component", "id").alias("part"), F.coalesce("pivot_component", "pivot").alias("main"), "pivot"
-    )
-    strays = cut_lineage(placed.filter("part <> main").select("bucket", "id", "part"), "strays")
-    others = placed.filter("id <> pivot").select("bucket", F.col("id").alias("other"), F.col("part").alias("other_part"), "main")
-    rest = strays.join(others, "bucket").filter("part <> other_part and (other_part = main or id < other)")
-    rest = rest.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-    if not strays.isEmpty():
-        found = connected_components(links.union(similar_pairs(rest, classes, docs, like)))
+    rest = likely_pairs(stray_pairs(compared, found, like), classes, like)
+    more = compare_sets(rest, sets, like).filter("linked").select("a", "b")
+    if not more.isEmpty():
+        found = connected_components(links.union(more))
 
     component = same.join(found.withColumnRenamed("node", "class_id"), "class_id", "left").select(
         "digest", F.coalesce("component", "class_id").alias("component_id")
