@@ -5,10 +5,12 @@ agree in a band of signature values share a bucket. Buckets never give all their
 is compared with one pivot, the member that shares most buckets with others. Usually that joins a
 family of near copies at once.
 
-What is left are strays, members outside their pivot's component. A stray can be similar to another
-member in two ways only: they share a shingle that the pivot lacks, or all that they share is in the
-pivot and the other text is small enough for that to suffice. Both are found by joins on equal values,
-so no link is lost and a family of many loosely similar texts does not give all its pairs.
+What is left are strays, members outside their pivot's component. The pivot and the shingles that
+many of its members have besides make the family's core; strays are compared with the member
+closest to it too. After that, a stray can be similar to another member in two ways only: they share
+a shingle outside the core, or both have enough of the core for their sizes. Both are found by joins
+on equal values, so no link is lost, and a family of many loosely similar texts does not give all
+its pairs.
 """
 
 from __future__ import annotations
@@ -26,6 +28,9 @@ from cohortlens.llm.components import connected_components
 from cohortlens.llm.words import mix, shingle_hashes, split_words, text_slices, word_hashes
 from cohortlens.session import broadcast_if_small, cut_lineage
 
+# A shingle that the pivot lacks belongs to the core if more members than this have it.
+CORE_MEMBERS = 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -153,30 +158,51 @@ def compare_sets(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFra
     return cut_lineage(with_values(pairs, sets).mapInArrow(run, schema), "compared")
 
 
-def stray_pairs(compared: DataFrame, found: DataFrame, like: Similarity) -> DataFrame:
-    """Pairs that can still be similar, of members compared with one pivot (a) but not in its component."""
+def loose_families(compared: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members of pivots that some member is not linked to, and their shingles outside the core.
+
+    Members have ``pivot``, ``id``, ``size``, ``core`` (how many shingles of the core they have) and
+    ``linked``; the second table has a row of ``pivot``, ``id`` and ``shingle`` for each rare shingle.
+    """
+    loose = compared.join(compared.filter("not linked").select("a").distinct(), "a", "left_semi")
+    loose = loose.select(F.col("a").alias("pivot"), F.col("b").alias("id"), "size", "common", "linked", "extra")
+    extra = loose.select("pivot", "id", F.explode("extra").alias("shingle"))
+    often = extra.groupBy("pivot", "shingle").count().filter(F.col("count") > CORE_MEMBERS)
+    extra = cut_lineage(extra.join(often, ["pivot", "shingle"], "left").withColumn("often", F.col("count").isNotNull()).drop("count"), "extra")
+    added = extra.filter("often").groupBy("pivot", "id").agg(F.count("*").alias("added"))
+    members = loose.join(added, ["pivot", "id"], "left").select(
+        "pivot", "id", "size", (F.col("common") + F.coalesce("added", F.lit(0))).alias("core"), "linked"
+    )
+    return cut_lineage(members, "members"), extra.filter("not often").select("pivot", "id", "shingle")
+
+
+def closest_pairs(members: DataFrame) -> DataFrame:
+    """Pairs of each family's member closest to its core and those that are not linked to the pivot."""
+    closest = members.groupBy("pivot").agg(F.max(F.struct((2 * F.col("core") - F.col("size")).alias("rank"), "id"))["id"].alias("a"))
+    return members.filter("not linked").join(closest, "pivot").filter("a <> id").select("a", F.col("id").alias("b")).distinct()
+
+
+def stray_pairs(members: DataFrame, rare: DataFrame, found: DataFrame, like: Similarity) -> DataFrame:
+    """Pairs that can still be similar, of members of one family in different components."""
     label = lambda end: found.select(F.col("node").alias(end), F.col("component").alias(f"{end}_part"))
-    placed = compared.join(label("a"), "a", "left").join(label("b"), "b", "left").select(
-        F.col("a").alias("pivot"), F.col("b").alias("id"), F.coalesce("b_part", "b").alias("part"), "size", "common", "extra",
-        (F.coalesce("b_part", "b") != F.coalesce("a_part", "a")).alias("stray"),
+    part, main = F.coalesce("id_part", "id"), F.coalesce("pivot_part", "pivot")
+    placed = members.join(label("pivot"), "pivot", "left").join(label("id"), "id", "left").select(
+        "pivot", "id", part.alias("part"), "size", (part != main).alias("stray"),
+        # Two texts that share only core shingles are similar only if their sizes add up to this at most.
+        F.floor(F.col("core") * (100 + like.percent) / like.percent).alias("room"),
     )
     placed = cut_lineage(placed, "placed")
-    placed = placed.join(placed.filter("stray").select("pivot").distinct(), "pivot", "left_semi")
-    # Sizes that add up to ``room`` at most can be similar with only ``common`` shingles shared.
-    room = F.floor(F.col("common") * (100 + like.percent) / like.percent)
-    members = placed.withColumn("room", room)
-    others = members.select("pivot", F.col("id").alias("other"), F.col("part").alias("other_part"), F.col("size").alias("other_size"),
-                            F.col("room").alias("other_room"), F.col("extra").alias("other_extra"))
+    strays, named = placed.filter("stray"), {"id": "other", "part": "other_part", "size": "other_size", "room": "other_room"}
+    others = placed.drop("stray").withColumnsRenamed(named)
     apart = F.col("part") != F.col("other_part")
     pair = [F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")]
-    by_extra = members.filter("stray").select("pivot", "id", "part", F.explode("extra").alias("shingle")).join(
-        others.select("pivot", "other", "other_part", F.explode("other_extra").alias("shingle")), ["pivot", "shingle"]
-    ).filter(apart).select(pair)
+    by_shingle = strays.join(rare, ["pivot", "id"]).select("pivot", "shingle", "id", "part").join(
+        others.join(rare.withColumnRenamed("id", "other"), ["pivot", "other"]).select("pivot", "shingle", "other", "other_part"), ["pivot", "shingle"]
+    )
     least, most = F.ceil(F.col("size") * like.percent / 100), F.col("room") - F.col("size")
-    by_size = members.filter("stray").filter(most >= least).select("pivot", "id", "part", "size", F.explode(F.sequence(least, most)).alias("other_size")).join(
-        others.drop("other_extra"), ["pivot", "other_size"]
-    ).filter(apart & (F.col("size") + F.col("other_size") <= F.col("other_room"))).select(pair)
-    return by_extra.union(by_size).distinct()
+    sizes = strays.filter(most >= least).withColumn("other_size", F.explode(F.sequence(least, most)))
+    by_size = sizes.join(others, ["pivot", "other_size"]).filter(F.col("size") + F.col("other_size") <= F.col("other_room"))
+    return by_shingle.filter(apart).select(pair).union(by_size.filter(apart).select(pair)).distinct()
 
 
 def find_near_copies(docs: DataFrame, like: Similarity = Similarity(), doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -205,9 +231,11 @@ def find_near_copies(docs: DataFrame, like: Similarity = Similarity(), doc_id: s
     pairs = members.filter("id <> pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
     sets = shingle_sets(docs, members.select("id").distinct(), like)
     compared = compare_sets(pairs, sets, like)
+    members, rare = loose_families(compared)
     links = compared.filter("linked").select("a", "b")
+    links = links.union(compare_sets(closest_pairs(members), sets, like).filter("linked").select("a", "b"))
     found = connected_components(links)
-    rest = likely_pairs(stray_pairs(compared, found, like), classes, like)
+    rest = likely_pairs(stray_pairs(members, rare, found, like), classes, like)
     more = compare_sets(rest, sets, like).filter("linked").select("a", "b")
     if not more.isEmpty():
         found = connected_components(links.union(more))
