@@ -31,8 +31,3 @@ def utc_day_start_micros(day: str | Column, plus_days: int = 0) -> Column:
     """Microseconds since the epoch of 00:00 UTC on ``day`` plus ``plus_days``."""
     c = F.col(day) if isinstance(day, str) else day
     return (F.unix_date(c).cast("long") + F.lit(plus_days)) * F.lit(MICROS_PER_DAY)
-
-
-def utc_midnight(day: str | Column) -> Column:
-    """00:00 UTC of a date as a timestamp, whatever the session time zone."""
-    return F.timestamp_micros(utc_day_start_micros(day))

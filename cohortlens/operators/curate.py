@@ -2,25 +2,22 @@
 
 The latest version per key is a ``max_by`` aggregate, which Spark combines partially
 inside each task, so repeated copies and hot games shrink before the shuffle.
-Upserts rewrite only the hash buckets of the curated table that a batch touches,
-through dynamic partition overwrite; an interrupted write leaves the table as it was,
-and replaying a batch gives the same table. Buckets hash the game alone, so all
-versions of a shot share a bucket and a batch covering a few games rewrites only a
-few buckets; ``buckets`` should grow with the table (hundreds to thousands at
-terabyte scale).
+
+A curated table is a folder of batches. An upsert adds the batch's latest versions as a new
+part and touches nothing else, so its cost follows the batch. Reading picks the newest version of each
+record. A stopped upsert can be run again: versions that arrive twice are equal and count
+once. From time to time, ``compact`` writes the current versions to a new table.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.session import cut_lineage
-from cohortlens.sources.tables import SHOT_KEY
-
-BUCKET = "curate_bucket"
+from cohortlens.sources.tables import SHOT_KEY, SHOT_SCHEMA
 
 
 def latest_per_key(df: DataFrame, key: Sequence[str] = SHOT_KEY, order: str = "loaded_at") -> DataFrame:
@@ -34,55 +31,21 @@ def latest_per_key(df: DataFrame, key: Sequence[str] = SHOT_KEY, order: str = "l
     return latest.select(*key, "__latest.*").select(*columns)
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+def upsert_latest(updates: DataFrame, path: str, batch: str | None = None) -> None:
+    """Add the latest versions among ``updates`` to the curated table at ``path``.
+
+    A ``batch`` that is given again replaces what it wrote before; without a name, the
+    updates become a batch of their own.
+    """
+    latest_per_key(updates).write.mode("overwrite").parquet(f"{path}/batch={batch or uuid.uuid4().hex}")
 
 
-def upsert_latest(
-    spark: SparkSession,
-    updates: DataFrame,
-    path: str,
-    key: Sequence[str] = SHOT_KEY,
-    order: str = "loaded_at",
-    buckets: int = 64,
-    bucket_by: Sequence[str] = ("game_id",),
-) -> None:
-    """Merge ``updates`` into the curated Parquet table at ``path``, newer ``order`` wins.
+def read_curated(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of every shot in the curated table, which may still be empty."""
+    versions = spark.read.schema(SHOT_SCHEMA).option("recursiveFileLookup", True).parquet(path)
+    return latest_per_key(versions)
 
-    The table is partitioned by a hash bucket of ``bucket_by``, which must be part of
-    ``key``. Only buckets present in the batch are read, merged and overwritten.
-    """
-    if not set(bucket_by) <= set(key):
-        raise ValueError("bucket_by must be a subset of the key")
-    columns = updates.columns
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in bucket_by]), F.lit(buckets)).cast("int")
-    exists = _path_exists(spark, path)
-    if exists:
-        # At most ``buckets`` values; as a literal list they prune the scan to the
-        # touched partitions before any file is opened.
-        touched = [r[0] for r in updates.select(bucket.alias(BUCKET)).distinct().collect()]
-        current = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
-        merged_input = current.select(*columns).unionByName(updates.select(*columns))
-    else:
-        merged_input = updates.select(*columns)
-    merged = latest_per_key(merged_input, key, order).withColumn(BUCKET, bucket)
-    # Rebalancing by bucket gives each bucket few files; adaptive execution splits a
-    # bucket that is much larger than the others.
-    merged = merged.hint("rebalance", BUCKET)
-    if exists:
-        # The merged rows are materialized before the overwrite, which reads the same path.
-        merged = cut_lineage(merged, "curate_merge")
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
-
-
-def read_curated(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """The curated table without its bucket column, in ``columns`` order."""
-    return spark.read.parquet(path).select(*columns)
+
+def compact(spark: SparkSession, path: str, new_path: str) -> None:
+    """Write the table's current versions as the first batch of a new table at ``new_path``."""
+    read_curated(spark, path).write.parquet(f"{new_path}/batch=compacted")

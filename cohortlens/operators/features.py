@@ -5,7 +5,7 @@ ascending string in code point order). A column with k levels gets k-1 indicator
 slots; its last level is the all-zero baseline. Slots are laid out column by column.
 
 The vocabulary is learned with one distributed aggregation and is the only thing that
-reaches the driver (its size is checked). Applying it is pure column expressions
+reaches the driver. Applying it is pure column expressions
 (literal map lookups and a ``transform`` over the slot range), so indexing, encoding
 and scoring stay inside whole-stage code generation with no Python on the rows.
 """
@@ -21,10 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FEATURE_COLUMNS = ("action_type", "zone_name", "zone_range")
-# A categorical column with more levels than this is not treated as a one-hot feature:
-# levels are looked up in literal maps (a short scan per row), which suits vocabularies
-# of tens to hundreds of levels; group rare levels before encoding wider columns.
-MAX_LEVELS = 1_000
 # Widest slot layout encoded as one expression per slot.
 INLINE_SLOTS = 256
 
@@ -118,30 +114,21 @@ class CategoryEncoder:
         df: DataFrame,
         columns: Sequence[str] = FEATURE_COLUMNS,
         weight: str | None = None,
-        max_levels: int = MAX_LEVELS,
     ) -> "CategoryEncoder":
         """Learn the vocabulary over the feature rows of ``df``.
 
         ``weight`` names a row-count column when ``df`` is already collapsed by
-        :func:`cells`. Raises when a column has fewer than two levels, since it
-        would give no slot.
+        :func:`cells`. A column with one level, or none, gives no slot.
         """
         columns = tuple(columns)
         numbered = number_levels(level_counts(feature_rows(df, columns), columns, weight))
-        # At most max_levels + 1 levels per column reach the driver, in one job.
-        rows = numbered.where(F.col("level_index") <= F.lit(max_levels)).collect()
+        rows = numbered.collect()
         by_column: dict[str, list] = {c: [] for c in columns}
         for r in rows:
             by_column[r["column"]].append((r["level_index"], r["level"], r["n_rows"]))
         labels, counts = [], []
         for c in columns:
             levels = sorted(by_column[c])
-            if len(levels) > max_levels:
-                raise ValueError(
-                    f"column {c!r} has more than {max_levels} levels; group rare levels before one-hot encoding"
-                )
-            if len(levels) < 2:
-                raise ValueError(f"column {c!r} has {len(levels)} level(s); at least two are needed")
             labels.append(tuple(level for _, level, _ in levels))
             counts.append(tuple(int(n) for _, _, n in levels))
         return cls(columns, tuple(labels), tuple(counts))
@@ -150,7 +137,7 @@ class CategoryEncoder:
     @property
     def widths(self) -> tuple[int, ...]:
         """Slots per column: its level count minus the baseline."""
-        return tuple(len(levels) - 1 for levels in self.labels)
+        return tuple(max(0, len(levels) - 1) for levels in self.labels)
 
     @property
     def offsets(self) -> tuple[int, ...]:
@@ -237,6 +224,8 @@ class CategoryEncoder:
         whole-stage code generation compiles; wider layouts use a ``transform`` over the
         slot range, whose size does not grow with the slot count.
         """
+        if not self.n_slots:
+            return F.array().cast("array<double>")
         if self.n_slots <= INLINE_SLOTS:
             return self._encode_inline(scales)
         active = [self.slot_expr(c) for c in self.columns]

@@ -38,7 +38,7 @@ def hash_bucket(key: Column, salt: str = SPLIT_SALT, buckets: int = 100) -> Colu
 
 def split_flag(
     df: DataFrame,
-    key: Sequence[str] = RECORD_KEY,
+    key: Sequence[str] | None = None,
     train_share: float = 0.8,
     salt: str = SPLIT_SALT,
     out: str = "is_training",
@@ -72,11 +72,13 @@ def stratified_sample(
     fraction: float = 0.1,
     salt: str = SAMPLE_SALT,
     chunk: int = 1_000_000,
+    key: Sequence[str] | None = None,
 ) -> DataFrame:
     """A deterministic per-row sample of about ``fraction`` of each stratum.
 
-    Identical rows cannot be told apart, so rows are first collapsed to distinct rows
-    with their multiplicity m (partial aggregation merges copies inside each task).
+    Rows that are equal in ``key`` (by default in all columns) are copies, so rows are first collapsed to records with
+    their multiplicity m (partial aggregation merges copies inside each task). The other
+    columns travel as values and stay exactly as they are.
     Each distinct row keeps floor(m * fraction + u) copies, u a hash-derived uniform
     in [0, 1): the expected count is exact and the result is the same on every run.
     A row with very many copies is re-expanded in chunks of at most ``chunk`` copies
@@ -87,8 +89,9 @@ def stratified_sample(
     for s in strata:
         if s not in columns:
             raise ValueError(f"stratum column {s!r} not in frame")
-    distinct = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("__m"))
-    u = F.conv(F.substring(F.md5(F.concat(F.lit(f"{salt}:"), key_text(df, columns))), 1, 12), 16, 10).cast(
+    key = key or columns
+    distinct = df.groupBy(*key).agg(F.any_value(F.struct(*columns)).alias("__row"), F.count(F.lit(1)).alias("__m"))
+    u = F.conv(F.substring(F.md5(F.concat(F.lit(f"{salt}:"), key_text(df, key))), 1, 12), 16, 10).cast(
         "double"
     ) / F.lit(float(16**12))
     keep = F.floor(F.col("__m") * F.lit(fraction) + u).cast("long")
@@ -97,4 +100,4 @@ def stratified_sample(
     chunks = with_keep.withColumn("__chunk", F.explode(F.sequence(F.lit(0), n_chunks - 1)))
     copies = F.least(F.lit(chunk).cast("long"), F.col("__keep") - F.col("__chunk") * F.lit(chunk)).cast("int")
     expanded = chunks.withColumn("__copy", F.explode(F.array_repeat(F.lit(True), copies)))
-    return expanded.select(*columns)
+    return expanded.select("__row.*")

@@ -8,7 +8,7 @@ from cohortlens.operators.approx import approx_distinct, approx_quantiles, frequ
 from cohortlens.operators.cohort import COHORT, flag_members
 from cohortlens.operators.sampling import stratified_sample
 from cohortlens.plans.prepare import flagged_shots
-from cohortlens.sources.tables import SHOT_COLUMNS, read_roster, read_shots
+from cohortlens.sources.tables import RECORD_KEY, SHOT_COLUMNS, read_roster, read_shots
 
 
 def approx_distinct_players_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def approx_distance_quantiles_by_cohort(spark: SparkSession, data_dir: str) -> D
 def stratified_sample_by_cohort(spark: SparkSession, data_dir: str, fraction: float = 0.1) -> DataFrame:
     """A reproducible 10% sample of shot rows within each cohort."""
     flagged = flag_members(read_shots(spark, data_dir), read_roster(spark, data_dir))
-    return stratified_sample(flagged.select(*SHOT_COLUMNS, COHORT), [COHORT], fraction)
+    return stratified_sample(flagged.select(*SHOT_COLUMNS, COHORT), [COHORT], fraction, key=RECORD_KEY)
 
 
 def approx_top_action_types(spark: SparkSession, data_dir: str, support: float = 0.01) -> DataFrame:

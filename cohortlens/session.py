@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,15 +48,11 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
 
     The returned frame depends only on the written files, so a lost executor re-reads
     them instead of replaying the plan that produced them; unlike an RDD checkpoint of
-    an unpersisted plan, the plan runs once. Without a configured folder the rows are
-    kept in memory and on disk instead.
+    an unpersisted plan, the plan runs once. Raises when the session names no checkpoint folder.
     """
-    spark = df.sparkSession
-    if checkpoint_dir(spark) is not None:
-        path = work_path(spark, name)
-        df.write.parquet(path)
-        return spark.read.schema(df.schema).parquet(path)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

@@ -10,11 +10,11 @@ processing-time trigger.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cohortlens.functions.dates import game_day, utc_date, utc_day_start_micros, utc_midnight
+from cohortlens.functions.dates import game_day, utc_date, utc_day_start_micros
 from cohortlens.functions.labels import with_labels
 from cohortlens.operators.cohort import COHORT, distinct_members
 from cohortlens.operators.curate import upsert_latest
@@ -28,7 +28,8 @@ INGEST_BATCH = "ingest_batch"
 
 def shot_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Shot records landing as Parquet files in ``folder``, with the declared schema."""
-    reader = spark.readStream.schema(SHOT_SCHEMA)
+    # Files count however much older they are than the newest one seen.
+    reader = spark.readStream.schema(SHOT_SCHEMA).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
@@ -109,54 +110,49 @@ def write_running_totals(
 # ---- lateness ------------------------------------------------------------------
 
 
-def late_arrivals_stream(shots: DataFrame, days: int = 3, state_delay: str = "1 day") -> DataFrame:
-    """Records landing more than ``days`` days after their game day, counted per record.
+def late_arrivals_stream(shots: DataFrame, days: int = 3) -> DataFrame:
+    """Rows landing more than ``days`` days after their game day, one by one and without state."""
+    late = shots.withColumn("game_day", game_day("game_date")).where(F.col("game_day").isNotNull())
+    late = late.withColumn("days_late", F.datediff(utc_date("loaded_at"), F.col("game_day")).cast("int"))
+    return late.where(F.col("days_late") > F.lit(days)).select(*RECORD_KEY, "game_day", "days_late")
+
+
+def append_late_arrivals(
+    spark: SparkSession, source: str, out: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Append late rows to the Parquet table ``out`` (exactly once)."""
+    stream = late_arrivals_stream(shot_stream(spark, source))
+    return run_available(stream.writeStream.format("parquet").outputMode("append"), checkpoint, out, every)
 
-    Copies of a record share its loaded_at, so a watermark on loaded_at lets Spark drop
-    a record's state once later loads have moved on by ``state_delay``.
-    """
-    day = game_day("game_date")
-    late = (
-        shots.withColumn("game_day", day)
-        .where(F.col("game_day").isNotNull())
-        .withColumn("days_late", F.datediff(utc_date("loaded_at"), F.col("game_day")).cast("int"))
-        .where(F.col("days_late") > F.lit(days))
-    )
-    return (
-        late.withWatermark("loaded_at", state_delay)
-        .groupBy(*RECORD_KEY, "game_day", "days_late")
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-    )
 
+def late_record_counts(late: DataFrame) -> DataFrame:
+    """The table of late rows with one row per record and ``n_rows``, how often it arrived."""
+    return late.groupBy(*late.columns).agg(F.count(F.lit(1)).alias("n_rows"))
 
-def daily_outcomes_stream(shots: DataFrame, window_days: int = 7, slack_days: int = 1) -> DataFrame:
+
+def daily_outcomes_stream(shots: DataFrame, window_days: int = 7) -> DataFrame:
     """Attempts and makes per game day from rows landing within ``window_days`` full days.
 
-    A row counts when loaded_at is before 00:00 UTC of game day + window_days + 1. The
-    game day's midnight is the event time; with a watermark of the lateness window
-    plus ``slack_days``, a day's state is dropped once loads have moved past the point
-    where any of its rows could still count.
+    A row counts when loaded_at is before 00:00 UTC of game day + window_days + 1. Its own
+    loaded_at decides, whatever arrived before it, so the order of arrival does not matter.
+    The state is one small row per game day.
     """
-    cutoff = utc_day_start_micros("game_day", window_days + 1)
     counted = (
         with_labels(shots)
         .withColumn("game_day", game_day("game_date"))
         .where(F.col("game_day").isNotNull())
-        .where(F.unix_micros(F.col("loaded_at")) < cutoff)
-        .withColumn("game_ts", utc_midnight("game_day"))
+        .where(F.unix_micros(F.col("loaded_at")) < utc_day_start_micros("game_day", window_days + 1))
     )
-    delay = f"{window_days + 1 + slack_days} days"
-    return (
-        counted.withWatermark("game_ts", delay)
-        .groupBy("game_ts", "game_day")
-        .agg(
-            F.count(F.lit(1)).alias("attempts"),
-            F.count_if(F.col("shot_outcome") == 1).alias("makes"),
-        )
-        .drop("game_ts")
+    return counted.groupBy("game_day").agg(
+        F.count(F.lit(1)).alias("attempts"), F.count_if(F.col("shot_outcome") == 1).alias("makes")
     )
 
 
+def closed_days(daily: DataFrame, loaded_until: Column, window_days: int = 7) -> DataFrame:
+    """The days of a running daily table that are final once all loads before ``loaded_until`` are in."""
+    return daily.where(utc_day_start_micros("game_day", window_days + 1) <= F.unix_micros(loaded_until))
+
+
 # ---- curation ------------------------------------------------------------------
 
 
@@ -168,18 +164,13 @@ def curate_stream(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Upsert each arriving batch into the curated table; newer loaded_at wins.
+    """Add each arriving batch to the curated table; newer loaded_at wins.
 
-    A replayed batch upserts the same rows again, which leaves the table unchanged.
+    A replayed batch replaces its own part of the table, which leaves the result unchanged.
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        # The batch is read twice (touched buckets, then the merge); keep it for this call.
-        batch.persist()
-        try:
-            upsert_latest(spark, batch, table)
-        finally:
-            batch.unpersist()
+        upsert_latest(batch, table, f"stream-{batch_id}")
 
     stream = shot_stream(spark, source, files_per_batch)
     return run_available(stream.writeStream.foreachBatch(upsert), checkpoint, every=every)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from cohortlens.operators.curate import latest_per_key, read_curated, upsert_latest
 from cohortlens.operators.quality import passing_rows
 from cohortlens.plans import estimates
-from cohortlens.sources.tables import SHOT_COLUMNS
 
 
 def test_upsert_in_batches_equals_latest_of_all(spark, medium_dir, tmp_path):
@@ -20,8 +19,8 @@ def test_upsert_in_batches_equals_latest_of_all(spark, medium_dir, tmp_path):
     # Batches in an arbitrary order, with one batch loaded twice (a rerun).
     parts = shots.randomSplit([0.3, 0.3, 0.4], seed=3)
     for part in [parts[2], parts[0], parts[0], parts[1]]:
-        upsert_latest(spark, part, path)
-    got = read_curated(spark, path, SHOT_COLUMNS)
+        upsert_latest(part, path)
+    got = read_curated(spark, path)
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
@@ -37,9 +36,9 @@ def test_an_older_version_never_replaces_a_newer_one(spark, tmp_path):
         return tuple(values[f.name] for f in SHOT_SCHEMA.fields)
 
     path = str(tmp_path / "curated")
-    upsert_latest(spark, spark.createDataFrame([record("Missed Shot", 5)], SHOT_SCHEMA), path)
-    upsert_latest(spark, spark.createDataFrame([record("Made Shot", 1)], SHOT_SCHEMA), path)
-    rows = read_curated(spark, path, SHOT_COLUMNS).collect()
+    upsert_latest(spark.createDataFrame([record("Missed Shot", 5)], SHOT_SCHEMA), path)
+    upsert_latest(spark.createDataFrame([record("Made Shot", 1)], SHOT_SCHEMA), path)
+    rows = read_curated(spark, path).collect()
     assert [r.event_type for r in rows] == ["Missed Shot"]
 
 

@@ -74,10 +74,11 @@ def test_null_or_unseen_level_fails_and_skip_drops(toy, spark):
     assert enc.index(unseen, handle_invalid="skip").count() == 0
 
 
-def test_single_level_column_is_rejected(spark):
+def test_single_level_column_has_no_slot(spark):
     one = spark.createDataFrame([("a", "x", "p"), ("b", "x", "q")], "action_type string, zone_name string, zone_range string")
-    with pytest.raises(ValueError):
-        CategoryEncoder.fit(one)
+    enc = CategoryEncoder.fit(one)
+    assert enc.feature_names == ["action_type_a", "zone_range_p"]
+    assert sorted(r.features for r in enc.encode(one).collect()) == [[0.0, 0.0], [1.0, 1.0]]
 
 
 def test_feature_rows_drop_nulls(spark):
@@ -100,11 +101,15 @@ def test_ties_use_code_point_order(spark):
     assert CategoryEncoder.fit(df).labels[0] == ("Z", "a", "é")
 
 
-def test_too_many_levels_is_rejected(spark):
-    df = spark.range(30).selectExpr("cast(id as string) as action_type", "'x' as zone_name", "'p' as zone_range")
-    df = df.unionByName(spark.createDataFrame([("0", "y", "q")], "action_type string, zone_name string, zone_range string"))
-    with pytest.raises(ValueError, match="more than 10 levels"):
-        CategoryEncoder.fit(df, max_levels=10)
+def test_many_levels(spark):
+    df = spark.range(1500).selectExpr("lpad(id, 4, '0') action_type", "'x' zone_name", "'p' zone_range")
+    enc = CategoryEncoder.fit(df)
+    assert enc.n_slots == 1499
+    rows = enc.index(enc.encode(df.where("id % 499 = 1"))).collect()
+    assert len(rows) == 4
+    for r in rows:
+        i = int(r.action_type)
+        assert r.action_type_index == i and r.features == [float(k == i) for k in range(1499)]
 
 
 def test_pipeline_model_equals_encode(toy, spark):

@@ -74,3 +74,16 @@ def test_stratified_sample_keeps_season_shares(spark, medium_dir):
                 continue
             share, sample_share = n / pop_total, got.get((c, season), 0) / got_total
             assert share / 2 <= sample_share <= share * 2
+
+
+def test_sample_leaves_values_as_they_are(spark):
+    from pyspark.sql import functions as F
+
+    from cohortlens.operators.sampling import stratified_sample
+
+    rows = spark.range(2000).selectExpr("id game_id", "1 game_event_id", "timestamp'2024-01-01' loaded_at", "-0.0D loc_x", "id % 2 g")
+    sample = stratified_sample(rows, ["g"], 0.5, key=["game_id", "game_event_id", "loaded_at"])
+    values = [r.loc_x for r in sample.collect()]
+    assert 900 < len(values) < 1100 and all(str(v) == "-0.0" for v in values)
+    copies = stratified_sample(rows.limit(1).withColumn("n", F.explode(F.array_repeat(F.lit(1), 100_000))), ["g"], 0.1)
+    assert 9_999 <= copies.count() <= 10_001
