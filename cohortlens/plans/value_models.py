@@ -36,6 +36,7 @@ from cohortlens.operators.models import (
     linear_score,
 )
 from cohortlens.plans.prepare import FOLD, StudyCells, flagged_shots, study_cells
+from cohortlens.session import work_path
 from cohortlens.sources.tables import RECORD_KEY
 
 REG = 0.1
@@ -180,14 +181,13 @@ def value_comparison(spark: SparkSession, study: StudyCells, k: int = 10) -> Val
     )
 
 
-def value_comparison_report(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The third flow's side reports as one long table of (report, cohort, rank, name, value).
+def comparison_report(v: ValueComparison) -> DataFrame:
+    """The side reports of a comparison as one long table of (report, cohort, rank, name, value).
 
     Held-out RMSE and R squared, intercepts and training rows, held-out predicted and
     actual points per cohort; the count of higher coefficients; and the top-k lists by
     difference, smallest difference and magnitude.
     """
-    v = value_comparison(spark, study_cells(spark, data_dir, split=True), k)
 
     def per_cohort(df: DataFrame, report: str, columns: list[str]) -> DataFrame:
         melted = df.select(
@@ -227,9 +227,21 @@ def value_comparison_report(spark: SparkSession, data_dir: str, k: int = 10) ->
     return out
 
 
+def value_comparison_report(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The third flow's side reports."""
+    return comparison_report(value_comparison(spark, study_cells(spark, data_dir, split=True), k))
+
+
 def cohort_value_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The third flow's comparison table: one row per slot of the shared encoding."""
-    return value_comparison(spark, study_cells(spark, data_dir, split=True)).comparison
+    """The third flow's comparison table: one row per slot of the shared encoding.
+
+    Read back from the table ``comparison``; the side reports are in ``report`` beside it.
+    """
+    path = work_path(spark, "value_comparison")
+    found = value_comparison(spark, study_cells(spark, data_dir, split=True))
+    found.comparison.write.parquet(f"{path}/comparison")
+    comparison_report(found).write.parquet(f"{path}/report")
+    return spark.read.parquet(f"{path}/comparison")
 
 
 TUNING_SCHEMA = T.StructType(
@@ -302,11 +314,6 @@ def tune_value_model(
     )
 
 
-def value_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nine grid points with their five-fold mean RMSE and the chosen one."""
-    return tune_value_model(spark, study_cells(spark, data_dir, split=True, folds=True)).grid
-
-
 HOLDOUT_SCHEMA = T.StructType(
     [
         T.StructField("reg_param", T.DoubleType(), False),
@@ -317,12 +324,27 @@ HOLDOUT_SCHEMA = T.StructType(
 )
 
 
+def holdout_table(spark: SparkSession, result: TuningResult) -> DataFrame:
+    """The chosen tuning point and the held-out RMSE of its refit, as one row."""
+    row = (result.reg, result.mix, result.held_out_rmse, result.held_out_rows)
+    return spark.createDataFrame([row], HOLDOUT_SCHEMA)
+
+
+def value_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nine grid points with their five-fold mean RMSE and the chosen one.
+
+    Read back from the table ``grid``; ``holdout`` beside it has the refitted model's held-out RMSE.
+    """
+    path = work_path(spark, "value_model_tuning")
+    result = tune_value_model(spark, study_cells(spark, data_dir, split=True, folds=True))
+    result.grid.write.parquet(f"{path}/grid")
+    holdout_table(spark, result).write.parquet(f"{path}/holdout")
+    return spark.read.parquet(f"{path}/grid")
+
+
 def best_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chosen tuning point refitted on all training rows, with its held-out RMSE."""
-    result = tune_value_model(spark, study_cells(spark, data_dir, split=True, folds=True))
-    return spark.createDataFrame(
-        [(result.reg, result.mix, result.held_out_rmse, result.held_out_rows)], HOLDOUT_SCHEMA
-    )
+    return holdout_table(spark, tune_value_model(spark, study_cells(spark, data_dir, split=True, folds=True)))
 
 
 SPREAD_SCHEMA = T.StructType(
