@@ -350,4 +350,65 @@ REFERENCE_SQL: dict[str, str] = {
         SELECT r.player, n.player_name AS candidate, n.n_rows, min(r.rule) AS rule
         FROM roster_keys r JOIN keyed n ON r.k = n.k
         GROUP BY r.player, n.player_name, n.n_rows""",
+    "allstar_gap_decomposition": f"""
+        WITH {_FLAGGED},
+        k AS (
+            SELECT action_type, zone_name, zone_range,
+                   count(*) FILTER (is_all_star = 1) AS na, count(*) FILTER (is_all_star = 0) AS no,
+                   avg(shot_value) FILTER (is_all_star = 1) AS pa, avg(shot_value) FILTER (is_all_star = 0) AS po,
+                   sum(shot_value) AS points
+            FROM flagged
+            WHERE action_type IS NOT NULL AND zone_name IS NOT NULL AND zone_range IS NOT NULL
+            GROUP BY ALL
+        ),
+        t AS (SELECT nullif(sum(na), 0) AS ta, nullif(sum(no), 0) AS tt, sum(points) / sum(na + no) AS m FROM k)
+        SELECT action_type, zone_name, zone_range, na AS attempts_all_star, no AS attempts_other,
+               pa AS points_per_shot_all_star, po AS points_per_shot_other,
+               (na / ta - no / tt) * ((coalesce(pa, po) + coalesce(po, pa)) / 2 - m) AS selection_effect,
+               (coalesce(pa, po) - coalesce(po, pa)) * (na / ta + no / tt) / 2 AS making_effect
+        FROM k, t""",
+    "allstar_flag_audit": f"""
+        WITH {_FLAGGED},
+        s AS (
+            SELECT player_id, is_all_star,
+                   CAST(player_id IN (SELECT player_id FROM allstar_selections) AS INTEGER) AS is_selected
+            FROM flagged
+        )
+        SELECT player_id, is_selected, count(*) AS n_shots, count(*) FILTER (is_all_star = 1) AS n_flagged,
+               count(*) FILTER (is_all_star <> is_selected) AS n_wrong
+        FROM s GROUP BY player_id, is_selected HAVING is_selected = 1 OR n_flagged > 0""",
+    "court_value_map": f"""
+        WITH {_FLAGGED},
+        c AS (
+            SELECT CAST(floor(loc_x) AS INTEGER) AS x, CAST(floor(loc_y) AS INTEGER) AS y, is_all_star, shot_value
+            FROM flagged WHERE isfinite(loc_x) AND isfinite(loc_y)
+        ),
+        spots AS (SELECT DISTINCT x AS cell_x, y AS cell_y FROM c)
+        SELECT cell_x, cell_y, count(*) FILTER (is_all_star = 1) AS attempts_all_star,
+               count(*) FILTER (is_all_star = 0) AS attempts_other,
+               avg(shot_value) FILTER (is_all_star = 1) AS points_per_shot_all_star,
+               avg(shot_value) FILTER (is_all_star = 0) AS points_per_shot_other,
+               avg(shot_value) FILTER (is_all_star = 1) - avg(shot_value) FILTER (is_all_star = 0) AS difference
+        FROM spots JOIN c ON x BETWEEN cell_x - 2 AND cell_x + 2 AND y BETWEEN cell_y - 2 AND cell_y + 2
+        GROUP BY cell_x, cell_y""",
+    "streak_shooting": f"""
+        WITH latest AS (
+            SELECT *, {_LABELS} FROM shot_attempts
+            QUALIFY row_number() OVER (PARTITION BY game_id, game_event_id ORDER BY loaded_at DESC) = 1
+        ),
+        s AS (
+            SELECT player_id, game_id, shot_outcome AS now,
+                   lag(shot_outcome) OVER (PARTITION BY player_id, game_id ORDER BY game_event_id) AS before
+            FROM latest
+        ),
+        g AS (
+            SELECT player_id, count(*) FILTER (before = 1) AS am, count(*) FILTER (before = 1 AND now = 1) AS mm,
+                   count(*) FILTER (before = 0) AS ai, count(*) FILTER (before = 0 AND now = 1) AS mi,
+                   sum(now) * (sum(now) - 1) / count(*) AS expected
+            FROM s GROUP BY player_id, game_id
+        )
+        SELECT player_id, CAST(sum(am) AS BIGINT) AS after_make, CAST(sum(mm) AS BIGINT) AS makes_after_make,
+               CAST(sum(ai) AS BIGINT) AS after_miss, CAST(sum(mi) AS BIGINT) AS makes_after_miss,
+               sum(expected) AS expected_makes_after_make
+        FROM g GROUP BY player_id HAVING sum(am + ai) > 0""",
 }

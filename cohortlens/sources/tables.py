@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 SHOTS = "shot_attempts"
 SEASON_LINES = "season_file_lines"
 ROSTER = "allstar_roster"
+SELECTIONS = "allstar_selections"
 TEAMS = "teams"
 
 # The delivered shot record, in table order. The first 26 fields are the season
@@ -58,6 +59,10 @@ ROSTER_SCHEMA = T.StructType(
     [T.StructField("player", T.StringType()), T.StructField("year", T.IntegerType())]
 )
 
+SELECTION_SCHEMA = T.StructType(
+    [T.StructField("player_id", T.LongType()), T.StructField("year", T.IntegerType())]
+)
+
 TEAM_SCHEMA = T.StructType(
     [
         T.StructField("team_id", T.LongType()),
@@ -95,6 +100,10 @@ def read_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, ROSTER, ROSTER_SCHEMA)
 
 
+def read_selections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, SELECTIONS, SELECTION_SCHEMA)
+
+
 def read_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TEAMS, TEAM_SCHEMA)
 

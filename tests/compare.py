@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("shot_attempts", "allstar_roster", "teams", "season_file_lines")
+TABLES = ("shot_attempts", "allstar_roster", "allstar_selections", "teams", "season_file_lines")
 
 
 def _norm(v):
