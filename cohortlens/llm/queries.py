@@ -17,7 +17,7 @@ from cohortlens.llm.sharding import shard_by_size
 from cohortlens.llm.toxicity import score_toxicity
 from cohortlens.llm.url_rules import UrlRule, judge_urls
 from cohortlens.llm.warc import assemble_transactions, read_archives, write_archives
-from cohortlens.session import work_path
+from cohortlens.session import cut_lineage, work_path
 
 URL_RULES = [
     UrlRule("block", "net", "/"),
@@ -46,7 +46,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to web archives, read them back and list how each was stored."""
     path = work_path(spark, "archives")
     write_archives(read(spark, data_dir, "pages"), path)
-    captures = assemble_transactions(read_archives(spark, path)).select(
+    # Sizes and digests tell all that is listed here, so the payloads are read once and not kept.
+    records = cut_lineage(read_archives(spark, path).drop("payload"), "records")
+    captures = assemble_transactions(records).select(
         "capture_id", "capture.refers_to", F.map_from_entries(F.element_at("metadata", 1)["fields"])["page-id"].cast("long").alias("page_id"),
         "capture.payload_bytes", "capture.payload_digest", F.col("capture.type").alias("record_type"),
     )

@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.session import broadcast_if_small, cut_lineage
+
 LINE = "\r\n"
 RECORD = (
     "record_id string, type string, target_uri string, date string, concurrent_to array<string>, refers_to string, "
@@ -49,6 +51,8 @@ def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: s
     rows = rows.withColumns({"digest": F.sha1("body"), "size": F.octet_length("body")})
     large = rows.filter(F.col("size") >= REVISIT_BYTES)
     stored = large.groupBy("digest", "size").agg(F.max("id").alias("stored_id"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    # Payloads stay where they were read, unless very many of them are repeated.
+    stored = broadcast_if_small(cut_lineage(stored, "stored"))
     rows = rows.join(stored, ["digest", "size"], "left").withColumn("again", F.coalesce(F.col("stored_id") != F.col("id"), F.lit(False)))
 
     own = record_uri("response", F.col("id"))
@@ -78,7 +82,8 @@ def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: s
         F.concat(F.lit("page-id: "), F.col("id").cast("string"), F.lit(LINE)),
     )
     # Two line ends close a record, so records can be written as lines that end so.
-    rows.select(F.explode(F.array(capture, request, metadata))).write.options(lineSep=LINE * 2, compression="gzip").text(path)
+    records = rows.select(F.explode(F.array(capture, request, metadata)))
+    records.write.options(lineSep=LINE * 2, compression="gzip", **{"zlib.compress.level": "BEST_SPEED"}).text(path)
 
 
 def parse_records(file: io.BufferedIOBase) -> Iterator[tuple]:
@@ -134,7 +139,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
             for content in batch.column("content"):
                 file = io.BytesIO(content.as_buffer())
                 if file.getbuffer()[:2] == b"\x1f\x8b":
-                    file = io.BufferedReader(gzip.GzipFile(fileobj=file))
+                    file = io.BufferedReader(gzip.GzipFile(fileobj=file), 1 << 20)
                 rows, size = [], 0
                 for row in parse_records(file):
                     rows.append(row)
