@@ -297,10 +297,9 @@ class CategoryEncoder:
         )
         for indexer in indexers:
             vocabulary = indexer.transform(vocabulary)
-        one_hot = OneHotEncoder(
-            inputCols=[f"{c}_index" for c in self.columns],
-            outputCols=[f"{c}_encoded" for c in self.columns],
-            dropLast=True,
-        ).fit(vocabulary)
-        assembler = VectorAssembler(inputCols=[f"{c}_encoded" for c in self.columns], outputCol=output)
-        return PipelineModel(stages=[*indexers, one_hot, assembler])
+        # A column with one level has no slot, and MLlib's encoder refuses it.
+        wide = [c for c, width in zip(self.columns, self.widths) if width]
+        inputs, outputs = [f"{c}_index" for c in wide], [f"{c}_encoded" for c in wide]
+        one_hot = [OneHotEncoder(inputCols=inputs, outputCols=outputs, dropLast=True).fit(vocabulary)] if wide else []
+        assembler = VectorAssembler(inputCols=outputs, outputCol=output)
+        return PipelineModel(stages=[*indexers, *one_hot, assembler])

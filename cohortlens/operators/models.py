@@ -22,8 +22,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
+from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,13 +44,18 @@ INTERCEPT_NAME = "(intercept)"
 
 @dataclass(frozen=True)
 class FittedModel:
-    """Coefficients in slot order, in the units of the 0/1 indicators."""
+    """Coefficients in slot order, in the units of the 0/1 indicators.
+
+    ``model`` is the MLlib model itself, whose features are the indicators times ``scales``.
+    """
 
     kind: str
     features: tuple[str, ...]
     coefficients: tuple[float, ...]
     intercept: float
     n_rows: int
+    scales: tuple[float, ...] = field(default=(), repr=False)
+    model: Model | None = field(default=None, repr=False, compare=False)
 
     def coefficient_rows(self, with_intercept: bool = False) -> list[tuple[str, float]]:
         rows = list(zip(self.features, self.coefficients))
@@ -155,7 +161,7 @@ def fit_logistic(
         family="binomial",
     ).fit(data)
     beta = _named(encoder, model.coefficients.toArray(), scales)
-    return FittedModel("logistic", tuple(encoder.feature_names), beta, float(model.intercept), n)
+    return FittedModel("logistic", tuple(encoder.feature_names), beta, float(model.intercept), n, tuple(scales), model)
 
 
 def fit_linear(
@@ -196,7 +202,7 @@ def fit_linear(
         tol=tol,
     ).fit(data)
     beta = _named(encoder, model.coefficients.toArray(), scales)
-    return FittedModel("linear", tuple(encoder.feature_names), beta, float(model.intercept), n)
+    return FittedModel("linear", tuple(encoder.feature_names), beta, float(model.intercept), n, tuple(scales), model)
 
 
 def group_values(cells: DataFrame, group: str) -> list:

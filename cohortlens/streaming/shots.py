@@ -19,7 +19,7 @@ from cohortlens.functions.labels import with_labels
 from cohortlens.operators.cohort import COHORT, distinct_members
 from cohortlens.operators.curate import upsert_latest
 from cohortlens.session import broadcast_if_small
-from cohortlens.sources.season_files import parse_season_lines, read_raw_lines, write_season_table
+from cohortlens.sources.season_files import number_lines, parse_season_lines, stream_raw_lines, write_season_table
 from cohortlens.sources.tables import RECORD_KEY, SHOT_SCHEMA
 from cohortlens.streaming.changelog import batch_writer
 
@@ -195,22 +195,17 @@ def ingest_season_files(
     ``quarantine``; both use dynamic partition overwrite, so a replayed micro-batch
     replaces its own partitions and no file is loaded twice.
     """
-    lines = read_raw_lines(spark, landing, stream=True, files_per_batch=files_per_batch)
+    lines = stream_raw_lines(spark, landing, files_per_batch)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        # Headers, valid rows and quarantine each read the batch; keep it for this call.
-        batch.persist()
-        try:
-            valid, bad = parse_season_lines(batch)
-            write_season_table(valid.withColumn(INGEST_BATCH, F.lit(batch_id)), table, (INGEST_BATCH,))
-            (
-                bad.withColumn(INGEST_BATCH, F.lit(batch_id))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(INGEST_BATCH)
-                .parquet(quarantine)
-            )
-        finally:
-            batch.unpersist()
+        valid, bad = parse_season_lines(number_lines(batch))
+        write_season_table(valid.withColumn(INGEST_BATCH, F.lit(batch_id)), table, (INGEST_BATCH,))
+        (
+            bad.withColumn(INGEST_BATCH, F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(INGEST_BATCH)
+            .parquet(quarantine)
+        )
 
     return run_available(lines.writeStream.foreachBatch(load), checkpoint, every=every)

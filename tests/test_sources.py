@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cohortlens.operators.combine import union_all
-from cohortlens.sources.season_files import read_roster_csv, read_season_csv
+from cohortlens.sources.season_files import parse_season_lines, read_raw_lines, read_roster_csv
 
 
 def test_roster_csv_with_carriage_return_records(spark, tmp_path):
@@ -25,8 +25,9 @@ def test_season_csv_files_match_columns_by_header(spark, tmp_path):
     order_b = list(reversed(FILE_COLUMNS))
     for name, order in (("a.csv", order_a), ("b.csv", order_b)):
         (tmp_path / name).write_text(",".join(order) + "\n" + ",".join(values[c] for c in order) + "\n")
-    df = read_season_csv(spark, [str(tmp_path / "a.csv"), str(tmp_path / "b.csv")])
-    rows = df.collect()
+    valid, bad = parse_season_lines(read_raw_lines(spark, str(tmp_path)))
+    rows = valid.collect()
+    assert bad.isEmpty()
     assert len(rows) == 2
     for r in rows:
         assert r.player_name == "Ana Ruiz" and r.loc_x == -0.5 and r.shot_made is True and r.season_1 == 1
