@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortlens.operators.cohort import COHORT
 from cohortlens.operators.features import FEATURE_COLUMNS, CategoryEncoder, feature_rows
 from cohortlens.operators.sampling import split_flag
-from cohortlens.plans.prepare import flagged_shots
+from cohortlens.plans.prepare import flagged_shots, study_cells
 from cohortlens.sources.tables import RECORD_KEY, read_shots
 
 
@@ -55,22 +55,22 @@ def cohort_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def level_coverage_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cohort and slot, the feature rows where that slot is set (zero included).
 
-    Rows are counted per (cohort, column, level) in one aggregate; the small result
-    is matched to the list of every (cohort, slot) pair so unused slots show 0.
+    The shots are read once, into cells. Cells are counted per (cohort, column, level); the small
+    result is matched to the list of every (cohort, slot) pair so unused slots show 0.
     """
-    shots = feature_rows(flagged_shots(spark, data_dir), FEATURE_COLUMNS)
-    encoder = CategoryEncoder.fit(shots, FEATURE_COLUMNS)
-    pairs = shots.select(
+    study = study_cells(spark, data_dir)
+    pairs = study.cells.select(
         COHORT,
+        "n",
         F.inline(
             F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("level")) for c in FEATURE_COLUMNS])
         ),
     )
-    per_level = pairs.groupBy(COHORT, "column", "level").agg(F.count(F.lit(1)).alias("n_active"))
+    per_level = pairs.groupBy(COHORT, "column", "level").agg(F.sum("n").alias("n_active"))
     # Both lists are small and already on the driver side: cohort values of an
     # aggregated table and the encoder's slots.
     cohorts = sorted(r[0] for r in per_level.select(COHORT).distinct().collect())
-    grid_rows = [(v, c, level, feature) for v in cohorts for _, c, level, feature in encoder.slot_list()]
+    grid_rows = [(v, c, level, feature) for v in cohorts for _, c, level, feature in study.encoder.slot_list()]
     grid = spark.createDataFrame(grid_rows, f"{COHORT} int, column string, level string, feature string")
     return grid.join(per_level, [COHORT, "column", "level"], "left").select(
         COHORT, "feature", F.coalesce(F.col("n_active"), F.lit(0)).cast("long").alias("n_active")
