@@ -90,11 +90,6 @@ REFERENCE_SQL: dict[str, str] = {
     "allstar_cohort_rows": f"""
         SELECT {_SHOT_COLUMNS} FROM shot_attempts
         WHERE player_name IN (SELECT player FROM allstar_roster)""",
-    "shot_preview": f"""
-        WITH {_FLAGGED}
-        SELECT player_name, game_id, shot_value, shot_outcome, is_all_star, action_type, basic_zone,
-               zone_name, zone_range, loc_x, loc_y, shot_distance
-        FROM flagged ORDER BY game_id, game_event_id, loaded_at LIMIT 20""",
     "shot_label_summary": f"""
         WITH {_FLAGGED}
         SELECT count(*) AS total_shots, count_if(shot_outcome = 1) AS made_shots,

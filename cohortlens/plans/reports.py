@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.functions.labels import with_labels
 from cohortlens.operators import counts
 from cohortlens.operators.cohort import (
     COHORT,
@@ -83,13 +84,9 @@ PREVIEW_COLUMNS = [
 
 
 def shot_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    """Twenty labelled, flagged rows with the inspected columns.
-
-    Ordering by the record key before the limit makes the preview the same on every
-    run; the planner turns it into a per-task top-20, not a sort of the table.
-    """
-    shots = flagged_shots(spark, data_dir)
-    return shots.orderBy(*RECORD_KEY).limit(n).select(*PREVIEW_COLUMNS)
+    """Any twenty rows, labelled and flagged, with the inspected columns; no more of the table is read."""
+    shots = with_labels(read_shots(spark, data_dir).limit(n))
+    return flag_members(shots, read_roster(spark, data_dir)).select(*PREVIEW_COLUMNS)
 
 
 def shot_label_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,3 +106,10 @@ def test_cells_aggregate_partially_before_the_only_shuffle(spark, small_dir):
     scan = next(line for line in text.splitlines() if "shot_attempts.parquet" in line)
     columns = re.search(r"FileScan parquet \[([^\]]*)\]", scan).group(1).split(",")
     assert len(columns) == 9
+
+
+def test_preview_rows_are_rows_of_the_table(spark, small_dir):
+    rows = reports.shot_preview(spark, small_dir)
+    shown = spark.createDataFrame(rows.collect(), rows.schema)
+    assert shown.count() == 20
+    assert shown.exceptAll(reports.shot_preview(spark, small_dir, 2**31 - 1)).isEmpty()
