@@ -5,11 +5,16 @@ all units within every stretch of ``sure_words`` words, the one with the smalles
 fingerprint, so two copies of a passage that long always share one. Each fingerprint is joined with
 its first position in the corpus, never with all others; the match is extended line by line in both
 directions, and the later run goes.
+
+The first position of a fingerprint may have other neighbours than a later one has. So where a
+fingerprint repeats, the stretches around it are compared as wholes too: each is joined with its own
+first position, and all later copies go.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from array import array
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from itertools import accumulate
 
@@ -21,14 +26,19 @@ from pyspark.sql import functions as F
 from cohortlens.llm.words import text_slices
 from cohortlens.session import cut_lineage
 
-FINGERPRINT = "doc_id bigint, first int, last int, unit bigint, before array<bigint>, after array<bigint>"
+FINGERPRINT = (
+    "doc_id bigint, first int, last int, unit bigint, before array<bigint>, after array<bigint>, "
+    "stretch array<bigint>, stretch_first array<int>, stretch_last array<int>"
+)
 
 
-def fingerprints(text: str, unit_words: int, sure_words: int) -> Iterator[tuple[int, int, int, list[int], list[int]]]:
-    """First and last line, hash and neighbouring lines of each fingerprint of a text.
+def fingerprints(text: str, unit_words: int, sure_words: int) -> Iterator[tuple]:
+    """First and last line, hash, neighbouring lines and stretches of each fingerprint of a text.
 
     The neighbours are the hashes of the lines before (nearest first) and after it, each side as far
-    as ``sure_words`` words reach; beyond, the next fingerprint takes over.
+    as ``sure_words`` words reach; beyond, the next fingerprint takes over. The stretches, given by hash,
+    first and last line, are the shortest runs of ``sure_words`` words from a line on or up to a line.
+    Together they cover all words of any longer run. Each is listed with one fingerprint within it.
     """
     lines = [line.strip() for line in text.split("\n")]
     hashes = [xxhash.xxh3_64_intdigest(line) - (1 << 63) for line in lines]
@@ -40,7 +50,7 @@ def fingerprints(text: str, unit_words: int, sure_words: int) -> Iterator[tuple[
             break
         if lines[i]:
             units.append((xxhash.xxh3_64_intdigest(repr(hashes[i:end])) - (1 << 63), i, end))
-    chosen, lo, best = set(), 0, []
+    stretches, lo, best = {}, 0, []
     hi = 0
     for lo, (_, i, _) in enumerate(units):
         stretch = bisect_left(below, below[i] + sure_words)
@@ -53,12 +63,18 @@ def fingerprints(text: str, unit_words: int, sure_words: int) -> Iterator[tuple[
             hi += 1
         while best[0] < lo:
             best.pop(0)
-        chosen.add(best[0])
+        stretches[i] = (best[0], {stretch})
+    for end in range(1, len(below)):
+        if lines[end - 1] and below[end] >= sure_words:
+            stretches[bisect_right(below, below[end] - sure_words) - 1][1].add(end)
+    packed, chosen = array("q", hashes).tobytes(), {}
+    for i, (k, ends) in stretches.items():
+        chosen.setdefault(k, []).extend((xxhash.xxh3_64_intdigest(packed[8 * i : 8 * end]) - (1 << 63), i, end - 1) for end in ends)
     for k in sorted(chosen):
         unit, i, end = units[k]
         reach_before = max(0, bisect_left(below, below[i] - sure_words))
         reach_after = min(len(lines), bisect_left(below, below[end] + sure_words))
-        yield i, end - 1, unit, hashes[reach_before:i][::-1], hashes[end:reach_after]
+        yield i, end - 1, unit, hashes[reach_before:i][::-1], hashes[end:reach_after], *map(list, zip(*chosen[k], strict=True))
 
 
 def common_start(a: Column, b: Column) -> Column:
@@ -71,8 +87,8 @@ def repeated_runs(docs: DataFrame, unit_words: int = 25, sure_words: int = 50) -
     """Runs of lines (``doc_id``, ``first``, ``last``) that an earlier place in the corpus has too."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "first", "last", "unit", "before", "after"]
-        kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+        names = ["doc_id", "first", "last", "unit", "before", "after", "stretch", "stretch_first", "stretch_last"]
+        kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), *[pa.list_(pa.int64())] * 3, *[pa.list_(pa.int32())] * 2]
         for part in text_slices(batches):
             rows = [
                 (i, *found)
@@ -85,18 +101,25 @@ def repeated_runs(docs: DataFrame, unit_words: int = 25, sure_words: int = 50) -
     marks = cut_lineage(docs.select("doc_id", "text").mapInArrow(run, FINGERPRINT), "fingerprints")
     firsts = marks.groupBy("unit").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "before", "after")).alias("source"))
     later = (F.col("doc_id") != F.col("source.doc_id")) | (F.col("first") != F.col("source.first"))
-    return marks.join(firsts.filter("n > 1").drop("n"), "unit").filter(later).select(
+    repeated = marks.join(firsts.filter("n > 1").drop("n"), "unit").select(
         "doc_id",
+        later.alias("later"),
         (F.col("first") - common_start(F.col("before"), F.col("source.before"))).alias("first"),
         (F.col("last") + common_start(F.col("after"), F.col("source.after"))).alias("last"),
+        F.arrays_zip("stretch", "stretch_first", "stretch_last").alias("stretches"),
     )
+    repeated = cut_lineage(repeated, "repeated")
+    stretches = repeated.select("doc_id", F.inline("stretches").alias("stretch", "first", "last"))
+    firsts = stretches.groupBy("stretch").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first")).alias("source"))
+    copies = stretches.join(firsts.filter("n > 1").drop("n"), "stretch").filter(later)
+    return repeated.filter("later").select("doc_id", "first", "last").union(copies.select("doc_id", "first", "last"))
 
 
 def remove_repeated_runs(docs: DataFrame, unit_words: int = 25, sure_words: int = 50, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Delete runs of lines that repeat an earlier run, by document id and then by line.
 
     Every repeated run of at least ``sure_words`` words is found, none with fewer than
-    ``unit_words``. Lines are equal if they are but for white space at their ends. The first copy of a line
+    ``unit_words``; blank lines at its ends may stay. Lines are equal if they are but for white space at their ends. The first copy of a line
     always stays. Returns all rows and columns, with the text shortened, and ``removed_lines``, the
     number of lines deleted, in place of any column of that name. Null texts stay null; a text may
     become empty. Ids must be distinct and not null.
@@ -104,7 +127,13 @@ def remove_repeated_runs(docs: DataFrame, unit_words: int = 25, sure_words: int
     rows = docs.drop("removed_lines")
     runs = repeated_runs(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")), unit_words, sure_words)
     gone = runs.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("first", "last"))).alias("_runs"))
-    merged = gone.select(F.col("doc_id").alias("_id"), F.array_distinct(F.flatten(F.transform("_runs", lambda r: F.sequence(r["first"], r["last"])))).alias("_gone"))
+
+    def new_lines(run: Column, i: Column) -> Column:
+        """The lines of a run that the run before it does not have."""
+        start = F.greatest(run["first"], F.get("_runs", i - 1)["last"] + 1)
+        return F.when(start <= run["last"], F.sequence(start, run["last"])).otherwise(F.array().cast("array<int>"))
+
+    merged = gone.select(F.col("doc_id").alias("_id"), F.array_distinct(F.flatten(F.transform("_runs", new_lines))).alias("_gone"))
 
     lines = F.split(F.col(text), "\n", -1)
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone"))

@@ -59,3 +59,32 @@ def test_every_line_keeps_a_copy(spark):
     left = {line for text, _ in found.values() for line in text.split("\n")}
     assert left == {line for _, text in rows for line in text.split("\n")}
     assert sum(n for _, n in found.values()) > 200
+
+
+def test_runs_go_whatever_surrounds_the_first_copies_of_their_lines(spark):
+    a, b = invented_lines(random.Random(7), 2, 30)
+    for first in (f"{a}\nother", f"other\n{b}", f"{a}\nother\n{b}"):
+        rows = [(1, first), (2, f"{a}\n{b}"), (3, f"{a}\n{b}\nend")]
+        assert clean(spark, rows)[3] == ("end", 2)
+
+
+def test_no_word_of_a_long_repeated_run_stays(spark):
+    draw = random.Random(8)
+    pool = [line for words in (1, 4, 11, 26, 40) for line in invented_lines(draw, 3, words)] + [""]
+    rows = [(i, "\n".join(draw.choices(pool, k=draw.randrange(1, 14)))) for i in range(400)]
+    seen, long_runs = set(), 0
+    found = clean(spark, rows)
+    for i, text in rows:
+        lines, repeated = text.split("\n"), set()
+        for lo in range(len(lines)):
+            for hi in range(lo + 1, len(lines) + 1):
+                run = tuple(lines[lo:hi])
+                if len(" ".join(run).split()) >= 50:
+                    if run in seen:
+                        repeated.update(range(lo, hi))
+                    seen.add(run)
+        long_runs += bool(repeated)
+        may_stay = [line for k, line in enumerate(lines) if line and k not in repeated]
+        left = iter(may_stay)
+        assert all(line in left for line in found[i][0].split("\n") if line), i
+    assert long_runs > 50
