@@ -9,6 +9,8 @@ Thresholds are set so low for each item that no passage which could pass the ver
 from __future__ import annotations
 
 import re
+import sys
+import unicodedata
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -24,11 +26,18 @@ from cohortlens.llm.words import split_words, text_slices
 INDEX_ITEMS = 20_000
 BLOCKS = 16
 K1, B = 1.2, 0.75
+PUNCTUATION = "`´" + "".join(c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c).startswith("P"))
+
+
+def plain(word: str) -> str:
+    """A word without regard to case and without the punctuation at its ends; empty if it is nothing else."""
+    word = word.casefold()
+    return word if word.isalnum() else word.strip(PUNCTUATION)
 
 
 def words_of(text: str) -> list[str]:
-    """Words split at ASCII white space, A-Z in lower case, as in the training texts."""
-    return [w.decode() for w in text.encode().lower().split()]
+    """Plain words, split at ASCII white space, as in the training texts."""
+    return [w for w in (plain(w.decode()) for w in text.encode().split()) if w]
 
 
 def runs_of(words: list[str], size: int) -> set[tuple[str, ...]]:
@@ -114,6 +123,11 @@ class ItemIndex:
     def search(self, part: pa.RecordBatch) -> dict[tuple[int, int], tuple[float, float, float]]:
         """For every text and item that it holds, the best passage's score and overlaps."""
         codes, counts, vocabulary = split_words(part.column("text"))
+        vocabulary = [plain(w) for w in vocabulary]
+        if "" in vocabulary:
+            kept = np.array([w != "" for w in vocabulary])[codes]
+            counts = np.bincount(np.repeat(np.arange(len(counts)), counts)[kept], minlength=len(counts))
+            codes = codes[kept]
         term = np.fromiter((self.terms.get(w, -1) for w in vocabulary), np.int64, len(vocabulary))[codes]
         segments = -(-counts // self.passage)
         first, start = np.cumsum(segments) - segments, np.cumsum(counts) - counts
@@ -140,7 +154,8 @@ def find_benchmark_items(
 
     A text holds an item if one passage has at least ``least`` of the runs of ``run_words`` words of its
     question and half of the words of its answer. Passages are stretches of twice the longest item's
-    words, overlapping by half, over whole texts. Returns ``doc_id``, ``item_id``, ``score`` (1 is the
+    words, overlapping by half, over whole texts. Words are compared without regard to case and to
+    punctuation at their ends. Returns ``doc_id``, ``item_id``, ``score`` (1 is the
     item's threshold), ``question_overlap`` and ``answer_overlap``. Null and empty texts and items match
     nothing; repeated rows repeat; other columns are ignored.
     """

@@ -65,3 +65,11 @@ def test_odd_tables(spark):
     assert {(r.doc_id, r.item_id) for r in find_benchmark_items(docs, benchmark).collect()} == {(3, 3)}
     assert find_benchmark_items(docs, benchmark.limit(0)).count() == 0
     assert find_benchmark_items(docs.limit(0), benchmark).count() == 0
+
+
+def test_capitals_and_punctuation_do_not_hide_items(spark):
+    item = "Où se trouve l'école où étudiait Émile, à côté de la Straße? Paris."
+    texts = [item, item.upper(), item + "!!", f"«{item}»", item.replace(" ", " — "), item.replace("Paris", "Rome")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = find_benchmark_items(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.question_overlap, r.answer_overlap) for r in found) == [(i, 1.0, 1.0) for i in range(5)]
