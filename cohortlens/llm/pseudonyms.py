@@ -17,13 +17,14 @@ EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 IP_ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"
 DATE = r"(?<![\w/.-])(?:\d{4}-\d\d-\d\d|\d\d[/.]\d\d[/.]\d{4})(?![\w/-]|\.\d)"
 PHONE = r"(?<![\w+])(?:\+?1[ .-]?)?(?:\([2-9]\d\d\)|[2-9]\d\d)[ .-]?[2-9]\d\d[ .-]?\d{4}(?!\w)"
-CARD = r"(?<!\w)\d(?:[ -]?\d){12,18}(?!\w)"
-PRIVATE = "|".join((EMAIL, IP_ADDRESS, DATE, CARD, PHONE))
+CARD = r"\d(?:[ -]?\d){12,18}(?!\w)"
+# Cards are found by their check digit, which no pattern can tell, and added for each text.
+PRIVATE = "|".join((EMAIL, IP_ADDRESS, DATE, PHONE))
 # Days from 1800 to 2199, a full cycle of the calendar, and two factors of their number.
 FIRST_DAY, DAYS = "1800-01-01", (189, 773)
 
 
-def fill_in(text: Column, pattern: str, values: Column) -> Column:
+def fill_in(text: Column, pattern: Column | str, values: Column) -> Column:
     """The text with its matches of a pattern replaced by an array of values, in order."""
     pieces = F.zip_with(F.split(text, pattern, -1), values, lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
     return F.array_join(pieces, "")
@@ -51,9 +52,23 @@ def luhn_sum(digits: Column) -> Column:
     return F.aggregate(doubled, F.lit(0), lambda total, d: total + d)
 
 
+def digits_of(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit("[0-9]"), F.lit(0)).cast("array<int>")
+
+
+def private_pattern(text: Column) -> Column:
+    """PRIVATE and the text's own card numbers, which may stand beside other numbers."""
+    numbers = F.array_distinct(F.regexp_extract_all(text, F.lit(rf"(?<!\w)(?=({CARD}))"), F.lit(1)))
+    starts = F.transform(numbers, lambda c: F.array(*[F.regexp_extract(c, rf"^\d(?:[ -]?\d){{{n}}}(?!\w)", 0) for n in range(12, 19)]))
+    cards = F.filter(F.array_distinct(F.flatten(starts)), lambda c: (c != "") & (luhn_sum(digits_of(c)) % 10 == 0))
+    # In falling order, a longer number comes before its own beginning.
+    either = F.array_join(F.sort_array(cards, asc=False), "|")
+    return F.when(F.size(cards) > 0, F.concat(F.lit(rf"{PRIVATE}|(?<!\w)(?:"), either, F.lit(r")(?!\w)"))).otherwise(PRIVATE)
+
+
 def card_number(text: Column, key: str) -> Column:
     """Keeps the first digit, which names the kind of card, and sets the check digit anew."""
-    digits = F.regexp_extract_all(text, F.lit("[0-9]"), F.lit(0)).cast("array<int>")
+    digits = digits_of(text)
     body = F.slice(digits, 2, F.size(digits) - 2)
     new = F.concat(F.slice(digits, 1, 1), permute(body, F.transform(body, lambda _: F.lit(10)), key).cast("array<int>"))
     check = (10 - luhn_sum(F.concat(new, F.array(F.lit(0)))) % 10) % 10
@@ -62,7 +77,7 @@ def card_number(text: Column, key: str) -> Column:
 
 def phone_number(text: Column, key: str) -> Column:
     """Keeps a country code; area code and exchange still begin with 2 to 9."""
-    digits = F.regexp_extract_all(text, F.lit("[0-9]"), F.lit(0)).cast("array<int>")
+    digits = digits_of(text)
     code, local = F.slice(digits, 1, F.size(digits) - 10), F.slice(digits, -10, 10)
     least = lambda i: F.when(i.isin(0, 3), 2).otherwise(0)
     new = permute(F.transform(local, lambda d, i: d - least(i)), F.transform(local, lambda _, i: 10 - least(i)), key)
@@ -122,11 +137,11 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
             .otherwise(phone_number(value, key))
         )
 
-    found = F.regexp_extract_all(F.col(text), F.lit(PRIVATE), F.lit(0))
-    rows = docs.drop("replaced_values").withColumn("_found", found)
+    rows = docs.drop("replaced_values").withColumn("_private", private_pattern(F.col(text)))
+    rows = rows.withColumn("_found", F.regexp_extract_all(F.col(text), F.col("_private"), F.lit(0)))
     rows = rows.withColumn("_new", F.when(F.size("_found") > 0, F.transform("_found", pseudonym)))
     kept = F.zip_with("_new", "_found", lambda new, old: F.coalesce(new, old))
     return rows.withColumns({
-        text: F.when(F.col("_new").isNull(), F.col(text)).otherwise(fill_in(F.col(text), PRIVATE, kept)),
+        text: F.when(F.col("_new").isNull(), F.col(text)).otherwise(fill_in(F.col(text), F.col("_private"), kept)),
         "replaced_values": F.coalesce(F.size(F.filter("_new", lambda v: v.isNotNull())), F.lit(0)),
-    }).drop("_found", "_new")
+    }).drop("_private", "_found", "_new")

@@ -49,3 +49,18 @@ def test_permutation_is_one_to_one(spark):
     images = tuples.select(permute(F.col("v"), F.array(F.lit(6), F.lit(10), F.lit(7)), "key").alias("w")).distinct()
     assert images.count() == 420 and images.filter("w[0] >= 6 or w[1] >= 10 or w[2] >= 7 or array_min(w) < 0").isEmpty()
     assert pseudonymise(spark.createDataFrame([], "text string"), "key").count() == 0
+
+
+def test_values_beside_other_numbers(spark):
+    # All values are made up for the test.
+    cases = [
+        ("4111 1111 1111 1111 12/27", 1, " 12/27"), ("4111111111111111 123", 1, " 123"), ("212-555-0123 415-555-0199", 2, ""),
+        ("77 4111 1111 1111 1111", 1, ""), ("4111111111111111 28/02/1999", 2, ""), ("4111 1111 1111 1111 4111 1111 1111 1111", 2, ""),
+    ]
+    docs = spark.createDataFrame([(i, t) for i, (t, _, _) in enumerate(cases)], "doc_id int, text string")
+    found = {r.doc_id: r for r in pseudonymise(docs, "a test key").collect()}
+    for i, (text, n, end) in enumerate(cases):
+        new = found[i].text
+        assert found[i].replaced_values == n and new.endswith(end) and re.sub(r"\d", "9", new) == re.sub(r"\d", "9", text), (text, new)
+        private = re.findall(r"4111 ?1111 ?1111 ?1111|\d{3}-\d{3}-\d{4}|28/02/1999", text)
+        assert len(private) == n and not any(value in new for value in private), (text, new)
