@@ -78,11 +78,12 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_in_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal all documents into eight shards of nearly equal bytes, equal texts together."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    rows = read(spark, data_dir, "documents").select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("same")
+    size = (F.octet_length(text) + 1).cast("long")
+    dealt = shard_by_size(read(spark, data_dir, "documents"), F.xxhash64(text), F.col("doc_id"), size, 8)
+    return dealt.select(
+        "doc_id", size.alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
     )
-    dealt = shard_by_size(rows, F.col("same"), F.col("doc_id"), F.col("size"), 8)
-    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
