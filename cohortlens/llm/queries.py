@@ -46,11 +46,13 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to web archives, read them back and list how each was stored."""
     path = work_path(spark, "archives")
     write_archives(read(spark, data_dir, "pages"), path)
-    # Sizes and digests tell all that is listed here, so the payloads are read once and not kept.
-    records = cut_lineage(read_archives(spark, path).drop("payload"), "records")
+    records = cut_lineage(read_archives(spark, path), "records")
+    # A revisit has no payload of its own; its record tells size and digest.
+    payload = F.col("capture.payload")
     captures = assemble_transactions(records).select(
         "capture_id", "capture.refers_to", F.map_from_entries(F.element_at("metadata", 1)["fields"])["page-id"].cast("long").alias("page_id"),
-        "capture.payload_bytes", "capture.payload_digest", F.col("capture.type").alias("record_type"),
+        F.coalesce(F.octet_length(payload).cast("long"), "capture.payload_bytes").alias("payload_bytes"),
+        F.coalesce(F.sha1(payload), "capture.payload_digest").alias("payload_digest"), F.col("capture.type").alias("record_type"),
     )
     revisited = captures.select(F.col("capture_id").alias("stored"), F.col("page_id").alias("stored_page"))
     return captures.join(revisited, F.col("refers_to") == F.col("stored"), "left").select(
