@@ -76,10 +76,12 @@ class ItemIndex:
                 for t, n in bag.items()
             }
             # Each missing word breaks at least one run of words, so few can miss.
-            lost = int((1 - least) * len(runs_of(item.question, run_words)))
+            runs = runs_of(item.question, run_words)
+            lost = sum(n / len(runs) >= least for n in range(len(runs)))
             can_miss = sorted((weight[t] for t in set(item.question)), reverse=True)[:lost]
             can_miss += sorted((weight[t] for t in set(item.answer)), reverse=True)[: len(set(item.answer)) // 2]
-            need = max(sum(weight.values()) - sum(can_miss), 0.1 * sum(weight.values()))
+            # At least one whole run is there, if only the lightest.
+            need = max(sum(weight.values()) - sum(can_miss), min(sum(weight[t] for t in set(run)) for run in runs))
             entries += [(self.terms[t], i, w / need * (1 + 1e-9)) for t, w in weight.items()]
         entries.sort()
         term, self.posted, self.weight = (np.array(c) for c in zip(*entries, strict=True))

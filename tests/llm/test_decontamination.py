@@ -73,3 +73,14 @@ def test_capitals_and_punctuation_do_not_hide_items(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = find_benchmark_items(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
     assert sorted((r.doc_id, r.question_overlap, r.answer_overlap) for r in found) == [(i, 1.0, 1.0) for i in range(5)]
+
+
+def test_passages_with_just_enough_runs_are_found(spark):
+    words = [f"word{k}" for k in range(14)]
+    alone = [(1, " ".join(words) + ". Answer.")]
+    # Items that differ in one rare word only, which a text may lack.
+    alike = [(i, " ".join([*words[:13], f"name{i}"])) for i in range(50)]
+    for items, text in ((alone, " ".join(words[:12]) + " answer"), (alike, " ".join(words[:13]))):
+        docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+        found = find_benchmark_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+        assert sorted(r.item_id for r in found) == [i for i, _ in items]
