@@ -7,10 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.llm.alignment import align_tokens, count_pairs, weigh_links
 from cohortlens.llm.bpe import token_digests
 from cohortlens.llm.decontamination import find_benchmark_items
 from cohortlens.llm.exact_dedup import find_copies
+from cohortlens.llm.language_id import identify_language
 from cohortlens.llm.line_dedup import remove_repeated_runs
+from cohortlens.llm.merkle import leaf_digest, prove_rows
 from cohortlens.llm.minhash import Similarity, find_near_copies
 from cohortlens.llm.pseudonyms import pseudonymise
 from cohortlens.llm.sharding import shard_by_size
@@ -26,6 +29,8 @@ URL_RULES = [
     UrlRule("allow", "org", "/fr/"),
 ]
 TOXIC_FROM = 0.3
+DOCUMENT_FIELDS = ["doc_id", "source", "lang", "n_chars", "text"]
+PIECE_VOCABULARY = 32_000
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -111,3 +116,35 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold benchmark items, one row for each pair of them."""
     return find_benchmark_items(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def proven_documents(docs: DataFrame) -> DataFrame:
+    """Prove documents as they are found now against a Merkle tree over them as recorded.
+
+    ``found_text`` is the text as it is found. ``verified`` tells whether it leads to the recorded root.
+    """
+    recorded = leaf_digest([F.col(c) for c in DOCUMENT_FIELDS])
+    found = leaf_digest([F.col(c) for c in [*DOCUMENT_FIELDS[:-1], "found_text"]])
+    return prove_rows(docs, "doc_id", "source", recorded, found).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(F.array_join("proof", ""), 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers lie over each other in every document, weighed by the whole corpus."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = align_tokens(read(spark, data_dir, "documents"), *files)
+    aligned = cut_lineage(aligned.withColumn("row", F.monotonically_increasing_id()), "aligned")
+    weights = weigh_links(aligned, count_pairs(aligned, PIECE_VOCABULARY), "row")
+    weight = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
+    return aligned.join(weights, "row", "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", weight("n_best"), weight("count_sum"), "groups_sha256"
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from the labels of two thirds of the ids."""
+    docs = read(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    return identify_language(docs, docs.filter(~held_out)).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
