@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
-EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+# Starts only where no such character stands before it and never gives any back, so time grows with length.
+EMAIL = r"(?<![A-Za-z0-9._%+-])[._%+-]*+[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++){1,126}+"
 IP_ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"
 DATE = r"(?<![\w/.-])(?:\d{4}-\d\d-\d\d|\d\d[/.]\d\d[/.]\d{4})(?![\w/-]|\.\d)"
 PHONE = r"(?<![\w+])(?:\+?1[ .-]?)?(?:\([2-9]\d\d\)|[2-9]\d\d)[ .-]?[2-9]\d\d[ .-]?\d{4}(?!\w)"
@@ -22,6 +23,8 @@ CARD = r"\d(?:[ -]?\d){12,18}(?!\w)"
 PRIVATE = "|".join((EMAIL, IP_ADDRESS, DATE, PHONE))
 # Days from 1800 to 2199, a full cycle of the calendar, and two factors of their number.
 FIRST_DAY, DAYS = "1800-01-01", (189, 773)
+# How often a day may be moved on. Each time, three in five days of the year are after the twelfth.
+MOVES = 64
 
 
 def fill_in(text: Column, pattern: Column | str, values: Column) -> Column:
@@ -99,8 +102,12 @@ def calendar_date(text: Column, key: str) -> Column:
     day_first = named((2, 1, 0))
     date = F.when(iso, named((0, 1, 2))).otherwise(F.coalesce(day_first, named((2, 0, 1))))
     number = F.datediff(date, F.lit(FIRST_DAY).cast("date"))
-    new = permute(F.array(F.floor(number / DAYS[1]), number % DAYS[1]), F.array(*map(F.lit, DAYS)), key)
-    moved = F.date_add(F.lit(FIRST_DAY).cast("date"), (new[0] * DAYS[1] + new[1]).cast("int"))
+    move = lambda n: permute(F.array(F.floor(n / DAYS[1]), n % DAYS[1]), F.array(*map(F.lit, DAYS)), key)
+    day = lambda n: F.date_add(F.lit(FIRST_DAY).cast("date"), n.cast("int"))
+    joined = lambda new: new[0] * DAYS[1] + new[1]
+    # Month first is only read where the day can't be a month, so the new day must not be one either.
+    settled = lambda n: iso | day_first.isNotNull() | (F.day(day(n)) > 12)
+    moved = day(F.aggregate(F.sequence(F.lit(1), F.lit(MOVES)), joined(move(number)), lambda n, _: F.when(settled(n), n).otherwise(joined(move(n)))))
     with_sign = lambda pattern: F.replace(F.date_format(moved, pattern), F.lit("/"), sign)
     written = F.when(iso, F.date_format(moved, "yyyy-MM-dd")).when(day_first.isNotNull(), with_sign("dd/MM/yyyy")).otherwise(with_sign("MM/dd/yyyy"))
     return F.when((number >= 0) & (number < DAYS[0] * DAYS[1]), written)
@@ -137,11 +144,14 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
             .otherwise(phone_number(value, key))
         )
 
-    rows = docs.drop("replaced_values").withColumn("_private", private_pattern(F.col(text)))
-    rows = rows.withColumn("_found", F.regexp_extract_all(F.col(text), F.col("_private"), F.lit(0)))
-    rows = rows.withColumn("_new", F.when(F.size("_found") > 0, F.transform("_found", pseudonym)))
-    kept = F.zip_with("_new", "_found", lambda new, old: F.coalesce(new, old))
-    return rows.withColumns({
-        text: F.when(F.col("_new").isNull(), F.col(text)).otherwise(fill_in(F.col(text), F.col("_private"), kept)),
-        "replaced_values": F.coalesce(F.size(F.filter("_new", lambda v: v.isNotNull())), F.lit(0)),
-    }).drop("_private", "_found", "_new")
+    docs = docs.drop("replaced_values")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(f"`{text}`").alias("text"))
+    rows = rows.withColumn("private", private_pattern(F.col("text")))
+    rows = rows.withColumn("found", F.regexp_extract_all(F.col("text"), F.col("private"), F.lit(0)))
+    rows = rows.withColumn("new", F.when(F.size("found") > 0, F.transform("found", pseudonym)))
+    kept = F.zip_with("new", "found", lambda new, old: F.coalesce(new, old))
+    written = F.when(F.col("new").isNull(), F.col("text")).otherwise(fill_in(F.col("text"), F.col("private"), kept))
+    return rows.select(
+        *[written.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns],
+        F.coalesce(F.size(F.filter("new", lambda v: v.isNotNull())), F.lit(0)).alias("replaced_values"),
+    )

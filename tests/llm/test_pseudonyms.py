@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
-from datetime import date
+import time
+from datetime import date, timedelta
 
 from pyspark.sql import functions as F
 
@@ -64,3 +66,52 @@ def test_values_beside_other_numbers(spark):
         assert found[i].replaced_values == n and new.endswith(end) and re.sub(r"\d", "9", new) == re.sub(r"\d", "9", text), (text, new)
         private = re.findall(r"4111 ?1111 ?1111 ?1111|\d{3}-\d{3}-\d{4}|28/02/1999", text)
         assert len(private) == n and not any(value in new for value in private), (text, new)
+
+
+def plain_permutation(numbers, bases, key, turns=8):
+    """The keyed Feistel network in plain Python."""
+    numbers = list(numbers)
+    for turn in range(turns):
+        rest = ",".join(str(n) for j, n in enumerate(numbers) if j % 2 != turn % 2)
+        for i in range(turn % 2, len(numbers), 2):
+            digest = hashlib.sha256(f"{key}:{turn}:{i}:{rest}".encode()).hexdigest()
+            numbers[i] = (numbers[i] + int(digest[:12], 16)) % bases[i]
+    return numbers
+
+
+def plain_date(day, key, month_first):
+    first = date(1800, 1, 1)
+    while True:
+        a, b = plain_permutation(divmod((day - first).days, 773), (189, 773), key)
+        day = first + timedelta(a * 773 + b)
+        if not month_first or day.day > 12:
+            return day
+
+
+def test_distinct_dates_stay_distinct(spark):
+    days = [date(1970, 1, 1) + timedelta(i) for i in range(0, 11_000)]
+    texts = [f"{d:%d/%m/%Y}" for d in days] + [f"{d:%m/%d/%Y}" for d in days if d.day > 12]
+    found = pseudonymise(spark.createDataFrame([(t,) for t in texts], "text string").withColumn("old", F.col("text")), "k").collect()
+    new = {r.old: r.text for r in found}
+    assert len(set(new.values())) == len(texts)
+    for d in days[::97]:
+        assert new[f"{d:%d/%m/%Y}"] == f"{plain_date(d, 'k', False):%d/%m/%Y}"
+        if d.day > 12:
+            assert new[f"{d:%m/%d/%Y}"] == f"{plain_date(d, 'k', True):%m/%d/%Y}"
+
+
+def test_long_texts_without_spaces(spark):
+    texts = ["a" * 1_000_000, "a." * 500_000, "a@" + "b." * 500_000, "1" * 1_000_000, "." * 1_000_000 + "ann@example.com"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string").repartition(4).cache()
+    docs.count()
+    start = time.monotonic()
+    found = {r.i: r for r in pseudonymise(docs, "k").collect()}
+    assert time.monotonic() - start < 60
+    assert [found[i].replaced_values for i in range(5)] == [0, 0, 1, 0, 1] and found[0].text == texts[0]
+
+
+def test_all_columns_stay(spark):
+    # The address is made up for the test.
+    docs = spark.createDataFrame([("a", "b", "c", "d", ".ann@example.com")], "_private string, found string, new string, row string, text string")
+    row = pseudonymise(docs, "k").first()
+    assert row[:4] == ("a", "b", "c", "d") and row.replaced_values == 1 and re.fullmatch(r"\.[a-z]{3}@example\.com", row.text)
