@@ -39,12 +39,12 @@ def word_forms(vocabulary: list[str]) -> list[str]:
     return [w.strip(EDGES).lower() for w in vocabulary]
 
 
-def learn_lexicon(texts: DataFrame, least: float, size: int) -> dict[str, bool]:
+def learn_lexicon(texts: DataFrame, least: float) -> dict[str, bool]:
     """Words and stems (ending in ``*``) that are much more frequent in toxic texts than in others.
 
     ``texts`` has ``text`` and ``toxic``. A term counts once for each text. It enters if it is at least
-    ten times as frequent in toxic texts and its log-likelihood ratio reaches ``least``; of too many,
-    the ``size`` with the highest ratio do.
+    ten times as frequent in toxic texts and its log-likelihood ratio reaches ``least``. All such terms
+    are collected: each is in several labelled toxic texts, so these bound their number.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,7 +71,7 @@ def learn_lexicon(texts: DataFrame, least: float, size: int) -> dict[str, bool]:
     term = lambda n, p: F.when(n > 0, n * F.log(n / (seen * p))).otherwise(0.0)
     ratio = 2 * (term(F.col("a"), share) + term(F.col("b"), 1 - share))
     strong = terms.filter((ratio >= least) & (F.col("a") * n_other >= 10 * F.col("b") * n_toxic))
-    return {r.term: True for r in strong.orderBy(ratio.desc(), "term").limit(size).collect()}
+    return {r.term: True for r in strong.select("term").collect()}
 
 
 def dense_features(docs: DataFrame, lexicon: dict[str, bool]) -> DataFrame:
@@ -109,7 +109,6 @@ def score_toxicity(
     trees: int = 20,
     depth: int = 3,
     lexicon_ratio: float = 20.0,
-    lexicon_size: int = 20_000,
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
@@ -123,7 +122,7 @@ def score_toxicity(
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     part = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(10))
     labels = labels.select(F.col("doc_id").cast("long").alias("doc_id"), "toxic").filter("toxic in (0, 1)").dropDuplicates(["doc_id"]).withColumn("part", part)
-    lexicon = learn_lexicon(rows.join(broadcast_if_small(labels.filter("part < 5")), "doc_id"), lexicon_ratio, lexicon_size)
+    lexicon = learn_lexicon(rows.join(broadcast_if_small(labels.filter("part < 5")), "doc_id"), lexicon_ratio)
     assemble = VectorAssembler(inputCols=FEATURES, outputCol="features")
     table = cut_lineage(dense_features(rows, lexicon), "features")
     known = assemble.transform(table.join(labels.filter("part >= 5"), "doc_id")).select("features", F.col("toxic").cast("double").alias("label"), "part")
