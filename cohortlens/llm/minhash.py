@@ -25,11 +25,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.components import connected_components
-from cohortlens.llm.words import mix, shingle_hashes, split_words, text_slices, word_hashes
+from cohortlens.llm.words import batches_of, mix, shingle_hashes, split_words, text_slices, word_hashes
 from cohortlens.session import broadcast_if_small, cut_lineage
 
 # A shingle that the pivot lacks belongs to the core if more members than this have it.
 CORE_MEMBERS = 8
+# Pairs of full sets that a task takes in at a time.
+PAIRS_AT_ONCE = 500
 
 
 @dataclass(frozen=True)
@@ -155,7 +157,8 @@ def compare_sets(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFra
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), *columns], ["a", "b", "size", "common", "extra", "linked"])
 
     schema = "a bigint, b bigint, size bigint, common bigint, extra array<bigint>, linked boolean"
-    return cut_lineage(with_values(pairs, sets).mapInArrow(run, schema), "compared")
+    with batches_of(pairs.sparkSession, PAIRS_AT_ONCE):
+        return cut_lineage(with_values(pairs, sets).mapInArrow(run, schema), "compared")
 
 
 def loose_families(compared: DataFrame) -> tuple[DataFrame, DataFrame]:
