@@ -196,6 +196,10 @@ class CategoryEncoder:
         idx = self.index_expr(column)
         return F.when(idx < F.lit(self.widths[p]), idx + F.lit(self.offsets[p]))
 
+    def set_slots(self) -> Column:
+        """The slots that a row sets to 1, as an array; at most one for each column."""
+        return F.array_compact(F.array(*[self.slot_expr(c) for c in self.columns]))
+
     def index(self, df: DataFrame, suffix: str = "_index", handle_invalid: str = "error") -> DataFrame:
         """Add ``<column><suffix>`` level numbers.
 

@@ -2,11 +2,6 @@
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
-from multiprocessing.pool import ThreadPool
-
-from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import ElementwiseProduct, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
@@ -17,18 +12,16 @@ from pyspark.sql import functions as F
 from cohortlens.functions.labels import with_labels
 from cohortlens.operators.cohort import COHORT
 from cohortlens.operators.features import CategoryEncoder, cells
-from cohortlens.operators.models import fit_linear, fit_logistic, linear_score
+from cohortlens.operators.models import fit_linear, fit_logistic
+from cohortlens.operators.moments import CONSTANT, LABEL, add_up, pair_sums, tuning_errors
 from cohortlens.plans.ingest import load_season_files
 from cohortlens.plans.prepare import LABELS, flagged_shots
 from cohortlens.session import cut_lineage, work_path
 from cohortlens.sources.tables import read_shots
 
 REG = 0.1
-# Fits that run at the same time; each is a few small jobs on collapsed cells.
-PARALLEL_FITS = 8
-BACKTEST_SCHEMA = (
-    f"test_season int, {COHORT} int, train_rows bigint, test_rows bigint, rmse double, r2 double, baseline_rmse double"
-)
+# Sums over a season's shots: their number, points and squared points.
+SUMS = {"rows": (CONSTANT, CONSTANT), "points": (CONSTANT, LABEL), "squares": (LABEL, LABEL)}
 
 
 def fit_shot_scorer(history: DataFrame) -> PipelineModel:
@@ -79,35 +72,33 @@ def backtest_seasons(shots: DataFrame) -> DataFrame:
     """Fit each cohort's points model on all seasons before a season, and measure it on that season.
 
     One row per season and cohort that has shots in it and earlier. ``baseline_rmse`` is the error of
-    predicting the mean of the earlier shots. ``shots`` are labelled and flagged.
+    predicting the mean of the earlier shots. ``shots`` are labelled and flagged. The rows are read once:
+    what earlier seasons add up to is taken from the sums of each season.
     """
-    table = cut_lineage(cells(shots.where(F.col("season_1").isNotNull()), by=["season_1", COHORT], labels=["shot_value"]), "season_cells")
+    season = "season_1"
+    table = cut_lineage(cells(shots.where(F.col(season).isNotNull()), by=[season, COHORT], labels=["shot_value"]), "season_cells")
     # Slots are those of all feature rows, also of rows without a season.
     encoder = CategoryEncoder.fit(cells(shots), weight="n")
-    n, y = F.col("n"), F.col("shot_value").cast("long")
-    seasons = defaultdict(list)
-    for row in table.groupBy(COHORT, "season_1").agg(F.sum(n).alias("rows"), F.sum(n * y).alias("points"), F.sum(n * y * y).alias("squares")).collect():
-        seasons[row[COHORT]].append(row)
-    tests = []
-    for found in seasons.values():
-        found.sort(key=lambda row: row.season_1)
-        tests += [(found[:i], row) for i, row in enumerate(found) if i]
-
-    def run(test: tuple) -> tuple:
-        earlier, now = test
-        cohort = table.where(F.col(COHORT) == now[COHORT])
-        fit = fit_linear(cohort.where(F.col("season_1") < now.season_1), encoder, "shot_value", reg=REG)
-        error = y - linear_score(encoder, fit)
-        squared = cohort.where(F.col("season_1") == now.season_1).agg(F.sum(n * error * error)).first()[0]
-        mean = sum(row.points for row in earlier) / fit.n_rows
-        spread = (now.rows * now.squares - now.points**2) / now.rows
-        baseline = spread / now.rows + (now.points / now.rows - mean) ** 2
-        r2 = 1 - squared / spread if spread else None
-        return now.season_1, now[COHORT], fit.n_rows, now.rows, math.sqrt(squared / now.rows), r2, math.sqrt(baseline)
-
-    with ThreadPool(PARALLEL_FITS) as pool:
-        rows = pool.map(inheritable_thread_target(shots.sparkSession)(run), tests, chunksize=1)
-    return shots.sparkSession.createDataFrame(rows, BACKTEST_SCHEMA)
+    sums = cut_lineage(pair_sums(table, [season, COHORT], encoder.set_slots(), F.col("shot_value"), F.col("n")), "season_sums")
+    later = sums.select(season).distinct().withColumnRenamed(season, "test_season")
+    earlier = sums.join(F.broadcast(later), F.col(season) < F.col("test_season"))
+    tests = add_up(earlier, ["test_season", COHORT], "train").join(
+        add_up(sums.withColumnRenamed(season, "test_season"), ["test_season", COHORT], "test"), ["test_season", COHORT]
+    )
+    total = lambda side, i, j: F.filter(side, lambda e: (e["i"] == i) & (e["j"] == j))[0]["total"]
+    measured = tuning_errors(tests, [(REG, 0.0)]).select(
+        F.col("test_season").cast("int"), F.col(COHORT).cast("int"), F.col("rmse")[0].alias("rmse"),
+        *[total(side, *pair).alias(f"{side}_{name}") for side in ("train", "test") for name, pair in SUMS.items()],
+    )
+    mean = F.col("test_points") / F.col("test_rows")
+    spread = F.col("test_squares") / F.col("test_rows") - mean * mean
+    off = mean - F.col("train_points") / F.col("train_rows")
+    # Points are whole numbers, so a spread this small is one of rounding.
+    r2 = F.when(spread > 1e-12, 1 - F.col("rmse") * F.col("rmse") / spread)
+    return measured.select(
+        "test_season", COHORT, F.col("train_rows").cast("long"), F.col("test_rows").cast("long"),
+        "rmse", r2.alias("r2"), F.sqrt(F.greatest(spread, F.lit(0.0)) + off * off).alias("baseline_rmse"),
+    )
 
 
 def season_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

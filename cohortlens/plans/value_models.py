@@ -9,10 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.regression import LinearRegression
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,19 +21,20 @@ from cohortlens.operators.compare import (
     rank_coefficients,
     top_differences,
 )
-from cohortlens.operators.features import FEATURE_COLUMNS, feature_rows
+from cohortlens.operators.features import FEATURE_COLUMNS, CategoryEncoder, cells, feature_rows
 from cohortlens.operators.metrics import prediction_totals
 from cohortlens.operators.metrics import regression_metrics as metrics_by_group
 from cohortlens.operators.models import (
+    INTERCEPT_NAME,
     fit_by_group,
     fit_linear,
     group_coefficients_frame,
     group_intercepts_frame,
     group_score,
-    linear_score,
 )
-from cohortlens.plans.prepare import FOLD, StudyCells, flagged_shots, study_cells
-from cohortlens.session import work_path
+from cohortlens.operators.moments import CONSTANT, add_up, fit_groups, pair_sums, tuning_errors
+from cohortlens.plans.prepare import FOLD, SPLIT, StudyCells, flagged_shots, labelled_shots, study_cells
+from cohortlens.session import broadcast_if_small, cut_lineage, work_path
 from cohortlens.sources.tables import RECORD_KEY
 
 REG = 0.1
@@ -259,59 +257,41 @@ class TuningResult:
     grid: DataFrame
     reg: float
     mix: float
-    held_out_rmse: float
+    held_out_rmse: float | None
     held_out_rows: int
 
 
-def tune_value_model(
-    spark: SparkSession,
-    study: StudyCells,
-    penalties=PENALTIES,
-    mixes=MIXES,
-    folds: int = 5,
-    parallelism: int = 4,
-) -> TuningResult:
-    """Five-fold cross-validation of the pooled points model over penalty x mix.
-
-    Folds are a hash of each row's key, fixed across runs, and carried in the cells,
-    so MLlib's CrossValidator fits every grid point on four folds' cells (weighted by
-    their counts) and scores the fifth; RMSE is weighted by the same counts, which is
-    the per-row RMSE. The best point (ties: larger penalty, then smaller mix) is refit
-    on all training cells and scored on the held-out cells.
+def study_sums(study: StudyCells, by: list[str]) -> DataFrame:
+    """Sums of products of slots and points over the study's rows, for each group."""
+    return pair_sums(study.cells, by, study.encoder.set_slots(), F.col("shot_value"), F.col("n"))
+
+
+def other_folds(fold: str, folds: int, first: int = 0) -> Column:
+    """The training sets, named by the fold that they leave out, that rows of a fold belong to."""
+    return F.filter(F.sequence(F.lit(first), F.lit(folds - 1)), lambda k: k != F.col(fold))
+
+
+def tune_value_model(spark: SparkSession, study: StudyCells, penalties=PENALTIES, mixes=MIXES, folds: int = 5) -> TuningResult:
+    """Cross-validation of the pooled points model over penalty x mix, from one aggregation.
+
+    Folds are a hash of each row's key, fixed across runs. The sums of four folds are the training set
+    whose models are measured on the fifth; a fold without rows does not count. The best point (ties:
+    larger penalty, then smaller mix) is fitted again on all training rows and measured on the held-out ones.
     """
-    encoder = study.encoder
-    train = study.select(training=True)
-    n = train.agg(F.sum("n")).first()[0]
-    if not n:
-        raise ValueError("cannot tune: there are no training rows")
-    data = train.select(
-        encoder.vector_expr().alias("features"),
-        F.col("shot_value").cast("double").alias("label"),
-        F.col("n").cast("double").alias("weight"),
-        F.col(FOLD).cast("int").alias("fold"),
-    )
-    lr = LinearRegression(
-        featuresCol="features", labelCol="label", weightCol="weight", solver="normal",
-        standardization=True, fitIntercept=True, maxIter=100, tol=1e-10,
-    )
-    grid = ParamGridBuilder().addGrid(lr.regParam, list(penalties)).addGrid(lr.elasticNetParam, list(mixes)).build()
-    evaluator = RegressionEvaluator(labelCol="label", predictionCol="prediction", weightCol="weight", metricName="rmse")
-    cv = CrossValidator(
-        estimator=lr, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold", numFolds=folds,
-        parallelism=parallelism,
-    )
-    cv_model = cv.fit(data)
-    points = [(pm[lr.regParam], pm[lr.elasticNetParam], float(m)) for pm, m in zip(grid, cv_model.avgMetrics)]
+    sums = cut_lineage(study_sums(study, [SPLIT, FOLD]), "fold_sums")
+    train, grid = sums.where(SPLIT), [(float(p), float(m)) for p in penalties for m in mixes]
+    left_out = train.withColumn("left_out", F.explode(other_folds(FOLD, folds)))
+    pairs = add_up(left_out, ["left_out"], "train").join(add_up(train, [FOLD], "test"), F.col("left_out") == F.col(FOLD))
+    errors = [row.rmse for row in tuning_errors(pairs, grid).select("rmse").collect()]
+    if not errors:
+        raise ValueError("cannot tune: there are no training rows in two folds")
+    points = [(*point, sum(found) / len(errors)) for point, found in zip(grid, zip(*errors), strict=True)]
     best = min(points, key=lambda p: (p[2], -p[0], p[1]))
-    rows = [(r, a, m, (r, a) == (best[0], best[1])) for r, a, m in points]
-    refit = fit_linear(train, encoder, "shot_value", reg=best[0], mix=best[1])
-    held_out = study.select(training=False).withColumn("prediction", linear_score(encoder, refit))
-    rmse = metrics_by_group(held_out.withColumn("__all", F.lit(1)), ["__all"], "shot_value", "prediction", "n")
-    held_out_rmse = rmse.first()["rmse"]
-    held_out_rows = held_out.agg(F.sum("n")).first()[0] or 0
-    return TuningResult(
-        spark.createDataFrame(rows, TUNING_SCHEMA), best[0], best[1], held_out_rmse, int(held_out_rows)
-    )
+    sides = add_up(train.select("i", "j", "total"), [], "train").crossJoin(add_up(sums.where(~F.col(SPLIT)), [], "test"))
+    held_out = tuning_errors(sides.where(F.size("test") > 0), [best[:2]]).select(F.col("rmse")[0].alias("rmse")).first()
+    held_out_rows = study.select(training=False).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    rows = [(*point, point == best) for point in points]
+    return TuningResult(spark.createDataFrame(rows, TUNING_SCHEMA), best[0], best[1], held_out.rmse if held_out else None, int(held_out_rows))
 
 
 HOLDOUT_SCHEMA = T.StructType(
@@ -347,40 +327,53 @@ def best_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout_table(spark, tune_value_model(spark, study_cells(spark, data_dir, split=True, folds=True)))
 
 
-SPREAD_SCHEMA = T.StructType(
-    [
-        T.StructField("feature", T.StringType(), False),
-        T.StructField("difference", T.DoubleType(), True),
-        T.StructField("fold_mean", T.DoubleType(), True),
-        T.StructField("fold_sd", T.DoubleType(), True),
-        T.StructField("fold_min", T.DoubleType(), True),
-        T.StructField("fold_max", T.DoubleType(), True),
-    ]
-)
-
-
 def coefficient_difference_spread(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
     """How much each all-star minus other difference moves when one training fold is left out.
 
-    The cohort models are refitted on the training rows without fold k, for each of the
-    five hash folds; per slot the report gives the difference on all training rows and
-    the mean, sample standard deviation, minimum and maximum over the refits.
+    The cohort models are fitted on all training rows (named -1 here) and on those without fold k, for
+    each of the hash folds; per slot the report gives the difference on all training rows and
+    the mean, sample standard deviation, minimum and maximum over the others.
     """
-    import statistics
-
     study = study_cells(spark, data_dir, split=True, folds=True)
-    train = study.select(training=True)
-
-    def differences(cells: DataFrame) -> list[float]:
-        fits = fit_by_group(cells, study.encoder, COHORT, values=list(COHORTS), label="shot_value", reg=REG, mix=0.0)
-        return [a - b for a, b in zip(fits[1].coefficients, fits[0].coefficients)]
-
-    full = differences(train)
-    per_fold = [differences(train.where(F.col(FOLD) != F.lit(k))) for k in range(folds)]
-    rows = []
-    for j, name in enumerate(study.encoder.feature_names):
-        values = [d[j] for d in per_fold]
-        rows.append(
-            (name, full[j], statistics.fmean(values), statistics.stdev(values), min(values), max(values))
-        )
-    return spark.createDataFrame(rows, SPREAD_SCHEMA)
+    sums = study_sums(study, [SPLIT, COHORT, FOLD]).where(SPLIT).withColumn("left_out", F.explode(other_folds(FOLD, folds, -1)))
+    fits = cut_lineage(fit_groups(add_up(sums, [COHORT, "left_out"]), REG).select(COHORT, "left_out", "fit"), "fold_fits")
+    present = {r[0] for r in fits.select(COHORT).distinct().collect()}
+    if present != set(COHORTS):
+        raise ValueError(f"cannot compare cohorts: only {sorted(present)} have training rows")
+    signed = F.when(F.col(COHORT) == COHORTS[0], F.col("coefficient")).otherwise(-F.col("coefficient"))
+    moved = fits.select(COHORT, "left_out", F.inline(F.arrays_zip("fit.slots", "fit.coefficients")).alias("slot", "coefficient"))
+    moved = moved.groupBy("slot", "left_out").agg(F.sum(signed).alias("difference"))
+    every = study.encoder.slots(spark).withColumn("left_out", F.explode(F.sequence(F.lit(-1), F.lit(folds - 1))))
+    # A slot that is constant in both cohorts has no coefficient, which counts as 0.
+    difference = F.coalesce("difference", F.lit(0.0))
+    found = every.join(moved, ["slot", "left_out"], "left").select("feature", "left_out", difference.alias("difference"))
+    in_fold = F.when(F.col("left_out") >= 0, F.col("difference"))
+    return found.groupBy("feature").agg(
+        F.max(F.when(F.col("left_out") < 0, F.col("difference"))).alias("difference"),
+        F.avg(in_fold).alias("fold_mean"), F.stddev_samp(in_fold).alias("fold_sd"), F.min(in_fold).alias("fold_min"), F.max(in_fold).alias("fold_max"),
+    )
+
+
+def fit_each(shots: DataFrame, group: str, reg: float = REG) -> DataFrame:
+    """One points model for each value of ``group``, however many there are: (group, feature, coefficient).
+
+    All models share the slots of all rows. A group has a row for each slot that differs among its rows
+    and one for its intercept. Rows are collapsed to counts before they are grouped, so a group with very
+    many rows is no larger than its distinct shots.
+    """
+    table = cut_lineage(cells(shots.where(F.col(group).isNotNull()), by=[group], labels=["shot_value"]), "group_cells")
+    encoder = CategoryEncoder.fit(table, weight="n")
+    fits = fit_groups(add_up(pair_sums(table, [group], encoder.set_slots(), F.col("shot_value"), F.col("n")), [group]), reg)
+    # The sums with the constant tell which slots are set in some rows only.
+    counts = F.map_from_entries(F.transform(F.filter("sums", lambda e: (e["i"] == CONSTANT) & (e["j"] >= 0)), lambda e: F.struct(e["j"], e["total"])))
+    slots = fits.select(group, "fit", counts.alias("counts")).select(
+        group, "counts", "fit.n_rows", F.inline(F.arrays_zip("fit.slots", "fit.coefficients")).alias("slot", "coefficient")
+    ).where(F.col("counts")[F.col("slot")] < F.col("n_rows"))
+    named = slots.join(broadcast_if_small(encoder.slots(shots.sparkSession).select("slot", "feature")), "slot")
+    intercepts = fits.select(group, F.lit(INTERCEPT_NAME).alias("feature"), F.col("fit.intercept").alias("coefficient"))
+    return named.select(group, "feature", "coefficient").union(intercepts)
+
+
+def player_value_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every player's own model of shot points: which shots pay off for whom."""
+    return fit_each(labelled_shots(spark, data_dir), "player_id")
