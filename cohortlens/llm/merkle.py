@@ -13,16 +13,15 @@ from collections.abc import Iterator
 from hashlib import sha256
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.operators.ranking import number_rows
 from cohortlens.session import broadcast_if_small, cut_lineage
 
 FAN = 16
 INNER_LEVELS = 3
 BLOCK = FAN**INNER_LEVELS
-# Bits of monotonically_increasing_id that number the rows of a task.
-ROW_BITS = 33
 
 
 def leaf_digest(fields: list[Column]) -> Column:
@@ -36,21 +35,6 @@ def parent_digest(nodes: str) -> str:
     return sha256(nodes.encode()).hexdigest()
 
 
-def number_rows(rows: DataFrame, order: list[str], name: str) -> DataFrame:
-    """Add ``at``, the place of each row from 0 in the order of some columns, without gaps.
-
-    The rows are sorted across all tasks; only the number of rows of each task is summed up.
-    """
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = cut_lineage(in_order.withColumn("at", F.monotonically_increasing_id()), name)
-    task = F.shiftright("at", ROW_BITS)
-    sizes = placed.groupBy(task.alias("task")).count()
-    before = F.sum("count").over(Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1))
-    starts = sizes.select("task", F.coalesce(before, F.lit(0)).alias("before"))
-    at = F.col("before") + F.col("at").bitwiseAND(F.lit(2**ROW_BITS - 1))
-    return placed.withColumn("task", task).join(F.broadcast(starts), "task").withColumn("at", at).drop("task", "before")
-
-
 def inner_nodes(leaves: list[str], size: int) -> list[list[str]]:
     """The leaves of a block and the levels above them, up to its top node.
 
