@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.session import broadcast_if_small
+from cohortlens.session import broadcast_if_small, cut_lineage
 
 
 def _w(weight: str | None) -> Column:
@@ -126,3 +126,42 @@ def prediction_totals(
         F.sum(F.col(predicted) * w).alias("predicted_points"),
         F.sum(F.col(label).cast("long") * w).cast("long").alias("actual_points"),
     )
+
+
+def threshold_metrics(scored: DataFrame, label: str = "shot_outcome", score: str = "probability", weight: str | None = None) -> DataFrame:
+    """One row that judges a score over all thresholds: both areas, the best F1 and a threshold that gives it.
+
+    ``roc_area`` is the share of pairs of a positive and a negative row in which the positive one scores
+    higher, ties counting half. ``precision_recall_area`` sums the recall gained at each distinct score,
+    from high to low, times the precision so far. Rows count as positive when their score exceeds
+    ``best_threshold``. Rows are first counted by score, so those of one score are never split, and scores are
+    then summed up in order across all tasks. Without positive rows all values are null, without negative
+    ones the first is.
+    """
+    positive = F.col(label) == 1
+    by_score = scored.where(F.col(score).isNotNull()).groupBy(F.col(score).cast("double").alias("score")).agg(
+        F.coalesce(F.sum(F.when(positive, _w(weight))), F.lit(0)).alias("hits"), F.coalesce(F.sum(F.when(~positive, _w(weight))), F.lit(0)).alias("misses")
+    )
+    falling = by_score.repartitionByRange(F.desc("score")).sortWithinPartitions(F.desc("score"))
+    placed = cut_lineage(falling.withColumn("task", F.spark_partition_id()), "scores")
+    # Sums of the tasks before, of which there are few, and of the scores before within a task.
+    tasks = placed.groupBy("task").agg(F.sum("hits").alias("task_hits"), F.sum("misses").alias("task_misses"), F.max("score").alias("task_score"))
+    before = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = tasks.select(
+        "task", F.coalesce(F.sum("task_hits").over(before), F.lit(0)).alias("hits_before"), F.coalesce(F.sum("task_misses").over(before), F.lit(0)).alias("misses_before"),
+        F.lead("task_score").over(Window.orderBy("task")).alias("next_task_score"),
+        F.sum("task_hits").over(Window.partitionBy()).alias("all_hits"), F.sum("task_misses").over(Window.partitionBy()).alias("all_misses"),
+    )
+    within = Window.partitionBy("task").orderBy(F.desc("score"))
+    steps = placed.join(F.broadcast(starts), "task").select(
+        "score", "hits", "misses", "all_hits", "all_misses",
+        (F.col("hits_before") + F.sum("hits").over(within)).alias("found"), (F.col("misses_before") + F.sum("misses").over(within)).alias("wrong"),
+        F.coalesce(F.lead("score").over(within), "next_task_score", F.col("score") - 1).alias("next_score"),
+    )
+    f1 = 2 * F.col("found") / (F.col("found") + F.col("wrong") + F.col("all_hits"))
+    best = F.max(F.struct(f1.alias("f1"), ((F.col("score") + F.col("next_score")) / 2).alias("threshold")))
+    return steps.where("all_hits > 0").agg(
+        F.try_divide(F.sum(F.col("misses") * (F.col("found") - F.col("hits") / 2)), F.max(F.col("all_hits") * F.col("all_misses").cast("double"))).alias("roc_area"),
+        F.sum(F.col("hits") / F.col("all_hits") * F.col("found") / (F.col("found") + F.col("wrong"))).alias("precision_recall_area"),
+        best["f1"].alias("best_f1"), best["threshold"].alias("best_threshold"),
+    )

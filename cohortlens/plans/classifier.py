@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators.features import FEATURE_COLUMNS, feature_rows
 from cohortlens.operators.metrics import classification_metrics as metrics_from_confusion
-from cohortlens.operators.metrics import confusion_counts
+from cohortlens.operators.metrics import confusion_counts, threshold_metrics
 from cohortlens.operators.models import FittedModel, fit_logistic, predicted_class, probability
 from cohortlens.plans.prepare import StudyCells, study_cells
 from cohortlens.sources.tables import RECORD_KEY, read_shots
@@ -75,6 +75,15 @@ def shot_make_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifier_report(study_cells(spark, data_dir, split=True))
 
 
+def classifier_threshold_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the classifier ranks all feature rows, and the threshold with the best F1."""
+    study = study_cells(spark, data_dir)
+    made = study.cells.where("shot_outcome = 1")
+    # Without any make there is nothing to fit, and no threshold.
+    score = F.lit(0.0) if made.isEmpty() else probability(study.encoder, _fit_all(study))
+    return threshold_metrics(study.cells.withColumn("probability", score), weight="n")
+
+
 def classifier_calibration(spark: SparkSession, data_dir: str, bands: int = 10) -> DataFrame:
     """Held-out made rate per predicted-probability band of the classifier fitted on training rows.
 

@@ -16,6 +16,7 @@ from cohortlens.operators.cohort import (
     select_cohort,
     unmatched_members,
 )
+from cohortlens.operators.similar_names import similar_names
 from cohortlens.plans.prepare import flagged_shots, labelled_shots
 from cohortlens.session import broadcast_if_small
 from cohortlens.sources.tables import RECORD_KEY, SHOT_COLUMNS, SHOT_KEY, read_roster, read_shots, read_teams
@@ -124,6 +125,14 @@ def unmatched_roster_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return unmatched_members(read_roster(spark, data_dir), read_shots(spark, data_dir))
 
 
+def misspelled_roster_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shooters whose names are one or two edits from a roster name that matches none exactly."""
+    shots = read_shots(spark, data_dir)
+    unmatched = unmatched_members(read_roster(spark, data_dir), shots).select("player")
+    found = similar_names(unmatched, shots.select("player_name"))
+    return found.select(F.col("name").alias("player"), F.col("other").alias("shooter_name"), "edits")
+
+
 def team_shot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts, makes and points per team, named from the teams table.
 

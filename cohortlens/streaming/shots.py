@@ -10,6 +10,8 @@ processing-time trigger.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -21,7 +23,7 @@ from cohortlens.operators.curate import upsert_latest
 from cohortlens.session import broadcast_if_small
 from cohortlens.sources.season_files import number_lines, parse_season_lines, stream_raw_lines, write_season_table
 from cohortlens.sources.tables import RECORD_KEY, SHOT_SCHEMA
-from cohortlens.streaming.changelog import batch_writer
+from cohortlens.streaming.changelog import batch_writer, read_latest
 
 INGEST_BATCH = "ingest_batch"
 
@@ -153,6 +155,29 @@ def closed_days(daily: DataFrame, loaded_until: Column, window_days: int = 7) ->
     return daily.where(utc_day_start_micros("game_day", window_days + 1) <= F.unix_micros(loaded_until))
 
 
+DAILY_COUNTS = "game_day date, attempts bigint, makes bigint"
+
+
+def published_days(spark: SparkSession, out: str) -> DataFrame:
+    """The final counts published so far; the table is made if there is none yet."""
+    spark.createDataFrame([], DAILY_COUNTS).write.mode("append").parquet(out)
+    return spark.read.schema(DAILY_COUNTS).parquet(out)
+
+
+def publish_closed_days(spark: SparkSession, log: str, out: str, loaded_until: datetime | None = None, window_days: int = 7) -> None:
+    """Append to ``out`` the final counts of all days that closed since the last call, each day once.
+
+    ``log`` is the change log of :func:`daily_outcomes_stream`. The caller vouches that all rows loaded
+    before ``loaded_until`` are in it; None stands for all rows that will ever come. What is published
+    never changes, and a call after a stop publishes only what is missing: the few new rows are one
+    file, which appears as a whole or not at all.
+    """
+    daily = read_latest(spark, log, ["game_day"], ["game_day", "attempts", "makes"])
+    closed = daily if loaded_until is None else closed_days(daily, F.lit(loaded_until), window_days)
+    new = closed.join(published_days(spark, out).select("game_day"), "game_day", "left_anti")
+    new.coalesce(1).write.mode("append").parquet(out)
+
+
 # ---- curation ------------------------------------------------------------------
 
 

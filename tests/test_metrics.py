@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 from cohortlens.operators.metrics import (
@@ -9,6 +10,7 @@ from cohortlens.operators.metrics import (
     confusion_counts,
     prediction_totals,
     regression_metrics,
+    threshold_metrics,
 )
 
 
@@ -60,3 +62,25 @@ def test_totals(spark):
     df = spark.createDataFrame([(1, 2, 1.5, 2), (1, 0, 0.5, 1)], "g int, shot_value int, prediction double, n long")
     t = prediction_totals(df, ["g"], weight="n").first()
     assert (t.predicted_points, t.actual_points) == (3.5, 4)
+
+
+@pytest.mark.parametrize("labels", ["mixed", "made", "missed"])
+def test_all_thresholds(spark, labels):
+    draw = np.random.default_rng(5)
+    score = np.round(draw.random(600), 2)
+    made = {"mixed": draw.random(600) < score, "made": score >= 0, "missed": score < 0}[labels].astype(int)
+    rows = spark.createDataFrame(list(zip(made.tolist(), score.tolist())), "shot_outcome int, probability double")
+    got = threshold_metrics(rows.repartition(5)).first()
+    if labels == "missed":
+        assert tuple(got) == (None,) * 4
+        return
+    f1 = lambda t: 2 * (made * (score > t)).sum() / ((score > t).sum() + made.sum())
+    hits, misses = score[made == 1], score[made == 0]
+    gained = [((hits == s).mean(), (hits >= s).sum() / (score >= s).sum()) for s in np.unique(score)]
+    assert got.precision_recall_area == pytest.approx(sum(r * p for r, p in gained))
+    assert got.best_f1 == pytest.approx(max(f1(t) for t in [-1, *score])) == pytest.approx(f1(got.best_threshold))
+    if labels == "made":
+        assert got.roc_area is None
+    else:
+        above, equal = (hits[:, None] > misses).mean(), (hits[:, None] == misses).mean()
+        assert got.roc_area == pytest.approx(above + equal / 2)
