@@ -33,6 +33,7 @@ from cohortlens.operators.models import (
     group_score,
 )
 from cohortlens.operators.moments import CONSTANT, add_up, fit_groups, pair_sums, tuning_errors
+from cohortlens.operators.resampling import resample
 from cohortlens.plans.prepare import FOLD, SPLIT, StudyCells, flagged_shots, labelled_shots, study_cells
 from cohortlens.session import broadcast_if_small, cut_lineage, work_path
 from cohortlens.sources.tables import RECORD_KEY
@@ -41,6 +42,8 @@ REG = 0.1
 COHORTS = (1, 0)
 PENALTIES = (0.1, 0.01, 0.001)
 MIXES = (0.0, 0.5, 1.0)
+# Enough for a standard error within some 3% and quantiles within an eighth of one.
+DRAWS = 500
 
 
 @dataclass(frozen=True)
@@ -287,8 +290,9 @@ def tune_value_model(spark: SparkSession, study: StudyCells, penalties=PENALTIES
         raise ValueError("cannot tune: there are no training rows in two folds")
     points = [(*point, sum(found) / len(errors)) for point, found in zip(grid, zip(*errors), strict=True)]
     best = min(points, key=lambda p: (p[2], -p[0], p[1]))
-    sides = add_up(train.select("i", "j", "total"), [], "train").crossJoin(add_up(sums.where(~F.col(SPLIT)), [], "test"))
-    held_out = tuning_errors(sides.where(F.size("test") > 0), [best[:2]]).select(F.col("rmse")[0].alias("rmse")).first()
+    side = lambda which: F.first(F.when(F.col(SPLIT) == which, F.col("sums")), ignorenulls=True)
+    sides = add_up(sums, [SPLIT]).agg(side(True).alias("train"), side(False).alias("test")).where("test is not null")
+    held_out = tuning_errors(sides, [best[:2]]).select(F.col("rmse")[0].alias("rmse")).first()
     held_out_rows = study.select(training=False).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     rows = [(*point, point == best) for point in points]
     return TuningResult(spark.createDataFrame(rows, TUNING_SCHEMA), best[0], best[1], held_out.rmse if held_out else None, int(held_out_rows))
@@ -354,6 +358,39 @@ def coefficient_difference_spread(spark: SparkSession, data_dir: str, folds: int
     )
 
 
+def difference_intervals(shots: DataFrame, unit: str = "game_id", draws: int = DRAWS) -> DataFrame:
+    """Each slot's all-star minus other difference with its standard error and 95% interval.
+
+    ``difference`` is that over all feature rows of ``shots``, which are labelled and flagged. The rest comes
+    from ``draws`` draws of whole units with replacement, on each of which both cohorts' models are fitted
+    again; draws without rows of a cohort do not count. All four are null if a cohort has no rows at all.
+    """
+    table = cut_lineage(cells(shots, by=[unit, COHORT], labels=["shot_value"]), "unit_cells")
+    encoder = CategoryEncoder.fit(table, weight="n")
+    slots = encoder.slots(shots.sparkSession).select("slot", "feature")
+    sums = pair_sums(table, [unit, COHORT], encoder.set_slots(), F.col("shot_value"), F.col("n"))
+    drawn = resample(sums, unit, [COHORT, "i", "j"], draws).where("total <> 0")
+    groups = add_up(drawn, [COHORT, "draw"]).where(F.exists("sums", lambda e: e["j"] == CONSTANT))
+    fits = cut_lineage(fit_groups(groups, REG).select(COHORT, "draw", "fit"), "draw_fits")
+    whole = fits.groupBy("draw").agg(F.count_distinct(COHORT).alias("cohorts")).where(F.col("cohorts") == len(COHORTS)).select("draw")
+    signed = F.when(F.col(COHORT) == COHORTS[0], F.col("coefficient")).otherwise(-F.col("coefficient"))
+    moved = fits.select(COHORT, "draw", F.inline(F.arrays_zip("fit.slots", "fit.coefficients")).alias("slot", "coefficient"))
+    moved = moved.groupBy("slot", "draw").agg(F.sum(signed).alias("difference"))
+    # Every slot has a difference in every draw: 0 where neither cohort's rows differ in it.
+    every = slots.withColumn("draw", F.explode(F.sequence(F.lit(0), F.lit(draws)))).join(F.broadcast(whole), "draw").join(moved, ["slot", "draw"], "left").withColumn("difference", F.coalesce("difference", F.lit(0.0)))
+    again = F.when(F.col("draw") > 0, F.col("difference"))
+    found = every.groupBy("slot").agg(
+        F.max(F.when(F.col("draw") == 0, F.col("difference"))).alias("difference"), F.stddev_samp(again).alias("standard_error"),
+        F.percentile(again, F.lit(0.025)).alias("low"), F.percentile(again, F.lit(0.975)).alias("high"),
+    )
+    return slots.join(found, "slot", "left").select("feature", "difference", "standard_error", "low", "high")
+
+
+def coefficient_difference_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How sure the headline differences are, by drawing games anew."""
+    return difference_intervals(flagged_shots(spark, data_dir))
+
+
 def fit_each(shots: DataFrame, group: str, reg: float = REG) -> DataFrame:
     """One points model for each value of ``group``, however many there are: (group, feature, coefficient).
 
