@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from hashlib import sha256
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -98,7 +99,8 @@ class Aligner:
     def tokens_a(self, text: str, data: bytes) -> tuple[np.ndarray, np.ndarray] | None:
         """Ids and ends of the byte-level tokens, or None if they don't spell the text."""
         encoded = self.byte_level.encode(text, add_special_tokens=False)
-        ids, spans = np.array(encoded.ids, np.int64), np.array(encoded.offsets, np.int64).reshape(-1, 2)
+        ids = np.array(encoded.ids, np.int64)
+        spans = np.fromiter(chain.from_iterable(encoded.offsets), np.int64, 2 * len(ids)).reshape(-1, 2)
         ends = spans[:, 1]
         # Tokens of one character all report that character: only the last ends with it.
         reported = np.append(spans[1:, 0] >= ends[:-1], True)[: len(ends)]
@@ -111,9 +113,9 @@ class Aligner:
     def tokens_b(self, text: str, data: bytes) -> tuple[np.ndarray, np.ndarray] | None:
         """The same for the pieces; the library puts the first space before the text itself."""
         pieces = self.pieces.encode(text[1:], return_type="proto", num_threads=1).pieces
-        found = np.array([(p.id, p.begin, p.end) for p in pieces], np.int64).reshape(-1, 3)
-        # Of a character given as bytes, only the last byte has a span.
-        return self._spelled(self.bytes_b, found[:, 0], found[:, 2] + 1, found[:, 2] > found[:, 1], data)
+        ids, ends = np.array([p.id for p in pieces], np.int64), np.array([p.end for p in pieces], np.int64)
+        # Spans follow each other. Of a character given as bytes, only the last byte has one.
+        return self._spelled(self.bytes_b, ids, ends + 1, np.diff(ends, prepend=0) > 0, data)
 
     @staticmethod
     def _spelled(vocabulary: pa.Array, ids: np.ndarray, ends: np.ndarray, reported: np.ndarray, data: bytes) -> tuple[np.ndarray, np.ndarray] | None:
@@ -205,8 +207,9 @@ def _align_slice(part: pa.RecordBatch, aligner: Aligner) -> list[pa.Array]:
         digests.append(sha256(written[:-1]).hexdigest() if k else "")
     links = np.frombuffer(b"".join([found[c].links for c in codes.tolist()]), np.int64)
     of_doc = np.repeat(doc, np.array([len(f.links) // 8 for f in found], np.int64)[codes])
-    order = np.lexsort((links, of_doc))
-    links, of_doc = links[order], of_doc[order]
+    # One sort of both: ids of pairs are below the number of all pairs.
+    pairs = len(aligner.bytes_a) * len(aligner.bytes_b)
+    of_doc, links = np.divmod(np.sort(of_doc * pairs + links), pairs)
     repeated = np.append(False, (links[1:] == links[:-1]) & (of_doc[1:] == of_doc[:-1]))[: len(links)]
     lists = []
     for which in (~repeated, repeated):
