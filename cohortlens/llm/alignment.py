@@ -28,7 +28,7 @@ from cohortlens.session import cut_lineage
 
 SLICE_BYTES = 1 << 20
 PACK_CHARS = 1 << 15
-REMEMBERED_BYTES = 64 << 20
+REMEMBERED_BYTES = 192 << 20
 # Memory of a remembered stretch besides its bytes.
 STRETCH_BYTES = 400
 # Most linked token pairs that are sent to every task, 17 bytes each.
