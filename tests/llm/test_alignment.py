@@ -17,7 +17,7 @@ TEXTS = [
     None, "", " ", "  ", "a ", "a  b ", " lead", "Plain words, twice: plain words!", "\n\n x\n  y", "tab\t tab", "\r\n a \r\n",
     "　x \x1c y  z", "漢字 𓀀 é", "é ﬁ ½", "a\x00b c", "▁x", "foo ▁ bar", "<|endoftext|> <s> <0x41>", "x" * 3000, "😀" * 50 + " 😀",
     "Plain words, twice: plain words!", "long " * 40_000,
-]
+]
 
 
 @pytest.fixture(scope="module")
