@@ -16,9 +16,10 @@ from cohortlens.operators.cohort import (
     select_cohort,
     unmatched_members,
 )
+from cohortlens.operators.history import totals_as_known, with_periods
 from cohortlens.operators.similar_names import similar_names
 from cohortlens.plans.prepare import flagged_shots, labelled_shots
-from cohortlens.session import broadcast_if_small
+from cohortlens.session import broadcast_if_small, cut_lineage
 from cohortlens.sources.tables import RECORD_KEY, SHOT_COLUMNS, SHOT_KEY, read_roster, read_shots, read_teams
 
 
@@ -275,3 +276,15 @@ def roster_match_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     loosely (trailing spaces, accents, '?', a stray trailing capital), to repair the roster
     while the flag itself stays exact."""
     return match_candidates(read_roster(spark, data_dir), read_shots(spark, data_dir))
+
+
+def season_totals_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each season's shots, makes and points as they stood at every month's start.
+
+    Explains past reports, which later corrections and late records have changed since.
+    """
+    shots = labelled_shots(spark, data_dir).select(*RECORD_KEY, "season_1", F.col("shot_outcome").alias("makes"), F.col("shot_value").alias("points"))
+    versions = cut_lineage(with_periods(shots, SHOT_KEY), "shot_versions")
+    return totals_as_known(versions, ["season_1"], ["makes", "points"]).select(
+        "as_of", "season_1", F.col("known").alias("shots"), "makes", "points"
+    )
