@@ -406,4 +406,42 @@ REFERENCE_SQL: dict[str, str] = {
                CAST(sum(ai) AS BIGINT) AS after_miss, CAST(sum(mi) AS BIGINT) AS makes_after_miss,
                sum(expected) AS expected_makes_after_make
         FROM g GROUP BY player_id HAVING sum(am + ai) > 0""",
+    "season_totals_as_known": f"""
+        WITH v AS (
+            SELECT DISTINCT game_id, game_event_id, season_1, make_timestamp(epoch_us(loaded_at)) AS since, {_LABELS}
+            FROM shot_attempts
+        ),
+        months AS (
+            SELECT unnest(generate_series(date_trunc('month', min(since)) + INTERVAL 1 MONTH,
+                                          date_trunc('month', max(since)) + INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS t
+            FROM v
+        ),
+        known AS (
+            SELECT t, season_1, shot_outcome, shot_value FROM months JOIN v ON since < t
+            QUALIFY row_number() OVER (PARTITION BY t, game_id, game_event_id ORDER BY since DESC) = 1
+        )
+        SELECT CAST(t AS DATE) AS as_of, season_1, count(*) AS shots, CAST(sum(shot_outcome) AS BIGINT) AS makes,
+               CAST(sum(shot_value) AS BIGINT) AS points
+        FROM known GROUP BY t, season_1""",
+    "allstar_lookalikes": f"""
+        WITH {_FEATURE_ROWS},
+        c AS (
+            SELECT player_id, action_type, zone_name, zone_range, count(*)::DOUBLE AS n,
+                   player_id IN (SELECT player_id FROM allstar_selections) AS star
+            FROM fr GROUP BY ALL
+        ),
+        size AS (SELECT player_id, star, sum(n) AS attempts, sum(n * n) AS squares FROM c GROUP BY ALL),
+        pairs AS (
+            SELECT a.player_id, b.player_id AS known, sum(a.n * b.n) AS product
+            FROM c a JOIN c b USING (action_type, zone_name, zone_range) WHERE NOT a.star AND b.star GROUP BY ALL
+        ),
+        s AS (
+            SELECT p.player_id, known, product / sqrt(a.squares * b.squares) AS similarity
+            FROM pairs p JOIN size a ON a.player_id = p.player_id JOIN size b ON b.player_id = known
+        ),
+        best AS (SELECT player_id, max(similarity) AS similarity FROM s GROUP BY player_id)
+        SELECT size.player_id, CAST(attempts AS BIGINT) AS attempts,
+               (SELECT min(known) FROM s WHERE s.player_id = size.player_id AND s.similarity >= best.similarity - 1e-9) AS most_alike,
+               coalesce(best.similarity, 0) AS similarity
+        FROM size LEFT JOIN best USING (player_id) WHERE NOT star""",
 }

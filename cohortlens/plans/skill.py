@@ -6,14 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.labels import with_labels
+from cohortlens.operators.alike import most_alike
 from cohortlens.operators.cohort import COHORT
 from cohortlens.operators.curate import latest_per_key
+from cohortlens.operators.effects import fit_effects
 from cohortlens.operators.features import FEATURE_COLUMNS, CategoryEncoder, cells, feature_rows
 from cohortlens.operators.models import fit_linear, linear_score
+from cohortlens.operators.ranking import number_rows
 from cohortlens.plans.prepare import flagged_shots, labelled_shots
 from cohortlens.plans.value_models import REG
-from cohortlens.session import cut_lineage, work_path
-from cohortlens.sources.tables import read_selections, read_shots
+from cohortlens.session import broadcast_if_small, cut_lineage, work_path
+from cohortlens.sources.tables import read_selections, read_shots, read_teams
 
 # A spot's figures cover the cells up to this many feet away in both directions.
 REACH = 2
@@ -120,13 +123,79 @@ def streak_shooting(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def expected_points(rows: DataFrame) -> Column:
+    """The points that one model over all players' feature rows expects of a shot."""
+    kinds = cut_lineage(cells(rows, labels=["shot_value"]), "shot_kinds")
+    encoder = CategoryEncoder.fit(kinds, weight="n")
+    return linear_score(encoder, fit_linear(kinds, encoder, "shot_value", reg=REG))
+
+
 def player_points_over_expected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's points beyond what one model for all players expects of the same shots."""
     rows = feature_rows(labelled_shots(spark, data_dir))
-    kinds = cut_lineage(cells(rows, labels=["shot_value"]), "shot_kinds")
-    encoder = CategoryEncoder.fit(kinds, weight="n")
-    expected = linear_score(encoder, fit_linear(kinds, encoder, "shot_value", reg=REG))
     players = rows.groupBy("player_id").agg(
-        F.count("*").alias("attempts"), F.sum("shot_value").cast("long").alias("points"), F.sum(expected).alias("expected_points")
+        F.count("*").alias("attempts"), F.sum("shot_value").cast("long").alias("points"), F.sum(expected_points(rows)).alias("expected_points")
     )
     return players.withColumn("points_over_expected", F.col("points") - F.col("expected_points"))
+
+
+def selected_season_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points over expected per shot of each all-star, in seasons with a selection against the others.
+
+    Shots are summed up by player and season before they meet the selections.
+    """
+    rows = feature_rows(labelled_shots(spark, data_dir))
+    seasons = rows.groupBy("player_id", F.col("season_1").alias("year")).agg(
+        F.count("*").alias("n"), F.sum(F.col("shot_value") - expected_points(rows)).alias("over")
+    )
+    selections = read_selections(spark, data_dir).distinct()
+    stars = seasons.join(selections.select("player_id").distinct(), "player_id", "left_semi")
+    stars = stars.join(selections.withColumn("selected", F.lit(True)), ["player_id", "year"], "left")
+    selected = F.coalesce("selected", F.lit(False))
+    total = lambda c, condition: F.sum(F.when(condition, F.col(c)).otherwise(0))
+    players = stars.groupBy("player_id").agg(
+        total("n", selected).alias("attempts_selected"), total("n", ~selected).alias("attempts_other"),
+        F.try_divide(total("over", selected), total("n", selected)).alias("over_expected_selected"),
+        F.try_divide(total("over", ~selected), total("n", ~selected)).alias("over_expected_other"),
+    )
+    return players.withColumn("lift", F.col("over_expected_selected") - F.col("over_expected_other"))
+
+
+def allstar_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every other player, the all-star who takes the most similar mix of shots."""
+    counts = feature_rows(read_shots(spark, data_dir)).groupBy("player_id", *FEATURE_COLUMNS).agg(F.count("*").alias("n"))
+    counts = cut_lineage(counts, "player_kinds")
+    kinds = number_rows(counts.select(*FEATURE_COLUMNS).distinct(), list(FEATURE_COLUMNS), "shot_kinds")
+    stars = read_selections(spark, data_dir).select("player_id", F.lit(True).alias("is_known")).distinct()
+    counts = counts.join(kinds, list(FEATURE_COLUMNS)).join(stars, "player_id", "left")
+    found = most_alike(counts.select(
+        F.col("player_id").alias("member"), F.col("at").alias("kind"), "n", F.coalesce("is_known", F.lit(False)).alias("is_known")
+    ))
+    return found.select(F.col("member").alias("player_id"), "attempts", "most_alike", "similarity")
+
+
+def with_defence(shots: DataFrame, teams: DataFrame) -> DataFrame:
+    """Add ``defence``: the game's other team, null unless the shooter's team is exactly one of both."""
+    shots = shots.join(broadcast_if_small(teams.select("team_id", "abbreviation")), "team_id", "left")
+    own, home, away = F.col("abbreviation"), F.col("home_team"), F.col("away_team")
+    defence = F.when((own == home) & (own != away), away).when((own == away) & (own != home), home)
+    return shots.withColumn("defence", defence).drop("abbreviation")
+
+
+def shooter_and_defence_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each shooter and each defence adds to a shot's points, beside the kind of shot."""
+    shots = with_defence(labelled_shots(spark, data_dir), read_teams(spark, data_dir))
+    faced = cut_lineage(cells(shots, by=["player_id", "defence"], labels=["shot_value"]), "faced_shots")
+    encoder = CategoryEncoder.fit(faced, weight="n")
+    faced = faced.filter("defence is not null")
+    defences = CategoryEncoder.fit(faced, ["defence"], weight="n")
+    if not defences.labels[0]:
+        return spark.createDataFrame([], "role string, member string, attempts bigint, effect double")
+    slots = F.concat(encoder.set_slots(), F.array(defences.index_expr("defence") + encoder.n_slots))
+    fit = fit_effects(faced, "player_id", slots, F.col("shot_value"), F.col("n"), REG)
+    teams = [
+        ("defence", defences.labels[0][slot - encoder.n_slots], round(n), float(effect))
+        for slot, n, effect in zip(fit.slots, fit.n_rows, fit.effects, strict=True) if slot >= encoder.n_slots
+    ]
+    shooters = fit.members.select(F.lit("shooter").alias("role"), F.col("player_id").cast("string").alias("member"), F.col("n_rows").alias("attempts"), "effect")
+    return shooters.unionByName(spark.createDataFrame(teams, shooters.schema))
