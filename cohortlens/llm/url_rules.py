@@ -53,41 +53,54 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def file_rules(rules: list[UrlRule], counts: dict[str, int]) -> dict[str, list[int]]:
+    """The places of the rules in the list under each rule's rarest token, or ``""`` for one without tokens."""
+    index: dict[str, list[int]] = defaultdict(list)
+    for i, rule in enumerate(rules):
+        index[min(rule.tokens, key=lambda t: (counts.get(t, 0), t), default="")].append(i)
+    return dict(index)
+
+
+def count_tokens(parts: DataFrame, rules: list[UrlRule]) -> dict[str, int]:
+    """How many URLs have each token of the rules. The rules' tokens are joined as a table."""
+    spark, literal = parts.sparkSession, sorted({t for r in rules for t in r.tokens})
+    if not literal:
+        return {}
+    tokens = F.array_distinct(F.regexp_extract_all(F.concat_ws("/", "host", "path"), F.lit(TOKEN.pattern), F.lit(0)))
+    wanted = spark.createDataFrame(pd.DataFrame({"token": literal}))
+    seen = parts.select(F.explode(tokens).alias("token")).join(F.broadcast(wanted), "token", "left_semi")
+    return {r.token: r["count"] for r in seen.groupBy("token").count().collect()}
+
+
 def judge_urls(pages: DataFrame, rules: list[UrlRule], url: str = "url", default: str = "allow") -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to every row.
 
     The longest fitting rule wins, of equally long ones the first in the list; without any, ``rule``
     is null and the verdict is ``default``. Null URLs and those without ``://`` have an empty host
-    and path. Columns with these four names are replaced. The rules come from the caller's list
-    and travel with the task code, as a filter list of any practical size does.
+    and path. Columns with these four names are replaced, all others stay. The caller's list is broadcast
+    once with its index, so the plan is the same for any number of rules; a rule is compiled when a
+    task's URLs first fetch it.
     """
     parts = pages.drop("host", "path", "rule", "verdict").withColumns({"host": host_of(F.col(url)), "path": path_of(F.col(url))})
-    literal = sorted({t for r in rules for t in r.tokens})
-    tokens = F.array_distinct(F.regexp_extract_all(F.concat_ws("/", "host", "path"), F.lit(TOKEN.pattern), F.lit(0)))
-    counts = {}
-    if literal:
-        seen = parts.select(F.explode(F.array_intersect(tokens, F.array(*map(F.lit, literal)))).alias("token"))
-        counts = {r.token: r["count"] for r in seen.groupBy("token").count().collect()}
-    index: dict[str, list[int]] = defaultdict(list)
     ranked = sorted(rules, key=lambda r: -len(r.name))  # stable: equal lengths keep their order
-    for i, rule in enumerate(ranked):
-        index[min(rule.tokens, key=lambda t: (counts.get(t, 0), t), default="")].append(i)
-    patterns, names = [r.pattern for r in ranked], [r.name for r in ranked]
+    shared = pages.sparkSession.sparkContext.broadcast((ranked, file_rules(ranked, count_tokens(parts, ranked))))
+    compiled: dict[int, re.Pattern] = {}
+
+    @F.pandas_udf("name string, verdict string")
+    def first_rule(host: pd.Series, path: pd.Series) -> pd.DataFrame:
+        listed, index = shared.value
 
-    @F.pandas_udf("int")
-    def first_rule(host: pd.Series, path: pd.Series) -> pd.Series:
-        compiled = [re.compile(p) for p in patterns]
+        def fits(i: int, text: str) -> bool:
+            if i not in compiled:
+                compiled[i] = re.compile(listed[i].pattern)
+            return compiled[i].match(text) is not None
 
-        def find(text: str) -> int | None:
+        def find(text: str) -> tuple[str | None, str]:
             candidates = sorted(i for t in {"", *TOKEN.findall(text)} for i in index.get(t, ()))
-            return next((i for i in candidates if compiled[i].match(text)), None)
+            rule = next((listed[i] for i in candidates if fits(i, text)), None)
+            return (rule.name, rule.verdict) if rule else (None, default)
 
-        return (host + "/" + path).map(find).astype("Int32")
+        return pd.DataFrame([find(text) for text in host + "/" + path], columns=["name", "verdict"])
 
-    chosen = parts.withColumn("_rule", first_rule("host", "path"))
-    if not rules:
-        return parts.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(default)})
-    return chosen.withColumns({
-        "rule": F.get(F.array(*map(F.lit, names)), F.col("_rule")),
-        "verdict": F.coalesce(F.get(F.array(*[F.lit(r.verdict) for r in ranked]), F.col("_rule")), F.lit(default)),
-    }).drop("_rule")
+    judged = parts.withColumn("rule", first_rule("host", "path"))
+    return judged.withColumns({"rule": F.col("rule.name"), "verdict": F.col("rule.verdict")})

@@ -20,14 +20,14 @@ URLS = [
 ]
 
 
-def expected(url):
+def expected(url, rules=RULES):
     host, path = "", ""
     if url and "://" in url:
         rest = url.split("://", 1)[1]
         cut = min([rest.index(c) for c in "/?#" if c in rest], default=len(rest))
         host = "".join(c.lower() if "A" <= c <= "Z" else c for c in rest[:cut])
         path = rest[cut:].split("?")[0].split("#")[0]
-    fits = [r for r in RULES if ("." + host).endswith("." + r.host) and path.startswith(r.path)]
+    fits = [r for r in rules if ("." + host).endswith("." + r.host) and path.startswith(r.path)]
     best = max(fits, key=lambda r: len(r.name), default=None)
     return url, host, path, best and best.name, best.verdict if best else "allow"
 
@@ -43,3 +43,15 @@ def test_no_rules_or_rows(spark):
     pages = spark.createDataFrame([("http://a/",)], "url string")
     assert [tuple(r) for r in judge_urls(pages, [], default="block").collect()] == [("http://a/", "a", "/", None, "block")]
     assert judge_urls(pages.limit(0), RULES).count() == 0
+
+
+def test_long_list_and_long_urls(spark):
+    """100,000 rules on nested hosts and paths; working names of the input stay."""
+    rules = [UrlRule("block" if n % 3 else "allow", f"h{n % 50_000}.example", f"/p{n % 7}" if n < 50_000 else "/") for n in range(100_000)]
+    urls = [f"https://www.h{n * 97}.example/p{n % 7}/x" for n in range(40)] + ["http://h5.example/" + "a/" * 500_000, "http://example/"]
+    pages = spark.createDataFrame([(u, 1) for u in urls], "url string, _rule int")
+    judged = judge_urls(pages, rules)
+    assert len(judged._jdf.queryExecution().optimizedPlan().toString()) < 10_000
+    found = {tuple(r) for r in judged.select("url", "host", "path", "rule", "verdict").collect()}
+    assert found == {expected(u, rules) for u in urls}
+    assert judged.filter("_rule = 1").count() == len(urls)
