@@ -1,7 +1,7 @@
 """Exact duplicates by recipes of content-defined chunks.
 
 Texts are compared without white space. Each is cut into chunks at places that its own content
-sets, so equal passages give equal chunks wherever they stand. Chunks are deduplicated once, which
+sets, so equal texts give equal chunks, and so do equal passages once their cuts fall in step. Chunks are deduplicated once, which
 also proves that an identifier stands for one chunk only; from then on a text is its list of chunk
 identifiers, and texts are equal when these lists are. Long texts move at most once, as chunks.
 """
