@@ -58,10 +58,12 @@ def find_copies(
     )
     # ~id falls as the id grows, so the largest pair has the most characters and the smallest id.
     groups = recipes.groupBy("recipe").agg(
-        F.max(F.struct("n_points", F.bitwise_not("doc_id").alias("order"))).alias("best"), F.count("*").alias("group_size")
+        F.max(F.struct("n_points", F.bitwise_not("doc_id").alias("order"))).alias("best"), F.count("*").alias("size")
     )
-    keep_id = F.bitwise_not("best.order")
-    return recipes.join(groups, "recipe").select(
-        F.col("doc_id").alias(doc_id), keep_id.alias("keep_id"), "group_size",
+    # Written first, so that the join can split a group that holds much of the corpus.
+    groups = cut_lineage(groups.filter("size > 1"), "groups")
+    keep_id = F.when(F.col("size").isNull(), F.col("doc_id")).otherwise(F.bitwise_not("best.order"))
+    return recipes.join(groups, "recipe", "left").select(
+        F.col("doc_id").alias(doc_id), keep_id.alias("keep_id"), F.coalesce("size", F.lit(1)).cast("long").alias("group_size"),
         F.col("doc_id").eqNullSafe(keep_id).alias("kept"), "text_sha256",
     )

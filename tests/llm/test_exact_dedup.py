@@ -50,3 +50,9 @@ def test_repeated_rows_and_empty_table(spark):
         (1, 1, 3, True), (1, 1, 3, True), (2, 1, 3, False)
     ]
     assert find_copies(docs.limit(0)).count() == 0
+
+
+def test_rows_without_an_id(spark):
+    docs = spark.createDataFrame([(None, "a"), (None, "b"), (4, "b")], "doc_id long, text string")
+    found = sorted((r.doc_id or 0, r.keep_id or 0, r.group_size, r.kept) for r in find_copies(docs).collect())
+    assert found == [(0, 0, 1, True), (0, 4, 2, False), (4, 4, 2, True)]
