@@ -83,6 +83,15 @@ def common_start(a: Column, b: Column) -> Column:
     return F.when(differ == 0, F.size(a)).otherwise(differ - 1).cast("int")
 
 
+def first_places(places: DataFrame, key: str, *fields: str) -> DataFrame:
+    """The first place (``source``) of every key that has several.
+
+    Written as a table, so that a join with it can split a key that holds much of the corpus.
+    """
+    firsts = places.groupBy(key).agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first", *fields)).alias("source"))
+    return cut_lineage(firsts.filter("n > 1").drop("n"), "firsts")
+
+
 def repeated_runs(docs: DataFrame, unit_words: int = 25, sure_words: int = 50) -> DataFrame:
     """Runs of lines (``doc_id``, ``first``, ``last``) that an earlier place in the corpus has too."""
 
@@ -98,10 +107,9 @@ def repeated_runs(docs: DataFrame, unit_words: int = 25, sure_words: int = 50) -
             columns = zip(*rows) if rows else [[]] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
-    marks = cut_lineage(docs.select("doc_id", "text").mapInArrow(run, FINGERPRINT), "fingerprints")
-    firsts = marks.groupBy("unit").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "before", "after")).alias("source"))
+    marks = cut_lineage(docs.filter("doc_id is not null").select("doc_id", "text").mapInArrow(run, FINGERPRINT), "fingerprints")
     later = (F.col("doc_id") != F.col("source.doc_id")) | (F.col("first") != F.col("source.first"))
-    repeated = marks.join(firsts.filter("n > 1").drop("n"), "unit").select(
+    repeated = marks.join(first_places(marks, "unit", "before", "after"), "unit").select(
         "doc_id",
         later.alias("later"),
         (F.col("first") - common_start(F.col("before"), F.col("source.before"))).alias("first"),
@@ -110,8 +118,7 @@ def repeated_runs(docs: DataFrame, unit_words: int = 25, sure_words: int = 50) -
     )
     repeated = cut_lineage(repeated, "repeated")
     stretches = repeated.select("doc_id", F.inline("stretches").alias("stretch", "first", "last"))
-    firsts = stretches.groupBy("stretch").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first")).alias("source"))
-    copies = stretches.join(firsts.filter("n > 1").drop("n"), "stretch").filter(later)
+    copies = stretches.join(first_places(stretches, "stretch"), "stretch").filter(later)
     return repeated.filter("later").select("doc_id", "first", "last").union(copies.select("doc_id", "first", "last"))
 
 
@@ -119,26 +126,30 @@ def remove_repeated_runs(docs: DataFrame, unit_words: int = 25, sure_words: int
     """Delete runs of lines that repeat an earlier run, by document id and then by line.
 
     Every repeated run of at least ``sure_words`` words is found, none with fewer than
-    ``unit_words``; blank lines at its ends may stay. Lines are equal if they are but for white space at their ends. The first copy of a line
-    always stays. Returns all rows and columns, with the text shortened, and ``removed_lines``, the
-    number of lines deleted, in place of any column of that name. Null texts stay null; a text may
-    become empty. Ids must be distinct and not null.
+    ``unit_words``; blank lines at its ends may stay. Lines are equal if they are but for white space
+    at their ends. The first copy of a line always stays. Returns all rows and columns, with the text
+    shortened, and ``removed_lines``, the number of lines deleted, in place of any column of that name.
+    Null texts stay null; a text may become empty. A repeated row loses what one such row would lose.
+    Rows without an id stay as they are and are no copy's first place. Different texts must have
+    different ids.
     """
     rows = docs.drop("removed_lines")
     runs = repeated_runs(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")), unit_words, sure_words)
-    gone = runs.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("first", "last"))).alias("_runs"))
+    gone = runs.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("first", "last"))).alias("runs"))
 
     def new_lines(run: Column, i: Column) -> Column:
         """The lines of a run that the run before it does not have."""
-        start = F.greatest(run["first"], F.get("_runs", i - 1)["last"] + 1)
+        start = F.greatest(run["first"], F.get("runs", i - 1)["last"] + 1)
         return F.when(start <= run["last"], F.sequence(start, run["last"])).otherwise(F.array().cast("array<int>"))
 
-    merged = gone.select(F.col("doc_id").alias("_id"), F.array_distinct(F.flatten(F.transform("_runs", new_lines))).alias("_gone"))
+    merged = gone.select("doc_id", F.array_distinct(F.flatten(F.transform("runs", new_lines))).alias("gone"))
 
-    lines = F.split(F.col(text), "\n", -1)
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone"))
+    # Columns are taken from their own side of the join, whatever the names in ``docs``.
+    whole, removed = rows[f"`{text}`"], merged["gone"]
+    lines = F.split(whole, "\n", -1)
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
     short = F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
-    return rows.join(merged, F.col(doc_id) == F.col("_id"), "left").select(
-        *[F.when(F.col("_gone").isNull(), F.col(text)).otherwise(short).alias(text) if c == text else F.col(f"`{c}`") for c in rows.columns],
-        F.coalesce(F.size("_gone"), F.lit(0)).alias("removed_lines"),
+    return rows.join(merged, rows[f"`{doc_id}`"] == merged["doc_id"], "left").select(
+        *[F.when(removed.isNull(), whole).otherwise(short).alias(text) if c == text else rows[f"`{c}`"] for c in rows.columns],
+        F.coalesce(F.size(removed), F.lit(0)).alias("removed_lines"),
     )

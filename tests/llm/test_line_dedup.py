@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from cohortlens.llm.line_dedup import remove_repeated_runs
+from cohortlens.llm.line_dedup import remove_repeated_runs, repeated_runs
 
 
 def invented_lines(draw, n, words):
@@ -68,10 +68,42 @@ def test_runs_go_whatever_surrounds_the_first_copies_of_their_lines(spark):
         assert clean(spark, rows)[3] == ("end", 2)
 
 
-def test_no_word_of_a_long_repeated_run_stays(spark):
+def frequent_lines():
     draw = random.Random(8)
     pool = [line for words in (1, 4, 11, 26, 40) for line in invented_lines(draw, 3, words)] + [""]
-    rows = [(i, "\n".join(draw.choices(pool, k=draw.randrange(1, 14)))) for i in range(400)]
+    return [(i, "\n".join(draw.choices(pool, k=draw.randrange(1, 14)))) for i in range(400)]
+
+
+def test_only_runs_with_an_earlier_copy_go(spark):
+    rows = frequent_lines()
+    first_place = {}
+    for i, text in rows:
+        lines = text.split("\n")
+        for lo in range(len(lines)):
+            for hi in range(lo + 1, len(lines) + 1):
+                first_place.setdefault(tuple(lines[lo:hi]), (i, lo))
+    texts, runs = dict(rows), repeated_runs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(runs) > 200
+    for r in runs:
+        run = tuple(texts[r.doc_id].split("\n")[r.first : r.last + 1])
+        assert first_place[run] < (r.doc_id, r.first)
+        assert len(" ".join(run).split()) >= 25
+
+
+def test_repeated_rows_missing_ids_and_clashing_names(spark):
+    line, end = invented_lines(random.Random(9), 2, 60)
+    rows = [(None, line), (1, line), (2, f"{line}\n{end}"), (2, f"{line}\n{end}"), (3, end), (None, end)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    names = ["gone", "_gone", "_id", "runs", "first", "a.b"]
+    found = remove_repeated_runs(docs.select("*", *[F.lit(n).alias(n) for n in names]))
+    assert found.columns == ["doc_id", "text", *names, "removed_lines"]
+    want = [(None, line, 0), (None, end, 0), (1, line, 0), (2, end, 1), (2, end, 1), (3, "", 1)]
+    key = lambda r: (r[0] or 0, r[1])
+    assert sorted(map(tuple, found.collect()), key=key) == sorted(((i, t, *names, n) for i, t, n in want), key=key)
+
+
+def test_no_word_of_a_long_repeated_run_stays(spark):
+    rows = frequent_lines()
     seen, long_runs = set(), 0
     found = clean(spark, rows)
     for i, text in rows:
