@@ -8,16 +8,24 @@ from pyspark.sql import functions as F
 from cohortlens.session import cut_lineage
 
 
+def smallest_neighbours(links: DataFrame) -> DataFrame:
+    """Every ``a`` with its smallest ``b``, as ``m``.
+
+    Written as a table, so that a join with it can split a node that has much of all links.
+    """
+    return cut_lineage(links.groupBy("a").agg(F.min("b").alias("m")), "smallest")
+
+
 def large_star(links: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest of the node and its neighbours."""
     both = links.union(links.select("b", "a"))
-    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    least = smallest_neighbours(both).select("a", F.least("a", "m").alias("m"))
     return both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).filter("a <> b")
 
 
 def small_star(links: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of these."""
-    least = links.groupBy("a").agg(F.min("b").alias("m"))
+    least = smallest_neighbours(links)
     moved = links.join(least, "a").filter("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return moved.union(least)
 

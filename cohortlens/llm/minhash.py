@@ -167,7 +167,8 @@ def loose_families(compared: DataFrame) -> tuple[DataFrame, DataFrame]:
     Members have ``pivot``, ``id``, ``size``, ``core`` (how many shingles of the core they have) and
     ``linked``; the second table has a row of ``pivot``, ``id`` and ``shingle`` for each rare shingle.
     """
-    loose = compared.join(compared.filter("not linked").select("a").distinct(), "a", "left_semi")
+    pivots = cut_lineage(compared.filter("not linked").select("a").distinct(), "pivots")
+    loose = compared.join(broadcast_if_small(pivots), "a", "left_semi")
     loose = loose.select(F.col("a").alias("pivot"), F.col("b").alias("id"), "size", "common", "linked", "extra")
     extra = loose.select("pivot", "id", F.explode("extra").alias("shingle"))
     often = extra.groupBy("pivot", "shingle").count().filter(F.col("count") > CORE_MEMBERS)
@@ -215,8 +216,10 @@ def find_near_copies(docs: DataFrame, like: Similarity = Similarity(), doc_id: s
     of ``like.words`` words, or its whole word sequence if that is shorter. Two texts are linked if
     the Jaccard similarity of their sets reaches ``like.percent``. Returns for every row its id,
     ``n_shingles``, ``component_id`` (the smallest id that links lead to, itself included) and
-    ``kept`` (whether the row is that one). Null and empty texts are linked with nothing. Ids must be
-    distinct and not null; other columns are ignored.
+    ``kept`` (whether the row is that one). Null and empty texts are linked with nothing. A repeated row
+    gets what one such row would get. A row without an id can join the group of a row with the same
+    set only, and is kept if there is none. Different texts must have different ids; other columns
+    are ignored.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     signed = cut_lineage(sign_documents(docs, like), "signatures")
@@ -249,5 +252,5 @@ def find_near_copies(docs: DataFrame, like: Similarity = Similarity(), doc_id: s
     joined = signed.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("digest")).alias("digest"))
     component_id = F.coalesce("component_id", "doc_id")
     return joined.join(component, "digest", "left").select(
-        F.col("doc_id").alias(doc_id), "n_shingles", component_id.alias("component_id"), (F.col("doc_id") == component_id).alias("kept")
+        F.col("doc_id").alias(doc_id), "n_shingles", component_id.alias("component_id"), F.col("doc_id").eqNullSafe(component_id).alias("kept")
     )

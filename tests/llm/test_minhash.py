@@ -64,6 +64,16 @@ def test_matches_brute_force(spark, size, percent):
     assert sorted(map(tuple, found.collect())) == expected(rows, size, percent)
 
 
+def test_repeated_rows_and_missing_ids(spark):
+    words = [f"w{k}" for k in range(60)]
+    text, near = " ".join(words), " ".join([*words[:59], "other"])
+    rows = [(3, text), (3, text), (5, near), (5, near), (None, text), (None, "a text of its own"), (None, None)]
+    found = find_near_copies(spark.createDataFrame(rows, "doc_id long, text string"), Similarity(3, 85))
+    assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in found.collect()) == [
+        (0, 0, True), (0, 0, True), (0, 3, False), (3, 3, True), (3, 3, True), (5, 3, False), (5, 3, False)
+    ]
+
+
 def test_empty_table(spark):
     assert find_near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
