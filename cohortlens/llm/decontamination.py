@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.words import split_words, text_slices
+from cohortlens.session import cut_lineage
 
 # Items that one index holds; a larger benchmark gets several, used one after the other.
 INDEX_ITEMS = 20_000
@@ -58,21 +59,31 @@ class Item:
         return cls(item_id, words_of(parts[1] if parts else text), words_of(parts[2]) if parts else [])
 
 
+@dataclass
+class Totals:
+    """What BM25 weights need to know of the whole benchmark."""
+
+    items: int
+    mean_words: float
+    most_words: int
+
+
 class ItemIndex:
-    """BM25 weights of the items' terms, divided by each item's threshold, so a score of 1 is enough."""
-
-    def __init__(self, items: list[Item], run_words: int, least: float):
-        self.items, self.run_words, self.least = items, run_words, least
-        bags = [Counter(i.question + i.answer) for i in items]
-        lengths = np.array([sum(b.values()) for b in bags])
-        self.passage = int(lengths.max())
-        frequency = Counter(t for b in bags for t in b)
+    """BM25 weights of the items' terms, divided by each item's threshold, so a score of 1 is enough.
+
+    ``items`` may be a part of the benchmark. ``totals`` and ``frequency``, the number of items that have
+    a term, are those of the whole benchmark, so scores do not depend on how it is divided.
+    """
+
+    def __init__(self, items: list[Item], totals: Totals, frequency: dict[str, int], run_words: int, least: float):
+        self.items, self.passage, self.run_words, self.least = items, totals.most_words, run_words, least
         self.terms = {t: k for k, t in enumerate(frequency)}
         entries = []
-        for i, (item, bag) in enumerate(zip(items, bags, strict=True)):
+        for i, item in enumerate(items):
+            bag = Counter(item.question + item.answer)
             weight = {
-                t: np.log1p((len(items) - frequency[t] + 0.5) / (frequency[t] + 0.5))
-                * n * (K1 + 1) / (n + K1 * (1 - B + B * lengths[i] / lengths.mean()))
+                t: np.log1p((totals.items - frequency[t] + 0.5) / (frequency[t] + 0.5))
+                * n * (K1 + 1) / (n + K1 * (1 - B + B * bag.total() / totals.mean_words))
                 for t, n in bag.items()
             }
             # Each missing word breaks at least one run of words, so few can miss.
@@ -149,6 +160,20 @@ class ItemIndex:
         return found
 
 
+def parse_items(benchmark: DataFrame) -> DataFrame:
+    """The words of every item with a question, as ``item_id``, ``question`` and ``answer``."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            items = [Item.parse(*r) for r in zip(*(c.to_pylist() for c in batch.columns), strict=True)]
+            words = [pa.array([getattr(i, c) for i in items], pa.list_(pa.string())) for c in ("question", "answer")]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *words], ["item_id", "question", "answer"])
+
+    texts = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.coalesce("text", F.lit("")).alias("text"))
+    parsed = texts.mapInArrow(run, "item_id bigint, question array<string>, answer array<string>")
+    return cut_lineage(parsed.filter(F.size("question") > 0), "items")
+
+
 def find_benchmark_items(
     docs: DataFrame, benchmark: DataFrame, run_words: int = 5, least: float = 0.8, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -162,16 +187,22 @@ def find_benchmark_items(
     nothing; repeated rows repeat; other columns are ignored.
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    items = benchmark.select("item_id", "text").filter(F.trim(F.coalesce("text", F.lit(""))) != "")
-    parts = max(1, -(-items.count() // INDEX_ITEMS))
+    words = F.concat("question", "answer")
+    items = parse_items(benchmark)
+    totals = Totals(*items.agg(F.count("*"), F.avg(F.size(words)), F.max(F.size(words))).first())
+    terms = items.select(F.explode(F.array_distinct(words)).alias("term"))
+    frequency = cut_lineage(terms.groupBy("term").count(), "terms")
+    parts = -(-totals.items // INDEX_ITEMS)
     schema = "doc_id bigint, item_id bigint, score double, question_overlap double, answer_overlap double"
 
     def search_part(k: int) -> DataFrame:
-        some = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == k).orderBy("item_id", "text")
-        parsed = [i for i in (Item.parse(r.item_id, r.text) for r in some.collect()) if i.question]
+        some = items.filter(F.pmod(F.xxhash64("item_id", "question", "answer"), F.lit(parts)) == k)
+        known = frequency.join(some.select(F.explode(words).alias("term")), "term", "left_semi")
+        parsed = [Item(*r) for r in some.orderBy("item_id", "question", "answer").collect()]
         if not parsed:
             return docs.sparkSession.createDataFrame([], schema)
-        index = docs.sparkSession.sparkContext.broadcast(ItemIndex(parsed, run_words, least))
+        own = dict(map(tuple, known.orderBy("term").collect()))
+        index = docs.sparkSession.sparkContext.broadcast(ItemIndex(parsed, totals, own, run_words, least))
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in text_slices(batches):
@@ -187,7 +218,7 @@ def find_benchmark_items(
 
         return texts.mapInArrow(run, schema)
 
-    found = search_part(0)
-    for k in range(1, parts):
+    found = docs.sparkSession.createDataFrame([], schema)
+    for k in range(parts):
         found = found.union(search_part(k))
     return found.withColumnRenamed("doc_id", doc_id)

@@ -1,11 +1,12 @@
-"""Benchmark items in texts against verifying every item on every passage."""
+"""Benchmark items in texts against comparing every item with every passage in plain Python."""
 
 from __future__ import annotations
 
 import random
+import re
 
 from cohortlens.llm import decontamination
-from cohortlens.llm.decontamination import Item, ItemIndex, find_benchmark_items, words_of
+from cohortlens.llm.decontamination import find_benchmark_items
 
 
 def invented(draw, words):
@@ -28,17 +29,28 @@ def rows(draw):
 
 
 def expected(items, docs):
-    parsed = [Item.parse(*i) for i in items]
-    index = ItemIndex(parsed, 5, 0.8)
+    plain = lambda text: re.findall(r"[a-z]+", text.lower())
+    five = lambda words: {" ".join(words[k : k + 5]) for k in range(len(words) - 4)}
+    parsed = []
+    for i, text in items:
+        # The last sentence is the answer: what follows the last full stop before another word.
+        stops = [m.end() for m in re.finditer(r"\.(?=\s+\S)", text)]
+        question, answer = (text[: stops[-1]], text[stops[-1] :]) if stops else (text, "")
+        parsed.append((i, plain(question), set(plain(answer))))
+    longest = max(len(plain(text)) for _, text in items)
     out = set()
     for d, text in docs:
-        words = words_of(text)
-        for at in range(0, len(words), index.passage):
-            passage = words[at : at + 2 * index.passage]
-            for item in parsed:
-                question, answer = index.verify(item, passage)
-                if question >= 0.8 and answer >= 0.5:
-                    out.add((d, item.item_id))
+        words = plain(text)
+        for at in range(0, len(words), longest):
+            passage = words[at : at + 2 * longest]
+            runs = five(passage)
+            for i, question, answer in parsed:
+                if len(question) >= 5:
+                    enough = len(five(question) & runs) >= 0.8 * len(five(question))
+                else:
+                    enough = any(passage[k : k + len(question)] == question for k in range(len(passage)))
+                if enough and len(answer & set(passage)) >= len(answer) / 2:
+                    out.add((d, i))
     return out
 
 
@@ -51,12 +63,13 @@ def test_no_passage_is_lost(spark):
     assert len(found) == len(want)
 
 
-def test_several_indexes(spark, monkeypatch):
+def test_rows_and_scores_do_not_depend_on_the_number_of_indexes(spark, monkeypatch):
+    items, docs = rows(random.Random(6))
+    docs, benchmark = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    search = lambda: sorted((r.doc_id, r.item_id, round(r.score, 9)) for r in find_benchmark_items(docs, benchmark).collect())
+    whole = search()
     monkeypatch.setattr(decontamination, "INDEX_ITEMS", 25)
-    items = [(i, f"first{i} second{i} third{i} fourth{i} fifth{i} sixth{i}. Answer{i}.") for i in range(60)]
-    docs = spark.createDataFrame([(i, f"x y {t} z") for i, t in items], "doc_id long, text string")
-    found = find_benchmark_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
-    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(60)]
+    assert len(whole) > 60 and search() == whole
 
 
 def test_odd_tables(spark):
