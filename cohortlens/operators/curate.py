@@ -1,7 +1,8 @@
 """Keep the current version of each keyed record: later loads replace earlier ones.
 
-The latest version per key is a ``max_by`` aggregate, which Spark combines partially
-inside each task, so repeated copies and hot games shrink before the shuffle.
+Records that came once stay where they are read. The latest version of the others is a ``max_by``
+aggregate, which Spark combines partially inside each task, so repeated copies and hot games shrink
+before the shuffle.
 
 A curated table is a folder of batches. An upsert adds the batch's latest versions as a new
 part and touches nothing else, so its cost follows the batch. Reading picks the newest version of each
@@ -17,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.operators.repeats import mark_repeated
 from cohortlens.sources.tables import SHOT_KEY, SHOT_SCHEMA
 
 
@@ -27,8 +29,10 @@ def latest_per_key(df: DataFrame, key: Sequence[str] = SHOT_KEY, order: str = "l
     """
     columns = df.columns
     rest = [c for c in columns if c not in key]
-    latest = df.groupBy(*key).agg(F.max_by(F.struct(*rest), F.col(order)).alias("__latest"))
-    return latest.select(*key, "__latest.*").select(*columns)
+    marked = mark_repeated(df, key, "__again")
+    again = F.col("__again") | F.col(order).isNull()
+    latest = marked.where(again).groupBy(*key).agg(F.max_by(F.struct(*rest), F.col(order)).alias("__latest"))
+    return marked.where(~again).select(*columns).unionAll(latest.select(*key, "__latest.*").select(*columns))
 
 
 def upsert_latest(updates: DataFrame, path: str, batch: str | None = None) -> None:
