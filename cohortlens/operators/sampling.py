@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.operators.repeats import mark_repeated
 from cohortlens.sources.tables import RECORD_KEY
 
 SPLIT_SALT = "42"
@@ -78,7 +79,8 @@ def stratified_sample(
 
     Rows that are equal in ``key`` (by default in all columns) are copies, so rows are first collapsed to records with
     their multiplicity m (partial aggregation merges copies inside each task). The other
-    columns travel as values and stay exactly as they are.
+    columns travel as values and stay exactly as they are. Rows without copies that the sample
+    leaves out are dropped where they are read.
     Each distinct row keeps floor(m * fraction + u) copies, u a hash-derived uniform
     in [0, 1): the expected count is exact and the result is the same on every run.
     A row with very many copies is re-expanded in chunks of at most ``chunk`` copies
@@ -90,12 +92,13 @@ def stratified_sample(
         if s not in columns:
             raise ValueError(f"stratum column {s!r} not in frame")
     key = key or columns
-    distinct = df.groupBy(*key).agg(F.any_value(F.struct(*columns)).alias("__row"), F.count(F.lit(1)).alias("__m"))
     u = F.conv(F.substring(F.md5(F.concat(F.lit(f"{salt}:"), key_text(df, key))), 1, 12), 16, 10).cast(
         "double"
     ) / F.lit(float(16**12))
-    keep = F.floor(F.col("__m") * F.lit(fraction) + u).cast("long")
-    with_keep = distinct.withColumn("__keep", keep).where(F.col("__keep") > 0)
+    kept = lambda m: F.floor(m * F.lit(fraction) + u).cast("long")
+    candidates = mark_repeated(df, key, "__copied").where(F.col("__copied") | (kept(F.lit(1)) > 0))
+    distinct = candidates.groupBy(*key).agg(F.any_value(F.struct(*columns)).alias("__row"), F.count(F.lit(1)).alias("__m"))
+    with_keep = distinct.withColumn("__keep", kept(F.col("__m"))).where(F.col("__keep") > 0)
     n_chunks = F.ceil(F.col("__keep") / F.lit(chunk)).cast("int")
     chunks = with_keep.withColumn("__chunk", F.explode(F.sequence(F.lit(0), n_chunks - 1)))
     copies = F.least(F.lit(chunk).cast("long"), F.col("__keep") - F.col("__chunk") * F.lit(chunk)).cast("int")

@@ -87,3 +87,12 @@ def test_sample_leaves_values_as_they_are(spark):
     assert 900 < len(values) < 1100 and all(str(v) == "-0.0" for v in values)
     copies = stratified_sample(rows.limit(1).withColumn("n", F.explode(F.array_repeat(F.lit(1), 100_000))), ["g"], 0.1)
     assert 9_999 <= copies.count() <= 10_001
+
+
+def test_rows_without_copies_are_dropped_before_they_are_grouped(spark):
+    rows = spark.range(20_000).select("id", (F.col("id") % 2).alias("g"))
+    rows = rows.unionAll(rows.where("id < 2000"))
+    sample = stratified_sample(rows, ["g"], 0.1, key=["id"])
+    assert abs(sample.count() - 2_200) < 200 and abs(sample.where("id < 2000").count() - 400) < 80
+    plan = sample._jdf.queryExecution().optimizedPlan().toString()
+    assert "__bits" in plan[plan.index("first("):]
