@@ -26,19 +26,23 @@ FIT = "slots array<int>, coefficients array<double>, intercept double, n_rows bi
 SWEEPS, MOST_SWEEPS = 10, 10_000
 
 
-def pair_sums(rows: DataFrame, by: Sequence[str], slots: Column, label: Column, weight: Column) -> DataFrame:
-    """Sums of products of each two variables (``i`` <= ``j``) per group: ``by``, ``i``, ``j``, ``total``.
+def pair_products(rows: DataFrame, by: Sequence[str], slots: Column, label: Column, weight: Column) -> DataFrame:
+    """Each row's products of each two variables (``i`` <= ``j``), not yet added up: ``by``, ``i``, ``j``, ``total``.
 
-    ``slots`` is an array of the distinct slots that a row sets to 1. Pairs that no row has are left out,
-    as are squares of slots, which equal the slots.
+    ``slots`` is an array of the distinct slots that a row sets to 1. Pairs that a row does not have are left
+    out, as are squares of slots, which equal the slots.
     """
     y, w = label.cast("double"), weight.cast("double")
-    entry = lambda i, j, v: F.struct(F.lit(i).cast("int").alias("i"), F.lit(j).cast("int").alias("j"), v.alias("v"))
+    entry = lambda i, j, v: F.struct(F.lit(i).cast("int").alias("i"), F.lit(j).cast("int").alias("j"), v.alias("total"))
     own = F.array(entry(CONSTANT, CONSTANT, w), entry(CONSTANT, LABEL, w * y), entry(LABEL, LABEL, w * y * y))
     single = F.flatten(F.transform("_set", lambda s: F.array(entry(CONSTANT, s, w), entry(LABEL, s, w * y))))
     double = F.flatten(F.transform("_set", lambda s: F.transform(F.filter("_set", lambda t: t > s), lambda t: entry(s, t, w))))
-    found = rows.withColumn("_set", slots).select(*by, F.inline(F.concat(own, single, double)))
-    return found.groupBy(*by, "i", "j").agg(F.sum("v").alias("total"))
+    return rows.withColumn("_set", slots).select(*by, F.inline(F.concat(own, single, double)))
+
+
+def pair_sums(rows: DataFrame, by: Sequence[str], slots: Column, label: Column, weight: Column) -> DataFrame:
+    """Sums of :func:`pair_products` per group: ``by``, ``i``, ``j``, ``total``."""
+    return pair_products(rows, by, slots, label, weight).groupBy(*by, "i", "j").agg(F.sum("total").alias("total"))
 
 
 def add_up(sums: DataFrame, by: Sequence[str], name: str = "sums") -> DataFrame:

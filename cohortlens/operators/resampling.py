@@ -32,6 +32,16 @@ def draw_counts(units: np.ndarray, draws: int) -> np.ndarray:
     return counts
 
 
+def _numbered(part: pa.RecordBatch, keys: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The place of a row for each combination of ``keys``, and the number of every row's combination."""
+    code = np.zeros(part.num_rows, np.int64)
+    for k in keys:
+        levels = part.column(k).dictionary_encode(null_encoding="encode")
+        code = code * len(levels.dictionary) + levels.indices.to_numpy()
+    _, first, number = np.unique(code, return_index=True, return_inverse=True)
+    return first, number
+
+
 def _add_rows(batches: Iterable[pa.RecordBatch], keys: list[str], values, width: int) -> Iterator[pa.RecordBatch]:
     """Sum the vectors that ``values`` makes of a batch's rows by their keys."""
     held: dict[tuple, np.ndarray] = {}
@@ -46,7 +56,10 @@ def _add_rows(batches: Iterable[pa.RecordBatch], keys: list[str], values, width:
         schema = batch.schema
         for lo in range(0, batch.num_rows, ROWS_AT_ONCE):
             part = batch.slice(lo, ROWS_AT_ONCE)
-            for key, vector in zip(zip(*[part.column(k).to_pylist() for k in keys]), values(part), strict=True):
+            first, number = _numbered(part, keys)
+            rows = np.bincount(number)
+            sums = np.add.reduceat(values(part)[np.argsort(number, kind="stable")], np.cumsum(rows) - rows)
+            for key, vector in zip(zip(*[part.column(k).take(pa.array(first)).to_pylist() for k in keys]), sums, strict=True):
                 if key in held:
                     held[key] += vector
                 else:
@@ -61,15 +74,24 @@ def _add_rows(batches: Iterable[pa.RecordBatch], keys: list[str], values, width:
 def resample(sums: DataFrame, unit: str, by: Sequence[str], draws: int) -> DataFrame:
     """Sums of ``total`` over units drawn with replacement: ``by``, ``draw`` and ``total``.
 
-    ``sums`` has a row for each ``unit`` and combination of ``by``. Draw 0 is the table as it is. Each task
-    passes on one vector for each combination; these are added up, and only then is there a row for each draw.
+    ``sums`` has any number of rows for each ``unit`` and combination of ``by``. Draw 0 is the table as it is.
+    Each task passes on one vector for each combination; these are added up, and only then is there a row for
+    each draw.
     """
     keys, width = list(by), draws + 1
     fields = ", ".join(f"`{k}` {sums.schema[k].dataType.simpleString()}" for k in keys) + ", totals array<double>"
 
+    def by_unit(batch: pa.RecordBatch) -> pa.RecordBatch:
+        first, number = _numbered(batch, [*keys, "unit"])
+        totals = np.bincount(number, batch.column("total").to_numpy())
+        return batch.take(pa.array(first)).set_column(batch.schema.get_field_index("total"), "total", pa.array(totals))
+
+    def weighed(part: pa.RecordBatch) -> np.ndarray:
+        units, of_row = np.unique(part.column("unit").to_numpy(), return_inverse=True)
+        return draw_counts(units, draws)[of_row] * part.column("total").to_numpy()[:, None]
+
     def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weighed = lambda part: draw_counts(part.column("unit").to_numpy(), draws) * part.column("total").to_numpy()[:, None]
-        return _add_rows(batches, keys, weighed, width)
+        return _add_rows((by_unit(batch) for batch in batches if batch.num_rows), keys, weighed, width)
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _add_rows(batches, keys, lambda part: part.column("totals").flatten().to_numpy().reshape(-1, width), width)

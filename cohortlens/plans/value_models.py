@@ -32,10 +32,10 @@ from cohortlens.operators.models import (
     group_intercepts_frame,
     group_score,
 )
-from cohortlens.operators.moments import CONSTANT, add_up, fit_groups, pair_sums, tuning_errors
+from cohortlens.operators.moments import CONSTANT, add_up, fit_groups, pair_products, pair_sums, tuning_errors
 from cohortlens.operators.resampling import resample
 from cohortlens.plans.prepare import FOLD, SPLIT, StudyCells, flagged_shots, labelled_shots, study_cells
-from cohortlens.session import broadcast_if_small, cut_lineage, work_path
+from cohortlens.session import broadcast_if_small, cut_lineage, spread, work_path
 from cohortlens.sources.tables import RECORD_KEY
 
 REG = 0.1
@@ -365,11 +365,12 @@ def difference_intervals(shots: DataFrame, unit: str = "game_id", draws: int = D
     from ``draws`` draws of whole units with replacement, on each of which both cohorts' models are fitted
     again; draws without rows of a cohort do not count. All four are null if a cohort has no rows at all.
     """
-    table = cut_lineage(cells(shots, by=[unit, COHORT], labels=["shot_value"]), "unit_cells")
-    encoder = CategoryEncoder.fit(table, weight="n")
+    encoder = CategoryEncoder.fit(cells(shots), weight="n")
     slots = encoder.slots(shots.sparkSession).select("slot", "feature")
-    sums = pair_sums(table, [unit, COHORT], encoder.set_slots(), F.col("shot_value"), F.col("n"))
-    drawn = resample(sums, unit, [COHORT, "i", "j"], draws).where("total <> 0")
+    # Draws weigh each shot where it is read; sums for every unit would be larger than the shots.
+    rows = spread(feature_rows(shots).select(unit, COHORT, *FEATURE_COLUMNS, "shot_value"))
+    products = pair_products(rows, [unit, COHORT], encoder.set_slots(), F.col("shot_value"), F.lit(1))
+    drawn = resample(products, unit, [COHORT, "i", "j"], draws).where("total <> 0")
     groups = add_up(drawn, [COHORT, "draw"]).where(F.exists("sums", lambda e: e["j"] == CONSTANT))
     fits = cut_lineage(fit_groups(groups, REG).select(COHORT, "draw", "fit"), "draw_fits")
     whole = fits.groupBy("draw").agg(F.count_distinct(COHORT).alias("cohorts")).where(F.col("cohorts") == len(COHORTS)).select("draw")

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brute import ridge
+from cohortlens.operators.moments import pair_products, pair_sums
 from cohortlens.operators.resampling import draw_counts, resample
 from cohortlens.plans.value_models import difference_intervals
 
@@ -24,6 +25,13 @@ def test_sums_do_not_depend_on_partitioning(spark, monkeypatch):
     assert sum(r[2] for r in found[0] if r[1] == 0) == 6_000
 
 
+def test_products_need_not_be_added_up_before(spark):
+    rows = spark.range(5_000).select((F.col("id") % 90).alias("game"), F.array((F.col("id") % 3).cast("int"), F.lit(5)).alias("s"), (F.col("id") % 4).alias("y"))
+    parts = [rows, ["game"], F.col("s"), F.col("y"), F.lit(1)]
+    found = [sorted(map(tuple, resample(of(*parts), "game", ["i", "j"], 20).collect())) for of in (pair_sums, pair_products)]
+    assert found[0] == found[1] and len(found[0]) > 200
+
+
 def test_intervals_equal_explicit_resampling(spark):
     draw = np.random.default_rng(8)
     games, per_game = 60, 30
