@@ -51,7 +51,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to web archives, read them back and list how each was stored."""
     path = work_path(spark, "archives")
     write_archives(read(spark, data_dir, "pages"), path)
-    records = cut_lineage(read_archives(spark, path), "records")
+    records = cut_lineage(read_archives(spark, path), "records", "zstd")
     # A revisit has no payload of its own; its record tells size and digest.
     payload = F.col("capture.payload")
     captures = assemble_transactions(records).select(

@@ -83,7 +83,7 @@ def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: s
     )
     # Two line ends close a record, so records can be written as lines that end so.
     records = rows.select(F.explode(F.array(capture, request, metadata)))
-    records.write.options(lineSep=LINE * 2, compression="gzip", **{"zlib.compress.level": "BEST_SPEED"}).text(path)
+    records.write.options(lineSep=LINE * 2, compression="gzip").text(path)
 
 
 def parse_records(file: io.BufferedIOBase) -> Iterator[tuple]:
