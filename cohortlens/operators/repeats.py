@@ -24,7 +24,9 @@ def mark_repeated(df: DataFrame, key: Sequence[str], out: str = "may_repeat") ->
     place = lambda h: (bit(h) % BITS_A_ROW).cast("int")
     row = lambda h: F.floor(bit(h) / BITS_A_ROW).cast("int").alias("__bits_row")
     repeated = df.groupBy(F.xxhash64(*key).alias("h")).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    bits = repeated.groupBy(row(F.col("h"))).agg(F.bitmap_construct_agg(place(F.col("h")).cast("long")).alias("__bits"))
+    # Hashes are moved, not bitmaps: every task would make nearly all rows of bits, each for a few hashes.
+    placed = repeated.select(row(F.col("h")), place(F.col("h")).cast("long").alias("place")).repartition("__bits_row")
+    bits = placed.groupBy("__bits_row").agg(F.bitmap_construct_agg("place").alias("__bits"))
 
     own = df.withColumn("__hash", F.xxhash64(*key)).withColumn("__bits_row", row(F.col("__hash")))
     at = place(F.col("__hash"))

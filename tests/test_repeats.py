@@ -19,6 +19,14 @@ def test_every_repeated_key_is_marked_and_hardly_any_other(spark):
     assert marked.where(repeated & ~F.col("twice")).count() == 0 and marked.where(~repeated & F.col("twice")).count() < 40
 
 
+def test_bitmaps_are_made_where_they_are_complete(spark):
+    marked = mark_repeated(spark.range(10).union(spark.range(5)), ["id"])
+    assert marked.where("may_repeat").count() == 10
+    plan = marked._jdf.queryExecution().executedPlan().toString()
+    whole, part = plan.index("[bitmap_construct_agg"), plan.index("[partial_bitmap_construct_agg")
+    assert whole < part and "Exchange" not in plan[whole:part]
+
+
 def test_only_repeated_records_are_grouped(spark):
     rows = spark.range(20_000).select("id", F.lit(1).alias("loaded_at"), F.lit("first").alias("text"))
     rows = rows.unionAll(rows.where("id < 100").select("id", F.lit(2), F.lit("second")))
