@@ -26,8 +26,12 @@ from tokenizers.pre_tokenizers import Split
 
 from cohortlens.llm.words import text_slices
 
-# Distinct words whose tokens a task remembers; beyond it, it starts to remember anew.
-REMEMBERED_WORDS = 500_000
+# Memory for the words whose tokens a task remembers; beyond it, it starts to remember anew.
+REMEMBERED_BYTES = 32 << 20
+# What a remembered word takes besides its bytes and ids.
+WORD_OVERHEAD = 150
+# Text that is encoded at a time; its arrays take many times as much.
+ENCODED_BYTES = 512 << 10
 # From so many bytes on, a word is merged by itself; its cost then grows little faster than its length.
 LONG_WORD = 256
 NEVER = 1 << 40
@@ -125,7 +129,7 @@ class BytePairEncoder:
         self._read_merges(model["merges"], as_bytes, vocabulary, size)
         self._build_trie(vocabulary)
         self.special_pattern = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
-        self.remembered: dict[bytes, bytes] = {}
+        self.forget()
 
     def _read_merges(self, merges, as_bytes, vocabulary, size) -> None:
         pairs = [m.split(" ") if isinstance(m, str) else m for m in merges]
@@ -315,8 +319,11 @@ class BytePairEncoder:
         classes = character_classes()[points]
         classes[breaks] = BREAK
         starts = word_starts(points, classes)
-        width = 1 + (points >= 0x80).astype(np.int64) + (points >= 0x800) + (points >= 0x10000)
-        offsets = np.concatenate(([0], np.cumsum(width)))[np.append(starts, len(points))]
+        # A word's first byte: its first character, and the further bytes of the wide ones before it.
+        wide = np.flatnonzero(points >= 0x80)
+        further = np.cumsum(1 + (points[wide] >= 0x800).astype(np.int64) + (points[wide] >= 0x10000))
+        offsets = np.append(starts, len(points))
+        offsets += np.concatenate(([0], further))[np.searchsorted(wide, offsets)]
         words = pa.Array.from_buffers(
             pa.large_binary(), len(starts), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(joined.encode())]
         ).dictionary_encode()
@@ -337,12 +344,20 @@ class BytePairEncoder:
         ends = np.cumsum(n)[is_break][special < 0]
         return ids, np.diff(ends, prepend=0)
 
+    def forget(self) -> None:
+        """Free the memory of words encoded so far."""
+        self.remembered: dict[bytes, bytes] = {}
+        self.remembered_bytes = 0
+
     def _remember(self, vocabulary: list[bytes]) -> list[bytes]:
-        if len(self.remembered) > REMEMBERED_WORDS:
-            self.remembered.clear()
         new = [w for w in vocabulary if w not in self.remembered]
-        self.remembered.update(zip(new, self.encode_words(new)))
-        return [self.remembered[w] for w in vocabulary]
+        encoded = self.encode_words(new)
+        self.remembered.update(zip(new, encoded))
+        self.remembered_bytes += sum(map(len, new)) + sum(map(len, encoded)) + WORD_OVERHEAD * len(new)
+        found = [self.remembered[w] for w in vocabulary]
+        if self.remembered_bytes > REMEMBERED_BYTES:
+            self.forget()
+        return found
 
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> Iterator[str]:
         """The texts that runs of ids stand for; bytes that are not UTF-8 give U+FFFD."""
@@ -358,6 +373,18 @@ def _encoder(name: str) -> BytePairEncoder:
     return BytePairEncoder(SparkFiles.get(name))
 
 
+def _encoded(batches: Iterable[pa.RecordBatch], encoder: BytePairEncoder) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Slices of a task's rows with the ids of their texts and how many each text has.
+
+    The worker process outlives the task, so the words remembered for it are freed at its end.
+    """
+    try:
+        for part in text_slices(batches, max_bytes=ENCODED_BYTES):
+            yield part, *encoder.encode(part.column("text").to_pylist())
+    finally:
+        encoder.forget()
+
+
 def encode_texts(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Encode every text and decode it again.
 
@@ -371,8 +398,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", t
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(name)
-        for part in text_slices(batches):
-            ids, counts = encoder.encode(part.column("text").to_pylist())
+        for part, ids, counts in _encoded(batches, encoder):
             offsets = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
             tokens = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids.astype(np.int32)))
             yield pa.RecordBatch.from_arrays(
@@ -395,8 +421,7 @@ def token_digests(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id",
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(name)
-        for part in text_slices(batches):
-            ids, counts = encoder.encode(part.column("text").to_pylist())
+        for part, ids, counts in _encoded(batches, encoder):
             ends, data = np.cumsum(counts), ids.astype("<u4")
             of_ids = [hashlib.sha256(data[b - n : b]).hexdigest() for b, n in zip(ends.tolist(), counts.tolist())]
             of_texts = [hashlib.sha256(t.encode()).hexdigest() for t in encoder.decode(ids, counts)]

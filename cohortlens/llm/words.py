@@ -37,7 +37,11 @@ def batches_of(spark: SparkSession, rows: int) -> Iterator[None]:
 def text_slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of rows with about ``max_bytes`` of text each; no row is split."""
+    """Cut batches into runs of rows with about ``max_bytes`` of text each; no row is split.
+
+    After the last one, Arrow returns the memory that it has kept for more batches: the worker
+    process waits for other tasks, and would hold it all that time.
+    """
     for batch in batches:
         lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         part = np.cumsum(lengths, dtype=np.int64) // max_bytes
@@ -45,6 +49,8 @@ def text_slices(
         for lo, hi in zip([0, *cuts], [*cuts, len(lengths)], strict=True):
             if hi > lo:
                 yield batch.slice(lo, hi - lo)
+        del batch
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray, list[str]]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import random
 
@@ -63,6 +64,31 @@ def test_bytes_that_are_no_text_decode_like_the_library(encoder, tokenizer_file)
     assert list(got) == [library.decode(r, skip_special_tokens=False) for r in runs]
 
 
+def test_remembered_words_take_bounded_memory(encoder, monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED_BYTES", 100_000, raising=False)
+    encoder.encode(["the same few words"])
+    before = encoder.encode(["the same few words"])[0].tolist()
+    for k in range(5):
+        encoder.encode([f"{k}" + "ab" * 20_000])  # invented: single words of 40,000 letters
+    assert sum(map(len, encoder.remembered)) <= 100_000
+    assert encoder.encode(["the same few words"])[0].tolist() == before
+
+
+def test_a_task_leaves_no_words_in_its_worker(spark, tokenizer_file):
+    docs = spark.createDataFrame([(k, f"word{k} and more") for k in range(50)], "doc_id long, text string").coalesce(1)
+
+    def words_left(batches):
+        import pyarrow as pa
+
+        for _ in batches:
+            held = [len(x.remembered) for x in gc.get_objects() if isinstance(x, bpe.BytePairEncoder)]
+            yield pa.RecordBatch.from_pydict({"n": pa.array([sum(held)], pa.int64())})
+
+    assert bpe.encode_texts(docs, tokenizer_file).count() == 50
+    bpe.encode_texts(docs, tokenizer_file).collect()
+    assert all(r.n == 0 for r in spark.range(2).repartition(2).mapInArrow(words_left, "n long").collect())
+
+
 def test_tables(spark, tokenizer_file):
     rows = [(1, "a b", 1), (1, "a b", 1), (2, None, 2), (None, "", 3)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, token_ids int")
