@@ -2,7 +2,8 @@
 
 The items are indexed, and every passage of the training texts is a query. A passage's score for
 an item cannot exceed the sum of its terms' largest weights, first over all items, then over each
-block of items; only where such a sum reaches the threshold are postings read and scores made.
+block of items; only where such a sum reaches the threshold are postings read. They are read for many
+passages at once, half a passage at a time; exact scores are made only where two halves reach the threshold.
 Thresholds are set so low for each item that no passage which could pass the verification is lost.
 """
 
@@ -26,6 +27,8 @@ from cohortlens.session import cut_lineage
 # Items that one index holds; a larger benchmark gets several, used one after the other.
 INDEX_ITEMS = 20_000
 BLOCKS = 16
+# Postings that are read at once, at most, unless half a passage alone has more.
+POSTINGS = 1 << 21
 K1, B = 1.2, 0.75
 PUNCTUATION = "`´" + "".join(c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c).startswith("P"))
 
@@ -96,12 +99,40 @@ class ItemIndex:
             entries += [(self.terms[t], i, w / need * (1 + 1e-9)) for t, w in weight.items()]
         entries.sort()
         term, self.posted, self.weight = (np.array(c) for c in zip(*entries, strict=True))
-        self.starts = np.searchsorted(term, np.arange(len(self.terms) + 1))
         self.block = np.arange(len(items)) * BLOCKS // len(items)
+        # Each term has one list of postings for every block of items.
+        self.starts = np.searchsorted(term * BLOCKS + self.block[self.posted], np.arange(len(self.terms) * BLOCKS + 1))
         self.block_most = np.zeros((len(self.terms), BLOCKS))
         np.maximum.at(self.block_most, (term, self.block[self.posted]), self.weight)
         self.most = self.block_most.max(1)
 
+    def postings(self, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of all postings of some lists, and which of these lists each is from."""
+        lengths = self.starts[lists + 1] - self.starts[lists]
+        source = np.repeat(np.arange(len(lists)), lengths)
+        return np.arange(len(source)) + (self.starts[lists] - np.cumsum(lengths) + lengths)[source], source
+
+    def promising(self, term: np.ndarray, segment: np.ndarray, joins_next: np.ndarray, blocks_open: np.ndarray) -> np.ndarray:
+        """Passages whose two segments' scores for one item add up to 1; terms in both segments count twice."""
+        found = np.zeros(len(joins_next), bool)
+        for b in np.flatnonzero(blocks_open.any(0)).tolist():
+            first, end = np.searchsorted(self.block, (b, b + 1))
+            near = blocks_open[:, b].copy()
+            near[1:] |= blocks_open[:-1, b]
+            kept = near[segment]
+            of, lists = segment[kept], term[kept] * BLOCKS + b
+            step = max(1, POSTINGS // int((end - first) * self.passage))
+            for at in range(0, len(found), step):
+                rows = slice(at, min(at + step, len(found)))
+                # The last passage reaches into the segment after these.
+                lo, hi = np.searchsorted(of, (at, rows.stop + 1))
+                posting, source = self.postings(lists[lo:hi])
+                cell = (of[lo:hi][source] - at) * (end - first) + self.posted[posting] - first
+                scores = np.bincount(cell, self.weight[posting], (rows.stop - at + 1) * (end - first)).reshape(-1, end - first)
+                reached = scores[:-1] + scores[1:] * joins_next[rows, None] >= 1
+                found[rows] |= reached.any(1) & blocks_open[rows, b]
+        return np.flatnonzero(found)
+
     def candidates(self, term: np.ndarray, segment: np.ndarray, joins_next: np.ndarray) -> Iterator[tuple[int, int, float]]:
         """Segment, item and score of every passage with a score of 1; a passage is two segments."""
         pairs = np.unique(segment * len(self.terms) + term)
@@ -119,10 +150,9 @@ class ItemIndex:
         blocks_open = both(bounds) >= 1
         blocks_open[~np.isin(np.arange(n), hopeful)] = False
         lo, hi = np.searchsorted(segment, np.arange(n)), np.searchsorted(segment, np.arange(n), "right")
-        for s in np.flatnonzero(blocks_open.any(1)).tolist():
+        for s in self.promising(term, segment, joins_next, blocks_open).tolist():
             terms = np.unique(term[lo[s] : hi[s + 1] if joins_next[s] else hi[s]])
-            at = np.concatenate([np.arange(self.starts[t], self.starts[t + 1]) for t in terms])
-            at = at[blocks_open[s][self.block[self.posted[at]]]]
+            at, _ = self.postings((terms[:, None] * BLOCKS + np.flatnonzero(blocks_open[s])).ravel())
             scores = np.bincount(self.posted[at], self.weight[at], len(self.items))
             for i in np.flatnonzero(scores >= 1).tolist():
                 yield s, i, float(scores[i])

@@ -63,7 +63,7 @@ def split_words(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.nda
     lists = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
     counts = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
     coded = lists.flatten().dictionary_encode()
-    codes, vocabulary = coded.indices.to_numpy(zero_copy_only=False), coded.dictionary.to_pylist()
+    codes, vocabulary = coded.indices.to_numpy(zero_copy_only=False), coded.dictionary.to_numpy(zero_copy_only=False).tolist()
     if "" in vocabulary:  # what an empty text splits into
         codes = codes[codes != vocabulary.index("")]
         counts[pc.equal(texts, "").to_numpy(zero_copy_only=False)] = 0

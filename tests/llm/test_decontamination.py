@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+import sys
+from collections import Counter
+
+import pyarrow as pa
 
 from cohortlens.llm import decontamination
-from cohortlens.llm.decontamination import find_benchmark_items
+from cohortlens.llm.decontamination import Item, ItemIndex, Totals, find_benchmark_items
 
 
 def invented(draw, words):
@@ -97,3 +101,38 @@ def test_passages_with_just_enough_runs_are_found(spark):
         docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
         found = find_benchmark_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
         assert sorted(r.item_id for r in found) == [i for i, _ in items]
+
+
+def test_rows_and_scores_do_not_depend_on_how_many_postings_are_read_at_once(monkeypatch):
+    items, docs = rows(random.Random(6))
+    index, texts = index_of(items), pa.record_batch({"text": [text for _, text in docs]})
+    whole = index.search(texts)
+    monkeypatch.setattr(decontamination, "POSTINGS", 1)
+    assert len(whole) > 60 and index.search(texts) == whole
+
+
+def test_passages_without_items_are_not_scored_one_by_one():
+    draw = random.Random(3)
+    common, rare = [f"common{k}" for k in range(20)], [f"rare{k}" for k in range(1000)]
+    index = index_of([(i, " ".join(draw.sample(common, 10) + draw.sample(rare, 20))) for i in range(200)])
+    # Every passage has words of many items, but few of any single one.
+    text = " ".join(" ".join(draw.sample(common, 15) + draw.sample(rare, 200)) for _ in range(500))
+
+    def calls(texts):
+        made = Counter()
+        sys.setprofile(lambda frame, event, arg: made.update([event]))
+        try:
+            assert not index.search(pa.record_batch({"text": texts}))
+        finally:
+            sys.setprofile(None)
+        return made.total()
+
+    calls([text])  # what is loaded at first use does not count
+    assert calls([text] * 4) < 1.5 * calls([text])
+
+
+def index_of(items):
+    parsed = [Item.parse(*item) for item in items]
+    words = [item.question + item.answer for item in parsed]
+    totals = Totals(len(parsed), sum(map(len, words)) / len(words), max(map(len, words)))
+    return ItemIndex(parsed, totals, Counter(t for w in words for t in sorted(set(w))), 5, 0.8)
